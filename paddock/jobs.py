@@ -12,8 +12,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paddock.plans import analytics
-from paddock.plans.entities import GOLD, SILVER
+from paddock.plans import analytics, profiling, validation
+from paddock.operators.relational import limit_preview
+from paddock.plans.entities import GOLD, RAW_TABLES, SILVER
 from paddock.plans.silver import clean
 from paddock.plans.warehouse import Warehouse
 from paddock.sources.files import read_extract
@@ -120,3 +121,164 @@ def lap_time_quantiles_per_circuit(spark: SparkSession, raw_dir: str) -> DataFra
 
 def pole_positions(spark: SparkSession, raw_dir: str) -> DataFrame:
     return analytics.pole_positions(raw(spark, raw_dir, "qualifying"))
+
+
+# ---------------------------------------------------- validation and profiles
+def raw_tables(spark: SparkSession, raw_dir: str,
+               names: list[str] | None = None) -> dict[str, DataFrame]:
+    """The raw extracts by table name (the file name before ``.parquet``)."""
+    return {n: raw(spark, raw_dir, n) for n in (names or RAW_TABLES)}
+
+
+def orphan_references(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return validation.orphan_references(raw_tables(spark, raw_dir))
+
+
+def duplicate_keys(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return validation.duplicate_keys(raw_tables(spark, raw_dir))
+
+
+def conversion_failures(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return validation.conversion_failures(raw_tables(spark, raw_dir))
+
+
+def marker_census(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return validation.marker_census(raw_tables(spark, raw_dir))
+
+
+def profile_overview(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return profiling.profile_overview(raw_tables(spark, raw_dir))
+
+
+def profile_column_stats(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return profiling.profile_column_stats(raw_tables(spark, raw_dir))
+
+
+def profile_column_stats_approx(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return profiling.profile_column_stats_approx(raw_tables(spark, raw_dir))
+
+
+def profile_top_values(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return profiling.profile_top_values(raw_tables(spark, raw_dir))
+
+
+def profile_top_values_approx(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return profiling.profile_top_values_approx(raw_tables(spark, raw_dir))
+
+
+def profile_histograms(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return profiling.profile_histograms(raw_tables(spark, raw_dir))
+
+
+def profile_correlations(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return profiling.profile_correlations(raw_tables(spark, raw_dir))
+
+
+def profile_duplicates(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return profiling.profile_duplicates(raw_tables(spark, raw_dir))
+
+
+def schema_export(spark: SparkSession, raw_dir: str) -> DataFrame:
+    out = scratch_dir(spark, "schema-export")
+    return profiling.export_schemas(spark, raw_tables(spark, raw_dir), out)
+
+
+# ------------------------------------------------------------------- loads
+def load_silver_table(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
+    """Loads one raw extract into the silver layer of a new warehouse and
+    returns the silver table.  Pit stops first load races, whose silver
+    table gives each stop its date."""
+    wh = new_warehouse(spark, f"silver-{name}")
+    if name == "pit_stops":
+        wh.load_silver("races", raw(spark, raw_dir, "races"))
+    wh.load_silver(name, raw(spark, raw_dir, name))
+    return wh.read(SILVER, name)
+
+
+def load_extract(spark: SparkSession, name: str, extract: DataFrame) -> DataFrame:
+    """Loads an extract DataFrame (raw columns) of ``name`` into the silver
+    layer of a new warehouse and returns the silver table."""
+    wh = new_warehouse(spark, f"silver-{name}")
+    wh.load_silver(name, extract)
+    return wh.read(SILVER, name)
+
+
+def silver_circuits(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return load_silver_table(spark, raw_dir, "circuits")
+
+
+def silver_races(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return load_silver_table(spark, raw_dir, "races")
+
+
+def silver_constructors(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return load_silver_table(spark, raw_dir, "constructors")
+
+
+def silver_drivers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return load_silver_table(spark, raw_dir, "drivers")
+
+
+def silver_constructor_results(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return load_silver_table(spark, raw_dir, "constructor_results")
+
+
+def silver_driver_standings(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return load_silver_table(spark, raw_dir, "driver_standings")
+
+
+def silver_constructor_standings(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return load_silver_table(spark, raw_dir, "constructor_standings")
+
+
+def silver_pit_stops(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return load_silver_table(spark, raw_dir, "pit_stops")
+
+
+def silver_lap_times(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return load_silver_table(spark, raw_dir, "lap_times")
+
+
+def silver_results(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return load_silver_table(spark, raw_dir, "results")
+
+
+def silver_sprint_results(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return load_silver_table(spark, raw_dir, "sprint_results")
+
+
+def silver_qualifying(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return load_silver_table(spark, raw_dir, "qualifying")
+
+
+def gold_promotion(spark: SparkSession, raw_dir: str, name: str = "results") -> DataFrame:
+    """Loads one extract into silver, promotes it to gold and returns the
+    gold table."""
+    wh = new_warehouse(spark, f"gold-{name}")
+    if name == "pit_stops":
+        wh.load_silver("races", raw(spark, raw_dir, "races"))
+    wh.load_silver(name, raw(spark, raw_dir, name))
+    wh.promote(name)
+    return wh.read(GOLD, name)
+
+
+def warehouse_full_load(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Loads all twelve extracts into silver and promotes the gold tables;
+    returns ``(table_name, row_count)`` per written table."""
+    return new_warehouse(spark, "full-load").full_load(raw_dir)
+
+
+def schema_conformance(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Loads the warehouse and checks every silver table against its
+    declared schema; fails on any difference."""
+    wh = new_warehouse(spark, "conformance")
+    wh.full_load(raw_dir)
+    return validation.schema_conformance(
+        spark, {name: wh.read(SILVER, name) for name in RAW_TABLES})
+
+
+def preview_results(spark: SparkSession, raw_dir: str, n: int = 10) -> DataFrame:
+    """The first ``n`` cleaned results rows by resultId, then every other
+    column in declared order (NULLs first)."""
+    results = gold(spark, raw_dir, "results")
+    return limit_preview(results, results.columns, n)

@@ -73,3 +73,17 @@ def export_schema_csv(spark: SparkSession, df: DataFrame, view: str, path: str)
     described = describe_columns(spark, df, view)
     described.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
     return described
+
+
+def list_table_entries(spark: SparkSession, folder: str, suffix: str = ".parquet") -> list[tuple[str, str]]:
+    """``(table_name, path)`` of every table stored directly in ``folder``,
+    as a single file or as a folder of part files, where ``table_name`` is
+    the entry's name before the first dot.  Only file metadata is listed; the
+    list has one element per table."""
+    base = folder.rstrip("/").rsplit("/", 1)[-1]
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .option("pathGlobFilter", f"*{suffix}").load(folder).select("path"))
+    entry = F.regexp_extract("path", rf"^(.*/{base}/[^/]+)", 1)
+    name = F.substring_index(F.regexp_extract("path", rf"/{base}/([^/]+)", 1), ".", 1)
+    rows = files.select(name.alias("table_name"), entry.alias("entry")).distinct().collect()
+    return sorted((r.table_name, r.entry) for r in rows)
