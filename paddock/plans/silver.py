@@ -156,3 +156,129 @@ def clean_pit_stops(raw: DataFrame, silver_races: DataFrame) -> DataFrame:
         "time": F.date_format(stamp, "yyyy-MM-dd HH:mm:ss"),
     }
     return conform(joined, _schema_without_id("pit_stops"), rules)
+
+
+# ------------------------------------------------------------ reference SQL
+# Each text states the silver table after one load into an empty warehouse,
+# over the raw extracts registered as views under their table names.
+
+def _zero(c: str, t: str) -> str:
+    return rf"CASE WHEN {c} = '\N' THEN 0 ELSE TRY_CAST({c} AS {t}) END AS {c}"
+
+
+def _stamp(d: str, t: str) -> str:
+    return (rf"CASE WHEN {d} IS NULL OR {t} IS NULL THEN NULL "
+            rf"WHEN {t} = '\N' THEN CAST({d} AS TIMESTAMP) "
+            rf"ELSE try_strptime(strftime({d}, '%Y-%m-%d') || ' ' || {t}, '%Y-%m-%d %H:%M:%S') END")
+
+
+SILVER_CIRCUITS_SQL = """
+SELECT CAST(circuitId AS INTEGER) AS circuitId, circuitRef, name, location, country, lat, lng,
+       TRY_CAST(alt AS DOUBLE) AS alt, url
+FROM circuits
+"""
+
+SILVER_CONSTRUCTORS_SQL = """
+SELECT CAST(constructorId AS INTEGER) AS constructorId, constructorRef, name, nationality, url
+FROM constructors
+"""
+
+SILVER_DRIVERS_SQL = r"""
+SELECT CAST(driverId AS INTEGER) AS driverId, driverRef, NULLIF(number, '\N') AS number,
+       NULLIF(code, '\N') AS code, forename, surname, dob, nationality, url
+FROM drivers
+"""
+
+SILVER_CONSTRUCTOR_RESULTS_SQL = r"""
+SELECT CAST(constructorResultsId AS INTEGER) AS constructorResultsId,
+       CAST(raceId AS INTEGER) AS raceId, CAST(constructorId AS INTEGER) AS constructorId,
+       points, NULLIF(status, '\N') AS status
+FROM constructor_results
+"""
+
+SILVER_DRIVER_STANDINGS_SQL = """
+SELECT CAST(driverStandingsId AS INTEGER) AS driverStandingsId, CAST(raceId AS INTEGER) AS raceId,
+       CAST(driverId AS INTEGER) AS driverId, points, CAST(position AS INTEGER) AS position,
+       positionText, CAST(wins AS INTEGER) AS wins
+FROM driver_standings
+"""
+
+SILVER_CONSTRUCTOR_STANDINGS_SQL = """
+SELECT CAST(constructorStandingsId AS INTEGER) AS constructorStandingsId,
+       CAST(raceId AS INTEGER) AS raceId, CAST(constructorId AS INTEGER) AS constructorId, points,
+       CAST(position AS INTEGER) AS position, positionText, CAST(wins AS INTEGER) AS wins
+FROM constructor_standings
+"""
+
+SILVER_RESULTS_SQL = f"""
+SELECT CAST(resultId AS INTEGER) AS resultId, CAST(raceId AS INTEGER) AS raceId,
+       CAST(driverId AS INTEGER) AS driverId, CAST(constructorId AS INTEGER) AS constructorId,
+       {_zero("number", "INTEGER")}, CAST(grid AS INTEGER) AS grid, {_zero("position", "INTEGER")},
+       positionText, CAST(positionOrder AS INTEGER) AS positionOrder, points,
+       CAST(laps AS INTEGER) AS laps, time, {_zero("milliseconds", "BIGINT")},
+       {_zero("fastestLap", "INTEGER")}, {_zero("rank", "INTEGER")}, fastestLapTime,
+       {_zero("fastestLapSpeed", "DOUBLE")}, CAST(statusId AS INTEGER) AS statusId
+FROM results
+"""
+
+SILVER_SPRINT_RESULTS_SQL = f"""
+SELECT CAST(resultId AS INTEGER) AS sprintResultsId, CAST(raceId AS INTEGER) AS raceId,
+       CAST(driverId AS INTEGER) AS driverId, CAST(constructorId AS INTEGER) AS constructorId,
+       {_zero("number", "INTEGER")}, CAST(grid AS INTEGER) AS grid, {_zero("position", "INTEGER")},
+       positionText, CAST(positionOrder AS INTEGER) AS positionOrder,
+       CAST(points AS INTEGER) AS points, CAST(laps AS INTEGER) AS laps, time,
+       {_zero("milliseconds", "BIGINT")}, {_zero("fastestLap", "INTEGER")}, fastestLapTime,
+       CAST(statusId AS INTEGER) AS statusId
+FROM sprint_results
+"""
+
+SILVER_QUALIFYING_SQL = r"""
+SELECT CAST(qualifyId AS INTEGER) AS qualifyId, CAST(raceId AS INTEGER) AS raceId,
+       CAST(driverId AS INTEGER) AS driverId, CAST(constructorId AS INTEGER) AS constructorId,
+       CAST(number AS INTEGER) AS number, CAST(position AS INTEGER) AS position,
+       replace(q1, '\N', '') AS q1, replace(q2, '\N', '') AS q2, replace(q3, '\N', '') AS q3
+FROM qualifying
+"""
+
+SILVER_LAP_TIMES_SQL = """
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY raceId NULLS FIRST, driverId NULLS FIRST, lap NULLS FIRST,
+         position NULLS FIRST, time NULLS FIRST, milliseconds NULLS FIRST) - 1 AS BIGINT) AS lapTimesId,
+       CAST(raceId AS INTEGER) AS raceId, CAST(driverId AS INTEGER) AS driverId,
+       CAST(lap AS INTEGER) AS lap, CAST(position AS INTEGER) AS position, time,
+       CAST(milliseconds AS BIGINT) AS milliseconds
+FROM lap_times
+"""
+
+SILVER_RACES_SQL = f"""
+WITH r AS (
+  SELECT *, try_strptime(date, '%Y-%m-%d')::DATE AS d0, try_strptime(fp1_date, '%Y-%m-%d')::DATE AS d1,
+         try_strptime(fp2_date, '%Y-%m-%d')::DATE AS d2, try_strptime(fp3_date, '%Y-%m-%d')::DATE AS d3,
+         try_strptime(quali_date, '%Y-%m-%d')::DATE AS dq, try_strptime(sprint_date, '%Y-%m-%d')::DATE AS ds
+  FROM races
+)
+SELECT CAST(raceId AS INTEGER) AS raceId, CAST(year AS INTEGER) AS year, CAST(round AS INTEGER) AS round,
+       CAST(circuitId AS INTEGER) AS circuitId, name, d0 AS date, {_stamp("d0", "time")} AS time, url,
+       d1 AS fp1_date, {_stamp("d1", "fp1_time")} AS fp1_time,
+       d2 AS fp2_date, {_stamp("d2", "fp2_time")} AS fp2_time,
+       d3 AS fp3_date, {_stamp("d3", "fp3_time")} AS fp3_time,
+       dq AS quali_date, {_stamp("dq", "quali_time")} AS quali_time,
+       ds AS sprint_date, {_stamp("ds", "sprint_time")} AS sprint_time
+FROM r
+"""
+
+SILVER_PIT_STOPS_SQL = f"""
+WITH rd AS (
+  SELECT CAST(raceId AS INTEGER) AS raceId, MAX(try_strptime(date, '%Y-%m-%d')::DATE) AS race_date
+  FROM races WHERE raceId IS NOT NULL GROUP BY 1
+), p AS (
+  SELECT CAST(p.raceId AS INTEGER) AS raceId, CAST(p.driverId AS INTEGER) AS driverId,
+         CAST(p.stop AS INTEGER) AS stop, CAST(p.lap AS INTEGER) AS lap,
+         strftime({_stamp("rd.race_date", "p.time")}, '%Y-%m-%d %H:%M:%S') AS time,
+         TRY_CAST(p.duration AS DOUBLE) AS duration, CAST(p.milliseconds AS BIGINT) AS milliseconds
+  FROM pit_stops p LEFT JOIN rd ON CAST(p.raceId AS INTEGER) = rd.raceId
+)
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY raceId NULLS FIRST, driverId NULLS FIRST, stop NULLS FIRST,
+         lap NULLS FIRST, time NULLS FIRST, duration NULLS FIRST, milliseconds NULLS FIRST) - 1
+         AS INTEGER) AS pitStopsId, *
+FROM p
+"""

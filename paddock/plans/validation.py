@@ -211,3 +211,46 @@ def schema_conformance(spark, tables: Mapping[str, DataFrame], layer: str = SILV
         raise SchemaMismatch(f"loaded tables differ from their declared schemas: {diff[:10]}")
     return spark.createDataFrame(got, "table_name string, position int, column_name string, "
                                       "data_type string")
+
+
+# ------------------------------------------------------------ reference SQL
+# Over the raw extracts registered as views under their table names.
+
+ORPHAN_REFERENCES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{child}' AS table_name, '{column}' AS column_name, '{parent}' AS parent_table, "
+    f"COUNT(c.{column}) AS orphan_rows, COUNT(DISTINCT c.{column}) AS orphan_ids "
+    f"FROM {child} c WHERE c.{column} IS NOT NULL AND c.{column} NOT IN "
+    f"(SELECT {entity(parent).key} FROM {parent} WHERE {entity(parent).key} IS NOT NULL)"
+    for child, column, parent in REFERENCES)
+
+# The first column of each keyed raw table.
+RAW_KEYS = {
+    "circuits": "circuitId", "constructors": "constructorId", "drivers": "driverId",
+    "races": "raceId", "results": "resultId", "sprint_results": "resultId",
+    "qualifying": "qualifyId", "driver_standings": "driverStandingsId",
+    "constructor_standings": "constructorStandingsId",
+    "constructor_results": "constructorResultsId",
+}
+
+DUPLICATE_KEYS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, CAST({k} AS BIGINT) AS key_value, COUNT(*) AS row_count, "
+    f"COUNT(DISTINCT x) AS versions FROM {t} x WHERE {k} IS NOT NULL "
+    f"GROUP BY {k} HAVING COUNT(*) >= 2"
+    for t, k in RAW_KEYS.items())
+
+
+def _fails(c: str, target: str) -> str:
+    if target == "date":
+        conv = f"try_strptime({c}, '%Y-%m-%d')"
+    elif target == "time":
+        conv = f"try_strptime({c}, '%H:%M:%S')"
+    else:
+        conv = f"TRY_CAST({c} AS {dict(int='INTEGER', bigint='BIGINT', double='DOUBLE')[target]})"
+    return rf"({c} IS NOT NULL AND {c} <> '\N' AND {conv} IS NULL)"
+
+
+CONVERSION_FAILURES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, "
+    f"COUNT(*) FILTER (WHERE {_fails(c, target)}) AS failures, "
+    f"MIN({c}) FILTER (WHERE {_fails(c, target)}) AS first_failure FROM {t}"
+    for t, c, target in CONVERSIONS)
