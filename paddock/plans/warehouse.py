@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterable
+from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -73,9 +74,14 @@ class Warehouse:
         ent = entity(ent) if isinstance(ent, str) else ent
         return f"{self.root}/snapshots/{layer}/{ent.table_name(layer)}.parquet"
 
-    @property
-    def history_path(self) -> str:
-        return f"{self.root}/_history"
+    def history_path(self, layer: str | None = None, ent: Entity | str | None = None) -> str:
+        """The history folder of one table, or a pattern matching all of
+        them.  Each table keeps its own folder, so loads of different tables
+        never write into the same directory."""
+        if layer is None or ent is None:
+            return f"{self.root}/_history/*/*"
+        ent = entity(ent) if isinstance(ent, str) else ent
+        return f"{self.root}/_history/{layer}/{ent.table_name(layer)}"
 
     # ---------------------------------------------------------------- catalog
     def create_namespace(self, layer: str) -> None:
@@ -116,11 +122,9 @@ class Warehouse:
         """The load history: ``table_name, load_id, operation, rows_added,
         loaded_at``; one row per load, optionally for one table."""
         try:
-            h = self.spark.read.schema(HISTORY_SCHEMA).parquet(self.history_path)
+            h = self.spark.read.schema(HISTORY_SCHEMA).parquet(self.history_path(layer, ent))
         except Exception:  # no load recorded yet
             h = self.spark.createDataFrame([], HISTORY_SCHEMA)
-        if layer is not None and ent is not None:
-            h = h.where(F.col("table_name") == self.label(layer, ent))
         # A replayed load overwrites its own entry: keep the latest per load.
         latest = F.max(F.struct("loaded_at", "operation", "rows_added"))
         return (h.groupBy("table_name", "load_id").agg(latest.alias("_e"))
@@ -136,7 +140,7 @@ class Warehouse:
         row = [(self.label(layer, ent), int(load_id), operation, int(rows_added),
                 datetime.now(timezone.utc).replace(tzinfo=None))]
         (self.spark.createDataFrame(row, HISTORY_SCHEMA).coalesce(1)
-         .write.mode("append").parquet(self.history_path))
+         .write.mode("append").parquet(self.history_path(layer, ent)))
 
     # ------------------------------------------------------------------ loads
     def _insert(self, layer: str, ent: Entity, rows: DataFrame, load_id: int) -> int:
@@ -186,24 +190,31 @@ class Warehouse:
     def _append_with_ids(self, layer: str, ent: Entity, gen: str, extract: DataFrame,
                          load_id: int, snapshot: bool) -> int:
         data_cols = [c for c in ent.columns if c != gen]
-        staged = f"{self.root}/_staging/{layer}/{ent.table_name(layer)}"
-        write_snapshot(extract.select(*data_cols), staged)
-        extract = self.spark.read.parquet(staged)
-        stored = self.read(layer, ent, with_load_id=True)
-        if self.stored_load_ids(layer, ent):
+        id_type = ent.schema[gen].dataType
+        first_load = not self.stored_load_ids(layer, ent)
+        if first_load:
+            # Every extract row is new: number them all, and the stored
+            # table is itself the snapshot.
+            counted = extract.select(*data_cols).groupBy(*data_cols).agg(
+                F.count(F.lit(1)).alias("_m"))
+            start = 0
+        else:
+            # The extract is read twice (difference and snapshot): stage it.
+            staged = f"{self.root}/_staging/{layer}/{ent.table_name(layer)}"
+            write_snapshot(extract.select(*data_cols), staged)
+            extract = self.spark.read.parquet(staged)
+            stored = self.read(layer, ent, with_load_id=True)
             counted = signed_difference(extract, stored.select(*data_cols), "_m")
             top = stored.agg(F.max(gen)).first()[0]
             start = 0 if top is None else int(top) + 1
-        else:
-            counted = extract.groupBy(*data_cols).agg(F.count(F.lit(1)).alias("_m"))
-            start = 0
         new = dense_ids_counted(counted, data_cols, "_m", gen, start)
-        id_type = ent.schema[gen].dataType
-        new = new.withColumn(gen, F.col(gen).cast(id_type))
-        added = self._insert(layer, ent, new, load_id)
+        added = self._insert(layer, ent, new.withColumn(gen, F.col(gen).cast(id_type)), load_id)
         if snapshot:
-            stored = self.read(layer, ent, with_load_id=True)
-            snap = extract_with_stored_ids(extract, stored, data_cols, gen)
+            if first_load:
+                snap = self.read(layer, ent)
+            else:
+                stored = self.read(layer, ent, with_load_id=True)
+                snap = extract_with_stored_ids(extract, stored, data_cols, gen)
             write_snapshot(snap.withColumn(gen, F.col(gen).cast(id_type)).select(*ent.columns),
                            self.snapshot_path(layer, ent))
         return added
@@ -244,32 +255,50 @@ class Warehouse:
 
     # -------------------------------------------------------------- full load
     def full_load(self, raw_dir: str, fmt: str = "parquet",
-                  on_step: Callable[[str], None] | None = None) -> DataFrame:
+                  on_step: Callable[[str], None] | None = None, parallelism: int = 4) -> DataFrame:
         """Loads every raw extract into silver (races before pit stops), then
-        promotes the gold tables.  ``on_step`` is called with each finished
-        table's label.  Returns ``(table_name, row_count)`` per written
-        table."""
+        promotes the gold tables (each after its silver load).
+
+        Independent tables load concurrently, as separate Spark jobs of one
+        session, so small tables do not leave the cluster idle.  ``on_step``
+        is called (in the calling thread) with each finished table's label;
+        an exception from it stops the run after the loads in flight.
+        Returns ``(table_name, row_count)`` per written table.
+        """
         for layer in (SILVER, GOLD):
             self.create_namespace(layer)
-        written = []
-        for name in RAW_TABLES:
+
+        def silver_job(name: str) -> None:
             cols = None
             if fmt == "csv":
-                ent = entity(name)
                 gen = GENERATED_IDS.get(name)
                 cols = [("resultId" if c == "sprintResultsId" else c)
-                        for c in ent.columns if c != gen]
-            raw = read_extract(self.spark, raw_dir, name, fmt, cols)
-            self.load_silver(name, raw)
-            written.append((SILVER, name))
-            if on_step:
-                on_step(self.label(SILVER, name))
-        for name in GOLD_PROMOTED:
-            self.promote(name)
-            written.append((GOLD, name))
-            if on_step:
-                on_step(self.label(GOLD, name))
-        return self.row_counts(written)
+                        for c in entity(name).columns if c != gen]
+            self.load_silver(name, read_extract(self.spark, raw_dir, name, fmt, cols))
+
+        written: list[tuple[str, str]] = []
+        pool = ThreadPoolExecutor(max_workers=max(1, parallelism))
+        try:
+            pending = {}
+            for name in RAW_TABLES:
+                if name != "pit_stops":
+                    pending[pool.submit(silver_job, name)] = (SILVER, name)
+            while pending:
+                done, _ = wait(pending, return_when=FIRST_COMPLETED)
+                for fut in done:
+                    layer, name = pending.pop(fut)
+                    fut.result()
+                    written.append((layer, name))
+                    if on_step:
+                        on_step(self.label(layer, name))
+                    if layer == SILVER and name == "races":
+                        pending[pool.submit(silver_job, "pit_stops")] = (SILVER, "pit_stops")
+                    if layer == SILVER and name in GOLD_PROMOTED:
+                        pending[pool.submit(self.promote, name)] = (GOLD, name)
+        finally:
+            pool.shutdown(wait=True, cancel_futures=True)
+        order = [(SILVER, n) for n in RAW_TABLES] + [(GOLD, n) for n in GOLD_PROMOTED]
+        return self.row_counts([t for t in order if t in written])
 
     def row_counts(self, tables: Iterable[tuple[str, str]]) -> DataFrame:
         """``(table_name, row_count)`` of the given ``(layer, entity)`` tables,
