@@ -24,8 +24,9 @@ def read_csv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFra
     """A headered CSV with every column read as text, so the cleaning rules
     see the raw cells (markers and empty cells stay distinguishable)."""
     schema = StructType([StructField(c, StringType(), True) for c in columns])
-    return (spark.read.schema(schema).option("enforceSchema", False)
-            .option("nullValue", None).csv(path, header=True))
+    # Header names are matched to the schema; an unquoted empty cell reads as
+    # NULL and a quoted one ("") as the empty string.
+    return spark.read.schema(schema).option("enforceSchema", False).csv(path, header=True)
 
 
 def read_extract(spark: SparkSession, folder: str, name: str, fmt: str = "parquet",
@@ -42,6 +43,17 @@ def read_extract(spark: SparkSession, folder: str, name: str, fmt: str = "parque
     raise ValueError(f"unsupported extract format {fmt!r}")
 
 
+def read_folder_tables(spark: SparkSession, folder: str, fmt: str = "csv") -> dict[str, DataFrame]:
+    """Every table file of a folder as its own DataFrame, named by the text
+    before the first dot of its file name; CSV files are read with inferred
+    types, as an exploratory scan would."""
+    out = {}
+    for name, path in list_table_entries(spark, folder, f".{fmt}"):
+        out[name] = (read_csv_inferred(spark, path) if fmt == "csv"
+                     else spark.read.format(fmt).load(path))
+    return out
+
+
 def list_folder(spark: SparkSession, folder: str, suffix: str | None = None) -> DataFrame:
     """The files of a folder as ``(path, file_name, table_name)`` rows, where
     ``table_name`` is the file name's text before the first dot.  Only file
