@@ -27,10 +27,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from paddock.operators.ordering import dense_ids_counted, expand_counted
-from paddock.operators.relational import except_all, null_safe_join_condition, signed_difference
+from paddock.operators.relational import except_all, null_safe_join_condition
 from paddock.plans.entities import GOLD, GOLD_PROMOTED, RAW_TABLES, SILVER, Entity, entity
 from paddock.plans.silver import GENERATED_IDS, clean, clean_pit_stops
 from paddock.sources.files import read_extract, write_snapshot
+from paddock.sources.storage import checkpoint_frame
 
 LOAD_ID = "_load_id"
 
@@ -191,30 +192,41 @@ class Warehouse:
                          load_id: int, snapshot: bool) -> int:
         data_cols = [c for c in ent.columns if c != gen]
         id_type = ent.schema[gen].dataType
-        first_load = not self.stored_load_ids(layer, ent)
-        if first_load:
+        if not self.stored_load_ids(layer, ent):
             # Every extract row is new: number them all, and the stored
             # table is itself the snapshot.
             counted = extract.select(*data_cols).groupBy(*data_cols).agg(
                 F.count(F.lit(1)).alias("_m"))
-            start = 0
-        else:
-            # The extract is read twice (difference and snapshot): stage it.
-            staged = f"{self.root}/_staging/{layer}/{ent.table_name(layer)}"
-            write_snapshot(extract.select(*data_cols), staged)
-            extract = self.spark.read.parquet(staged)
-            stored = self.read(layer, ent, with_load_id=True)
-            counted = signed_difference(extract, stored.select(*data_cols), "_m")
-            top = stored.agg(F.max(gen)).first()[0]
-            start = 0 if top is None else int(top) + 1
+            new = dense_ids_counted(counted, data_cols, "_m", gen, 0)
+            added = self._insert(layer, ent, new.withColumn(gen, F.col(gen).cast(id_type)), load_id)
+            if snapshot:
+                write_snapshot(self.read(layer, ent), self.snapshot_path(layer, ent))
+            return added
+
+        stored = self.read(layer, ent, with_load_id=True)
+        runs = checkpoint_frame(id_runs(extract.select(*data_cols), stored, data_cols, gen))
+        is_stored = F.col(LOAD_ID).isNotNull()
+        top, broken = runs.agg(
+            F.max("_hi"),
+            F.count_if(is_stored & (F.col("_hi") - F.col("_lo") + 1 != F.col("_len")))).first()
+        start = 0 if top is None else int(top) + 1
+        counted = (runs.where(~is_stored & (F.col("_need") > F.col("_have")))
+                   .select(*data_cols, (F.col("_need") - F.col("_have")).alias("_m")))
         new = dense_ids_counted(counted, data_cols, "_m", gen, start)
         added = self._insert(layer, ent, new.withColumn(gen, F.col(gen).cast(id_type)), load_id)
         if snapshot:
-            if first_load:
-                snap = self.read(layer, ent)
+            if broken:
+                # Ids of one row and load are not consecutive (an earlier
+                # interrupted write): match copies one by one.
+                snap = extract_with_stored_ids(extract, self.read(layer, ent, with_load_id=True),
+                                               data_cols, gen)
             else:
-                stored = self.read(layer, ent, with_load_id=True)
-                snap = extract_with_stored_ids(extract, stored, data_cols, gen)
+                take = F.greatest(F.lit(0), F.least(F.col("_len"), F.col("_need") - F.col("_before")))
+                kept = (runs.where(is_stored)
+                        .select(*data_cols, F.col("_lo"), take.cast("bigint").alias("_take"))
+                        .where(F.col("_take") > 0))
+                snap = expand_counted(kept, "_take", "_lo", gen).select(gen, *data_cols) \
+                    .unionByName(new.select(gen, *data_cols))
             write_snapshot(snap.withColumn(gen, F.col(gen).cast(id_type)).select(*ent.columns),
                            self.snapshot_path(layer, ent))
         return added
@@ -312,6 +324,36 @@ class Warehouse:
         return out
 
 
+def id_runs(extract: DataFrame, stored: DataFrame, data_cols: list[str], id_col: str) -> DataFrame:
+    """One aggregation over an extract and a stored table with generated ids.
+
+    Returns one row per distinct data row and stored load (a *run*: the
+    copies that load stored, ``_lo``..``_hi``, ``_len`` of them) plus one row
+    per distinct extract row (``_load_id`` NULL, ``_len`` its copies), each
+    carrying ``_need`` (copies in the extract), ``_have`` (copies stored) and,
+    for runs, ``_before`` (stored copies in earlier runs of that row).
+
+    Copies are combined on the map side before the shuffle, and the
+    per-row window sees at most one row per load, so a row repeated a
+    billion times stays a handful of rows.
+    """
+    tagged = (extract.select(*data_cols, F.lit(None).cast("bigint").alias(LOAD_ID),
+                             F.lit(None).cast("bigint").alias(id_col))
+              .unionByName(stored.select(*data_cols, F.col(LOAD_ID).cast("bigint"),
+                                         F.col(id_col).cast("bigint"))))
+    runs = tagged.groupBy(*data_cols, LOAD_ID).agg(
+        F.count(F.lit(1)).alias("_len"), F.min(id_col).alias("_lo"), F.max(id_col).alias("_hi"))
+    from pyspark.sql import Window
+    is_stored = F.col(LOAD_ID).isNotNull()
+    row = Window.partitionBy(*data_cols)
+    earlier = row.orderBy(F.col("_lo").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
+    return (runs
+            .withColumn("_need", F.sum(F.when(~is_stored, F.col("_len")).otherwise(0)).over(row))
+            .withColumn("_have", F.sum(F.when(is_stored, F.col("_len")).otherwise(0)).over(row))
+            .withColumn("_before", F.coalesce(
+                F.sum(F.when(is_stored, F.col("_len"))).over(earlier), F.lit(0)).cast("bigint")))
+
+
 def extract_with_stored_ids(extract: DataFrame, stored: DataFrame, data_cols: list[str],
                             id_col: str) -> DataFrame:
     """The extract's rows carrying the ids of their stored copies.
