@@ -83,7 +83,7 @@ def export_schema_csv(spark: SparkSession, df: DataFrame, view: str, path: str)
     """Writes ``(col_name, data_type, comment)`` of ``df`` as a headered CSV
     at ``path`` and returns those rows."""
     described = describe_columns(spark, df, view)
-    described.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+    described.coalesce(1).write.mode("errorifexists").option("header", True).csv(path)
     return described
 
 
