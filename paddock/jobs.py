@@ -91,6 +91,15 @@ def circuit_race_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
                                          gold(spark, raw_dir, "circuits"))
 
 
+def constructor_race_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return analytics.constructor_race_counts(gold(spark, raw_dir, "constructors"),
+                                             gold(spark, raw_dir, "results"))
+
+
+def pit_stop_summary_per_race(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return analytics.pit_stop_summary_per_race(raw(spark, raw_dir, "pit_stops"))
+
+
 def top_drivers_by_race_wins(spark: SparkSession, raw_dir: str) -> DataFrame:
     return analytics.top_drivers_by_race_wins(gold(spark, raw_dir, "drivers"),
                                               gold(spark, raw_dir, "results"))

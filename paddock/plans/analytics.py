@@ -39,7 +39,8 @@ def driver_most_races(drivers: DataFrame, driver_standings: DataFrame) -> DataFr
 
 def driver_most_wins(drivers: DataFrame, driver_standings: DataFrame) -> DataFrame:
     """The driver with the most standings entries whose running ``wins``
-    value is exactly 1 (the reference's definition of a win)."""
+    value is exactly 1: the standings definition of a win used by this
+    report.  :func:`driver_most_race_wins` counts victories instead."""
     counts = (driver_standings.where((F.col("wins") == 1) & F.col("driverId").isNotNull())
               .groupBy("driverId").agg(F.count("driverId").alias("driveId_win_count")))
     top = _top_one(counts, "driveId_win_count", "driverId")
@@ -105,8 +106,8 @@ def top_circuit_extreme_time(races: DataFrame, results: DataFrame, drivers: Data
     """At the most raced circuit, the (race, driver) pair picked by its
     per-race minimum result time.
 
-    By default the pair with the **largest** minimum, as the reference
-    computes it (pairs with no time come last).  With ``fastest`` the pair
+    By default the pair with the **largest** minimum, the report's
+    established definition (pairs with no time come last).  With ``fastest`` the pair
     with the smallest positive time.  Ties go to the smallest raceId, then
     driverId.
     """
@@ -144,6 +145,27 @@ def circuit_race_counts(races: DataFrame, circuits: DataFrame) -> DataFrame:
             .select("circuitId", "name", "race_rows", "distinct_races"))
 
 
+def constructor_race_counts(constructors: DataFrame, results: DataFrame) -> DataFrame:
+    """Result entries and distinct races of every constructor, with its name
+    (NULL when the constructor has no constructors row)."""
+    counts = (results.where(F.col("constructorId").isNotNull()).groupBy("constructorId")
+              .agg(F.count(F.lit(1)).alias("entries"),
+                   F.count_distinct("raceId").alias("distinct_races")))
+    return (counts.join(constructors.select("constructorId", "name"), "constructorId", "left")
+            .select("constructorId", "name", "entries", "distinct_races"))
+
+
+def pit_stop_summary_per_race(pit_stops: DataFrame) -> DataFrame:
+    """Per race with pit stops: stop rows, distinct drivers stopping, and the
+    quickest, slowest and mean stop in milliseconds."""
+    return (pit_stops.where(F.col("raceId").isNotNull()).groupBy("raceId")
+            .agg(F.count(F.lit(1)).alias("stops"),
+                 F.count_distinct("driverId").alias("drivers"),
+                 F.min("milliseconds").alias("min_milliseconds"),
+                 F.max("milliseconds").alias("max_milliseconds"),
+                 F.avg("milliseconds").alias("mean_milliseconds")))
+
+
 def top_drivers_by_race_wins(drivers: DataFrame, results: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` drivers with the most distinct race wins, ranked 1..k (ties
     by smallest driverId), with names."""
@@ -340,6 +362,21 @@ FROM (SELECT CAST(circuitId AS INTEGER) AS circuitId, COUNT(*) AS race_rows,
 LEFT JOIN circuits k ON CAST(k.circuitId AS INTEGER) = c.circuitId
 """
 
+CONSTRUCTOR_RACE_COUNTS_SQL = """
+SELECT c.constructorId, k.name, c.entries, c.distinct_races
+FROM (SELECT CAST(constructorId AS INTEGER) AS constructorId, COUNT(*) AS entries,
+             COUNT(DISTINCT raceId) AS distinct_races
+      FROM results WHERE constructorId IS NOT NULL GROUP BY 1) c
+LEFT JOIN constructors k ON CAST(k.constructorId AS INTEGER) = c.constructorId
+"""
+
+PIT_STOP_SUMMARY_PER_RACE_SQL = """
+SELECT raceId, COUNT(*) AS stops, COUNT(DISTINCT driverId) AS drivers,
+       MIN(milliseconds) AS min_milliseconds, MAX(milliseconds) AS max_milliseconds,
+       AVG(milliseconds) AS mean_milliseconds
+FROM pit_stops WHERE raceId IS NOT NULL GROUP BY raceId
+"""
+
 TOP_DRIVERS_BY_RACE_WINS_SQL = f"""
 WITH c AS (
   SELECT CAST(driverId AS INTEGER) AS driverId, COUNT(DISTINCT raceId) AS race_wins

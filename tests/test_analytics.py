@@ -1,5 +1,5 @@
 """Analytical queries against their reference SQL and on hand-written rows
-for ties and the reference's definitions of wins and times."""
+for ties and for the standings and results definitions of wins and times."""
 
 from __future__ import annotations
 
@@ -16,6 +16,7 @@ WITH_SQL = [
     "top_circuit_fastest_time", "driver_race_counts", "circuit_race_counts",
     "top_drivers_by_race_wins", "race_winners", "fastest_lap_per_race",
     "fastest_pit_stop_per_race", "best_lap_by_driver_at_circuit", "pole_positions",
+    "constructor_race_counts", "pit_stop_summary_per_race",
 ]
 
 
