@@ -41,6 +41,8 @@ HISTORY_SCHEMA = StructType([
     StructField("operation", StringType(), False),
     StructField("rows_added", LongType(), False),
     StructField("loaded_at", TimestampType(), False),
+    # For gold tables: the newest silver load the promotion covered.
+    StructField("source_load_id", LongType(), True),
 ])
 
 
@@ -127,9 +129,10 @@ class Warehouse:
         except Exception:  # no load recorded yet
             h = self.spark.createDataFrame([], HISTORY_SCHEMA)
         # A replayed load overwrites its own entry: keep the latest per load.
-        latest = F.max(F.struct("loaded_at", "operation", "rows_added"))
+        latest = F.max(F.struct("loaded_at", "operation", "rows_added", "source_load_id"))
         return (h.groupBy("table_name", "load_id").agg(latest.alias("_e"))
-                .select("table_name", "load_id", "_e.operation", "_e.rows_added", "_e.loaded_at"))
+                .select("table_name", "load_id", "_e.operation", "_e.rows_added", "_e.loaded_at",
+                        "_e.source_load_id"))
 
     def next_load_id(self, layer: str, ent: Entity | str) -> int:
         ids = self.stored_load_ids(layer, ent)
@@ -137,9 +140,9 @@ class Warehouse:
         return max(ids + ([h] if h is not None else []) + [0]) + 1
 
     def record_load(self, layer: str, ent: Entity | str, load_id: int, rows_added: int,
-                    operation: str = "append") -> None:
+                    operation: str = "append", source_load_id: int | None = None) -> None:
         row = [(self.label(layer, ent), int(load_id), operation, int(rows_added),
-                datetime.now(timezone.utc).replace(tzinfo=None))]
+                datetime.now(timezone.utc).replace(tzinfo=None), source_load_id)]
         (self.spark.createDataFrame(row, HISTORY_SCHEMA).coalesce(1)
          .write.mode("append").parquet(self.history_path(layer, ent)))
 
@@ -246,10 +249,37 @@ class Warehouse:
 
     def promote(self, name: str) -> tuple[int, int]:
         """Promotes the silver table unchanged into its gold table: appends the
-        silver rows gold lacks and exports the whole gold table."""
+        silver rows gold lacks (copies counted) and exports the whole gold
+        table.
+
+        Silver only grows, so after a complete promotion gold holds exactly
+        the silver rows up to the promoted silver load.  A later promotion
+        therefore compares only the silver loads since then with the gold
+        loads written since then (which also repairs a promotion that stopped
+        half-way), instead of both whole tables.  Without a recorded
+        promotion the whole tables are compared.
+        """
         ent = entity(name)
         self.ensure_table(SILVER, ent)
-        return self.append_extract(GOLD, ent, self.read(SILVER, ent))
+        self.ensure_table(GOLD, ent)
+        silver_loads = self.stored_load_ids(SILVER, ent)
+        covered = max(silver_loads, default=0)
+        done = (self.history(GOLD, ent).where(F.col("source_load_id").isNotNull())
+                .orderBy(F.col("source_load_id").desc(), F.col("load_id").desc())
+                .select("load_id", "source_load_id").limit(1).collect())
+        load_id = self.next_load_id(GOLD, ent)
+        silver = self.read(SILVER, ent, with_load_id=True).where(F.col(LOAD_ID) <= covered)
+        gold = self.read(GOLD, ent, with_load_id=True)
+        if done:
+            gold_mark, silver_mark = int(done[0].load_id), int(done[0].source_load_id)
+            silver = silver.where(F.col(LOAD_ID) > silver_mark)
+            gold = gold.where(F.col(LOAD_ID) > gold_mark)
+        silver, gold = silver.select(*ent.columns), gold.select(*ent.columns)
+        new = except_all(silver, gold) if (done or self.stored_load_ids(GOLD, ent)) else silver
+        added = self._insert(GOLD, ent, new, load_id)
+        write_snapshot(self.read(GOLD, ent), self.snapshot_path(GOLD, ent))
+        self.record_load(GOLD, ent, load_id, added, source_load_id=covered)
+        return load_id, added
 
     def _exists(self, layer: str, name: str) -> bool:
         return self.spark.catalog.tableExists(f"{self.dbs[layer]}.{entity(name).table_name(layer)}")

@@ -133,3 +133,23 @@ def test_new_session_state_recovered_before_loading(spark, tmp_path, sf001):
         spark.read.parquet(f"{sf001}/drivers.parquet").count()
     assert [r.rows_added for r in second.history(SILVER, "drivers").orderBy("load_id").collect()] \
         == [30, 0]
+
+
+def test_incremental_promotion_matches_silver(spark, tmp_path):
+    wh = _wh(spark, tmp_path)
+    wh.load_silver("status", _status(spark, LOAD_1))
+    assert wh.promote("status")[1] == 4
+    assert wh.promote("status")[1] == 0
+    wh.load_silver("status", _status(spark, LOAD_3))
+    # A promotion that stopped half-way: some of the new silver rows reached
+    # gold, but no history entry was written.
+    gold_table = wh.table(GOLD, "status")
+    spark.createDataFrame([(2, "b"), (4, "d")], "statusId int, status string") \
+        .createOrReplaceTempView("_half_promoted")
+    spark.sql(f"INSERT INTO {gold_table} PARTITION (_load_id = 3) SELECT * FROM _half_promoted")
+    wh.promote("status")
+    gold, silver = wh.read(GOLD, "status").collect(), wh.read(SILVER, "status").collect()
+    assert multiset(gold) == multiset(silver)
+    assert wh.promote("status")[1] == 0
+    snap = spark.read.parquet(wh.snapshot_path(GOLD, "status")).collect()
+    assert multiset(snap) == multiset(silver)
