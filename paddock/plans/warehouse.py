@@ -51,14 +51,18 @@ class Warehouse:
 
     ``silver_db`` and ``gold_db`` are the catalog namespaces of the two
     layers; their logical names in history and reports stay ``silver`` and
-    ``gold``.
+    ``gold``.  ``id_partitions`` is the number of range partitions used to
+    number new rows of tables with generated ids (default: the session's
+    shuffle partitions); size it so one partition of distinct new rows fits a
+    task comfortably, e.g. new-row bytes / 256 MB.
     """
 
     def __init__(self, spark: SparkSession, root: str, silver_db: str = SILVER,
-                 gold_db: str = GOLD):
+                 gold_db: str = GOLD, id_partitions: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.dbs = {SILVER: silver_db, GOLD: gold_db}
+        self.id_partitions = id_partitions
 
     # ------------------------------------------------------------------ names
     def label(self, layer: str, ent: Entity | str) -> str:
@@ -200,7 +204,7 @@ class Warehouse:
             # table is itself the snapshot.
             counted = extract.select(*data_cols).groupBy(*data_cols).agg(
                 F.count(F.lit(1)).alias("_m"))
-            new = dense_ids_counted(counted, data_cols, "_m", gen, 0)
+            new = dense_ids_counted(counted, data_cols, "_m", gen, 0, self.id_partitions)
             added = self._insert(layer, ent, new.withColumn(gen, F.col(gen).cast(id_type)), load_id)
             if snapshot:
                 write_snapshot(self.read(layer, ent), self.snapshot_path(layer, ent))
@@ -215,7 +219,7 @@ class Warehouse:
         start = 0 if top is None else int(top) + 1
         counted = (runs.where(~is_stored & (F.col("_need") > F.col("_have")))
                    .select(*data_cols, (F.col("_need") - F.col("_have")).alias("_m")))
-        new = dense_ids_counted(counted, data_cols, "_m", gen, start)
+        new = dense_ids_counted(counted, data_cols, "_m", gen, start, self.id_partitions)
         added = self._insert(layer, ent, new.withColumn(gen, F.col(gen).cast(id_type)), load_id)
         if snapshot:
             if broken:
