@@ -39,3 +39,12 @@ def test_folder_scan_names_tables_by_file(spark, odd, tmp_path):
     tables = read_folder_tables(spark, folder)
     assert sorted(tables) == ["drivers", "races"]
     assert dict(tables["races"].dtypes)["raceId"] == "int"
+
+
+def test_typed_csv_read_turns_bad_cells_into_null(spark, tmp_path):
+    path = tmp_path / "alt.csv"
+    # Made-up extract: a number, the missing-value marker and a text cell.
+    path.write_text("circuitId,alt\n1,10\n2,\\N\n3,abc\n")
+    from paddock.sources.files import read_csv_typed
+    df = read_csv_typed(spark, str(path), "circuitId INT, alt DOUBLE")
+    assert [tuple(r) for r in df.orderBy("circuitId").collect()] == [(1, 10.0), (2, None), (3, None)]
