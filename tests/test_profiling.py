@@ -34,26 +34,31 @@ def _quantile(sorted_vals, q):
     return sorted_vals[lo] + (pos - lo) * (sorted_vals[hi] - sorted_vals[lo])
 
 
+@pytest.fixture(scope="module", params=["sf001", "odd"])
+def folder(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="module")
-def raw001(sf001):
-    return _columns(sf001)
+def raw_columns(folder):
+    return _columns(folder)
 
 
-def test_overview(spark, sf001, raw001):
+def test_overview(spark, folder, raw_columns):
     got = {(r.table_name, r.column_name): (r.position, r.data_type, r.row_count, r.non_null,
                                            r.missing)
-           for r in jobs.profile_overview(spark, sf001).collect()}
+           for r in jobs.profile_overview(spark, folder).collect()}
     expected = {}
-    for t, (types, cols) in raw001.items():
+    for t, (types, cols) in raw_columns.items():
         for p, (c, vals) in enumerate(cols.items(), start=1):
             nn = sum(v is not None for v in vals)
             expected[(t, c)] = (p, _kind(types[c]), len(vals), nn, len(vals) - nn)
     assert got == expected
 
 
-def test_exact_column_stats(spark, sf001, raw001):
-    got = {(r.table_name, r.column_name): r for r in jobs.profile_column_stats(spark, sf001).collect()}
-    for t, (types, cols) in raw001.items():
+def test_exact_column_stats(spark, folder, raw_columns):
+    got = {(r.table_name, r.column_name): r for r in jobs.profile_column_stats(spark, folder).collect()}
+    for t, (types, cols) in raw_columns.items():
         for c, vals in cols.items():
             r = got[(t, c)]
             present = [v for v in vals if v is not None]
@@ -96,12 +101,12 @@ def _rank_key(kind):
     return lambda kv: (-kv[1], kv[0])
 
 
-def test_top_values(spark, sf001, raw001):
+def test_top_values(spark, folder, raw_columns):
     got = {}
-    for r in jobs.profile_top_values(spark, sf001).collect():
+    for r in jobs.profile_top_values(spark, folder).collect():
         got.setdefault((r.table_name, r.column_name), []).append((r.rank, r.value, r["count"]))
     expected = {}
-    for t, (types, cols) in raw001.items():
+    for t, (types, cols) in raw_columns.items():
         for c, vals in cols.items():
             kind = _kind(types[c])
             if kind not in ("int", "bigint", "string"):
@@ -131,12 +136,12 @@ def test_top_values_approx_within_bounds(spark, sf01):
                 assert abs(approx[k][v] - c) <= 0.001 * n
 
 
-def test_histograms(spark, sf001, raw001):
+def test_histograms(spark, folder, raw_columns):
     got = {}
-    for r in jobs.profile_histograms(spark, sf001).collect():
+    for r in jobs.profile_histograms(spark, folder).collect():
         got[(r.table_name, r.column_name, r.bin)] = (r.lower, r.upper, r["count"])
     expected = {}
-    for t, (types, cols) in raw001.items():
+    for t, (types, cols) in raw_columns.items():
         for c, vals in cols.items():
             if _kind(types[c]) not in ("int", "bigint", "double"):
                 continue
@@ -157,10 +162,10 @@ def test_histograms(spark, sf001, raw001):
         assert got[k][0] == pytest.approx(lower) and got[k][1] == pytest.approx(upper)
 
 
-def test_correlations(spark, sf001, raw001):
+def test_correlations(spark, folder, raw_columns):
     got = {(r.table_name, r.column_a, r.column_b): r.correlation
-           for r in jobs.profile_correlations(spark, sf001).collect()}
-    for t, (types, cols) in raw001.items():
+           for r in jobs.profile_correlations(spark, folder).collect()}
+    for t, (types, cols) in raw_columns.items():
         nums = [c for c in cols if _kind(types[c]) in ("int", "bigint", "double")]
         for i, a in enumerate(nums):
             for b in nums[i + 1:]:
@@ -182,10 +187,10 @@ def test_correlations(spark, sf001, raw001):
                     assert r == pytest.approx(sxy / (sx * sy), abs=1e-9)
 
 
-def test_duplicates(spark, sf001, raw001):
+def test_duplicates(spark, folder, raw_columns):
     got = {r.table_name: (r.repeated_rows, r.extra_copies)
-           for r in jobs.profile_duplicates(spark, sf001).collect()}
-    for t, (_, cols) in raw001.items():
+           for r in jobs.profile_duplicates(spark, folder).collect()}
+    for t, (_, cols) in raw_columns.items():
         counts = Counter(zip(*cols.values()))
         reps = [n for n in counts.values() if n > 1]
         assert got[t] == (len(reps), sum(n - 1 for n in reps))
