@@ -54,19 +54,6 @@ def read_folder_tables(spark: SparkSession, folder: str, fmt: str = "csv") -> di
     return out
 
 
-def list_folder(spark: SparkSession, folder: str, suffix: str | None = None) -> DataFrame:
-    """The files of a folder as ``(path, file_name, table_name)`` rows, where
-    ``table_name`` is the file name's text before the first dot.  Only file
-    metadata is read, never contents."""
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "false")
-    if suffix:
-        reader = reader.option("pathGlobFilter", f"*{suffix}")
-    files = reader.load(folder).select("path")
-    name = F.regexp_extract("path", r"([^/]+)/?$", 1)
-    return files.select("path", name.alias("file_name"),
-                        F.substring_index(name, ".", 1).alias("table_name"))
-
-
 def write_snapshot(df: DataFrame, path: str) -> None:
     """Replaces the Parquet export at ``path`` with the whole frame."""
     df.write.mode("overwrite").parquet(path)
