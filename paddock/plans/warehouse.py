@@ -115,6 +115,11 @@ class Warehouse:
                 raise
         return t
 
+    def set_properties(self, layer: str, ent: Entity | str, properties: dict[str, str]) -> None:
+        """Sets table properties (for example a retention note or an owner)."""
+        pairs = ", ".join(f"'{k}' = '{v}'" for k, v in properties.items())
+        self.spark.sql(f"ALTER TABLE {self.ensure_table(layer, ent)} SET TBLPROPERTIES ({pairs})")
+
     def stored_load_ids(self, layer: str, ent: Entity | str) -> list[int]:
         parts = self.spark.sql(f"SHOW PARTITIONS {self.table(layer, ent)}").collect()
         return sorted(int(r[0].split("=", 1)[1]) for r in parts)
