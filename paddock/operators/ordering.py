@@ -12,7 +12,7 @@ the same numbers with the work spread over the cluster:
    bound known before the job runs -- are turned into partition offsets and
    broadcast;
 4. each counted row is expanded back into its copies with consecutive ids;
-   rows with very many copies are split into chunks spread over tasks.
+   rows with more than a few copies are cut into chunks spread over tasks.
 """
 
 from __future__ import annotations
@@ -27,9 +27,11 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from paddock.sources.storage import checkpoint_frame
 
-# Copies of one row emitted by a single generator step; larger groups are
-# split into chunks of this size and spread over tasks.
-EXPAND_CHUNK = 1 << 20
+# Rows with at most this many copies are expanded where they are, so a task
+# emits at most this factor more rows than it holds.  Rows with more copies
+# are cut into chunks of EXPAND_CHUNK copies spread round-robin over tasks.
+EXPAND_INLINE = 16
+EXPAND_CHUNK = 1 << 16
 
 
 def _order_exprs(order_cols: Sequence[str | Column]) -> list[Column]:
@@ -83,24 +85,26 @@ def with_running_offset(df: DataFrame, order_cols: Sequence[str | Column], weigh
 
 
 def expand_counted(df: DataFrame, count_col: str, start_col: str, id_col: str,
-                   chunk: int = EXPAND_CHUNK) -> DataFrame:
+                   chunk: int = EXPAND_CHUNK, inline_max: int = EXPAND_INLINE) -> DataFrame:
     """Turns each row holding ``count_col`` copies into that many rows with
     ids ``start, start+1, ...``.  The count and start columns are dropped.
 
-    Rows with up to ``chunk`` copies are expanded where they are; larger ones
-    are first cut into chunks, spread round-robin over tasks, and expanded
-    there, so no task emits more than a few chunks of one hot row.
+    Rows with up to ``inline_max`` copies are expanded where they are.  Rows
+    with more are first cut into chunks of at most ``chunk`` copies; only
+    those chunk descriptors are shuffled, round-robin, and expanded there.
+    So no task emits much more than its share, however the copies are spread
+    over the ordering.
     """
     m, s = F.col(count_col), F.col(start_col)
     rest = [c for c in df.columns if c not in (count_col, start_col)]
 
-    small = (df.where(m <= chunk)
+    small = (df.where(m <= inline_max)
              .select(*rest, F.explode(F.sequence(F.lit(0).cast("bigint"), m - 1)).alias("_k"),
                      s.alias("_s"))
              .select(*rest, (F.col("_s") + F.col("_k")).alias(id_col)))
 
     n_chunks = F.ceil(m / F.lit(chunk)).cast("bigint")
-    chunks = (df.where(m > chunk)
+    chunks = (df.where(m > inline_max)
               .select(*rest, m.alias("_m"), s.alias("_s"),
                       F.explode(F.sequence(F.lit(0).cast("bigint"), n_chunks - 1)).alias("_c")))
     chunks = chunks.repartition(_num_partitions(df, None))

@@ -55,3 +55,13 @@ def test_running_offset_is_exclusive_prefix_sum(spark):
     for r in rows:
         assert r.off == running
         running += r.w
+
+
+def test_many_repeated_rows_spread_over_tasks(spark):
+    # 40 distinct rows with 50 copies each, all adjacent in the ordering.
+    counted = spark.createDataFrame([(i, 50, i * 50) for i in range(40)], "v int, m bigint, s bigint")
+    out = expand_counted(counted.coalesce(1), "m", "s", "id", chunk=20)
+    ids = sorted(r.id for r in out.collect())
+    assert ids == list(range(2000))
+    per_task = out.groupBy(F.spark_partition_id()).count().collect()
+    assert len(per_task) > 1 and max(r["count"] for r in per_task) < 2000
