@@ -31,3 +31,23 @@ def test_fact_aggregates_do_not_use_a_single_partition(spark, sf01):
     df = jobs.fastest_lap_per_race(spark, sf01)
     plan = _plan(df)
     assert "SinglePartition" not in plan
+
+
+def test_cleaning_is_one_projection_over_the_scan(spark, sf01):
+    from paddock.plans.silver import clean
+    for name in ("results", "races", "drivers", "qualifying"):
+        plan = _plan(clean(name, jobs.raw(spark, sf01, name)))
+        assert "Exchange" not in plan and "Python" not in plan
+
+
+def test_dense_ids_range_partition_the_rows(spark, sf01):
+    from pyspark.sql import functions as F
+    from paddock.operators.ordering import with_running_offset
+    laps = jobs.raw(spark, sf01, "lap_times")
+    counted = laps.groupBy(*laps.columns).agg(F.count(F.lit(1)).alias("_m"))
+    ranged = counted.repartitionByRange(8, *laps.columns)
+    assert "rangepartitioning" in _plan(ranged).lower()
+    out = with_running_offset(counted, laps.columns, "_m", "_off")
+    plan = _plan(out)
+    # The checkpointed rows join one offset per partition, broadcast.
+    assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
