@@ -19,29 +19,38 @@ from paddock.sources.files import write_snapshot
 CHANGE_TYPE = "change_type"
 
 
-def change_feed(wh: Warehouse, layer: str, name: str) -> DataFrame:
+def change_feed(wh: Warehouse, layer: str, name: str,
+                max_files_per_trigger: int | None = None) -> DataFrame:
     """A streaming DataFrame of the table's changes: its declared columns,
-    ``load_id`` and ``change_type`` (always ``insert``)."""
+    ``load_id`` and ``change_type`` (always ``insert``).
+
+    ``max_files_per_trigger`` bounds a micro-batch, so a first run over a
+    large table proceeds in several batches instead of one."""
     wh.ensure_table(layer, name)
     ent = entity(name)
-    stream = wh.spark.readStream.table(wh.table(layer, ent))
+    reader = wh.spark.readStream
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    stream = reader.table(wh.table(layer, ent))
     return stream.select(*ent.columns, F.col(LOAD_ID).alias("load_id"),
                          F.lit("insert").alias(CHANGE_TYPE))
 
 
-def run_change_feed(wh: Warehouse, layer: str, name: str, sink: str, checkpoint: str) -> DataFrame:
+def run_change_feed(wh: Warehouse, layer: str, name: str, sink: str, checkpoint: str,
+                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Processes every change not yet emitted into the Parquet folder
     ``sink`` and stops (available-now trigger).  Reruns with the same
     checkpoint continue from the last processed file.  Returns the sink's
     contents, read through its commit log."""
-    query = (change_feed(wh, layer, name).writeStream.format("parquet")
+    query = (change_feed(wh, layer, name, max_files_per_trigger).writeStream.format("parquet")
              .option("path", sink).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
     return wh.spark.read.parquet(sink)
 
 
-def keep_gold_current(wh: Warehouse, name: str, checkpoint: str) -> DataFrame:
+def keep_gold_current(wh: Warehouse, name: str, checkpoint: str,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Appends the silver table's new changes to its gold table and then
     overwrites the gold snapshot.
 
@@ -65,7 +74,7 @@ def keep_gold_current(wh: Warehouse, name: str, checkpoint: str) -> DataFrame:
         added = session.table(gold_table).where(F.col(LOAD_ID) == load_id).count()
         wh.record_load(GOLD, ent, load_id, added, operation="stream")
 
-    changes = change_feed(wh, "silver", name).drop("load_id", CHANGE_TYPE)
+    changes = change_feed(wh, "silver", name, max_files_per_trigger).drop("load_id", CHANGE_TYPE)
     query = (changes.writeStream.foreachBatch(write_batch)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()

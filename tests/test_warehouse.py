@@ -153,3 +153,15 @@ def test_incremental_promotion_matches_silver(spark, tmp_path):
     assert wh.promote("status")[1] == 0
     snap = spark.read.parquet(wh.snapshot_path(GOLD, "status")).collect()
     assert multiset(snap) == multiset(silver)
+
+
+def test_change_feed_in_bounded_batches(spark, tmp_path, sf001):
+    wh = _wh(spark, tmp_path)
+    results = spark.read.parquet(f"{sf001}/results.parquet")
+    wh.load_silver("results", results.repartition(4))
+    out = run_change_feed(wh, SILVER, "results", str(tmp_path / "out"), str(tmp_path / "ck"),
+                          max_files_per_trigger=1)
+    assert out.count() == results.count()
+    gold = keep_gold_current(wh, "results", str(tmp_path / "gold-ck"), max_files_per_trigger=1)
+    assert multiset(gold.collect()) == multiset(wh.read(SILVER, "results").collect())
+    assert wh.history(GOLD, "results").count() > 1
