@@ -17,14 +17,17 @@ from paddock.operators.ordering import with_running_offset
 
 
 def top_k_per_group(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column], k: int,
-                    salt: Column, buckets: int = 64, rank_col: str = "rank") -> DataFrame:
+                    salt: Column, buckets: int | None = None, rank_col: str = "rank") -> DataFrame:
     """The first ``k`` rows of every group by ``order`` (which must be a
     total order within a group), with their 1-based rank.
 
     Rows are first ranked within ``(group, pmod(hash(salt), buckets))``, so a
-    group with billions of rows is spread over ``buckets`` tasks; only the
-    ``k`` best of each bucket meet in the final per-group ranking.
+    group with billions of rows is spread over ``buckets`` tasks (default:
+    the session's shuffle partitions, at least 64); only the ``k`` best of
+    each bucket meet in the final per-group ranking.
     """
+    if buckets is None:
+        buckets = max(64, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
     bucket = F.pmod(F.xxhash64(salt), F.lit(buckets))
     pre = df.withColumn("_bucket", bucket)
     w1 = Window.partitionBy(*group_cols, "_bucket").orderBy(*order)
