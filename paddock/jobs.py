@@ -100,6 +100,12 @@ def pit_stop_summary_per_race(spark: SparkSession, raw_dir: str) -> DataFrame:
     return analytics.pit_stop_summary_per_race(raw(spark, raw_dir, "pit_stops"))
 
 
+def season_champions(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return analytics.season_champions(gold(spark, raw_dir, "driver_standings"),
+                                      gold(spark, raw_dir, "races"),
+                                      gold(spark, raw_dir, "drivers"))
+
+
 def top_drivers_by_race_wins(spark: SparkSession, raw_dir: str) -> DataFrame:
     return analytics.top_drivers_by_race_wins(gold(spark, raw_dir, "drivers"),
                                               gold(spark, raw_dir, "results"))

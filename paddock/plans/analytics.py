@@ -166,6 +166,30 @@ def pit_stop_summary_per_race(pit_stops: DataFrame) -> DataFrame:
                  F.avg("milliseconds").alias("mean_milliseconds")))
 
 
+def season_champions(driver_standings: DataFrame, races: DataFrame,
+                     drivers: DataFrame) -> DataFrame:
+    """Per season, the standings leader after its last round: the highest
+    season points total in the standings of the year's last race (largest
+    round, then largest raceId), ties by smallest driverId, with the name.
+
+    Plain aggregates only: the last race per year and the leader per year are
+    ``max`` of structs, so no season is ever sorted as a whole.
+    """
+    last = (races.where(F.col("year").isNotNull() & F.col("raceId").isNotNull())
+            .groupBy("year").agg(F.max(F.struct("round", "raceId")).alias("_last"))
+            .select("year", F.col("_last.raceId").alias("raceId")))
+    rows = (driver_standings.where(F.col("driverId").isNotNull() & F.col("points").isNotNull())
+            .join(last, "raceId"))
+    best = F.max(F.struct(F.col("points"), (-F.col("driverId")).alias("_neg"),
+                          F.col("wins"), F.col("raceId")))
+    leaders = rows.groupBy("year").agg(best.alias("_b")).select(
+        "year", F.col("_b.raceId").alias("raceId"), (-F.col("_b._neg")).alias("driverId"),
+        F.col("_b.points").alias("points"), F.col("_b.wins").alias("wins"))
+    names = drivers.select("driverId", "forename", "surname")
+    return (leaders.join(names, "driverId", "left")
+            .select("year", "raceId", "driverId", "forename", "surname", "points", "wins"))
+
+
 def top_drivers_by_race_wins(drivers: DataFrame, results: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` drivers with the most distinct race wins, ranked 1..k (ties
     by smallest driverId), with names."""
@@ -377,6 +401,27 @@ SELECT raceId, COUNT(*) AS stops, COUNT(DISTINCT driverId) AS drivers,
 FROM pit_stops WHERE raceId IS NOT NULL GROUP BY raceId
 """
 
+SEASON_CHAMPIONS_SQL = """
+WITH last AS (
+  SELECT CAST(year AS INTEGER) AS year,
+         CAST(arg_max(raceId, (round, raceId)) AS INTEGER) AS raceId
+  FROM races WHERE year IS NOT NULL AND raceId IS NOT NULL GROUP BY 1
+), rows AS (
+  SELECT l.year, l.raceId, CAST(s.driverId AS INTEGER) AS driverId, s.points,
+         CAST(s.wins AS INTEGER) AS wins
+  FROM driver_standings s JOIN last l ON CAST(s.raceId AS INTEGER) = l.raceId
+  WHERE s.driverId IS NOT NULL AND s.points IS NOT NULL
+), leader AS (
+  SELECT year, arg_max(raceId, (points, -driverId, wins, raceId)) AS raceId,
+         arg_max(driverId, (points, -driverId, wins, raceId)) AS driverId,
+         MAX(points) AS points,
+         arg_max(wins, (points, -driverId, wins, raceId)) AS wins
+  FROM rows GROUP BY year
+)
+SELECT l.year, l.raceId, l.driverId, d.forename, d.surname, l.points, l.wins
+FROM leader l LEFT JOIN drivers d ON CAST(d.driverId AS INTEGER) = l.driverId
+"""
+
 TOP_DRIVERS_BY_RACE_WINS_SQL = f"""
 WITH c AS (
   SELECT CAST(driverId AS INTEGER) AS driverId, COUNT(DISTINCT raceId) AS race_wins

@@ -16,7 +16,7 @@ WITH_SQL = [
     "top_circuit_fastest_time", "driver_race_counts", "circuit_race_counts",
     "top_drivers_by_race_wins", "race_winners", "fastest_lap_per_race",
     "fastest_pit_stop_per_race", "best_lap_by_driver_at_circuit", "pole_positions",
-    "constructor_race_counts", "pit_stop_summary_per_race",
+    "constructor_race_counts", "pit_stop_summary_per_race", "season_champions",
 ]
 
 
@@ -27,7 +27,8 @@ def test_query_matches_sql(spark, sf01, name):
 
 
 @pytest.mark.parametrize("name", ["driver_most_races", "top_circuit_extreme_time",
-                                  "race_winners", "best_lap_by_driver_at_circuit"])
+                                  "race_winners", "best_lap_by_driver_at_circuit",
+                                  "season_champions"])
 def test_query_matches_sql_on_odd_rows(spark, odd, name):
     assert_matches_sql(getattr(jobs, name)(spark, odd), odd,
                        getattr(analytics, name.upper() + "_SQL"))
@@ -95,3 +96,14 @@ def test_lap_quantiles_within_rank_error(spark, sf01):
             lo = values.index(v)
             hi = n - 1 - values[::-1].index(v)
             assert lo - 0.01 * n - 1 <= q * n <= hi + 0.01 * n + 1
+
+
+def test_season_champion_ties_and_last_round(spark):
+    races = spark.createDataFrame([(10, 2020, 1), (11, 2020, 2), (12, 2021, 1)],
+                                  "raceId int, year int, round int")
+    standings = spark.createDataFrame(
+        [(10, 1, 50.0, 2), (11, 1, 60.0, 2), (11, 2, 60.0, 3), (12, 3, 9.0, 0)],
+        "raceId int, driverId int, points double, wins int")
+    out = {r.year: (r.raceId, r.driverId, r.points, r.wins) for r in
+           analytics.season_champions(standings, races, _drivers(spark, [1, 2, 3])).collect()}
+    assert out == {2020: (11, 1, 60.0, 2), 2021: (12, 3, 9.0, 0)}
