@@ -190,6 +190,21 @@ def season_champions(driver_standings: DataFrame, races: DataFrame,
             .select("year", "raceId", "driverId", "forename", "surname", "points", "wins"))
 
 
+def places_gained(results: DataFrame, drivers: DataFrame) -> DataFrame:
+    """Per driver, places gained from the starting grid to the classified
+    finish over results where both are known (grid > 0 and cleaned position
+    > 0): the number of such results, total and mean gain, with the name."""
+    known = results.where((F.col("grid") > 0) & (F.col("position") > 0) &
+                          F.col("driverId").isNotNull())
+    gain = (F.col("grid") - F.col("position")).cast("bigint")
+    per_driver = known.groupBy("driverId").agg(
+        F.count(F.lit(1)).alias("results"), F.sum(gain).alias("total_gain"),
+        F.avg(gain).alias("mean_gain"))
+    names = drivers.select("driverId", "forename", "surname")
+    return (per_driver.join(names, "driverId", "left")
+            .select("driverId", "forename", "surname", "results", "total_gain", "mean_gain"))
+
+
 def top_drivers_by_race_wins(drivers: DataFrame, results: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` drivers with the most distinct race wins, ranked 1..k (ties
     by smallest driverId), with names."""
@@ -422,6 +437,19 @@ SELECT l.year, l.raceId, l.driverId, d.forename, d.surname, l.points, l.wins
 FROM leader l LEFT JOIN drivers d ON CAST(d.driverId AS INTEGER) = l.driverId
 """
 
+PLACES_GAINED_SQL = f"""
+WITH k AS (
+  SELECT CAST(driverId AS INTEGER) AS driverId,
+         CAST(grid AS BIGINT) - {_CLEAN_POSITION} AS gain
+  FROM results
+  WHERE grid > 0 AND {_CLEAN_POSITION} > 0 AND driverId IS NOT NULL
+)
+SELECT k.driverId, d.forename, d.surname, COUNT(*) AS results,
+       CAST(SUM(k.gain) AS BIGINT) AS total_gain, AVG(k.gain) AS mean_gain
+FROM k LEFT JOIN drivers d ON CAST(d.driverId AS INTEGER) = k.driverId
+GROUP BY k.driverId, d.forename, d.surname
+"""
+
 TOP_DRIVERS_BY_RACE_WINS_SQL = f"""
 WITH c AS (
   SELECT CAST(driverId AS INTEGER) AS driverId, COUNT(DISTINCT raceId) AS race_wins
