@@ -22,6 +22,8 @@ from collections.abc import Callable, Iterable
 from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
 from datetime import datetime, timezone
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
@@ -110,8 +112,8 @@ class Warehouse:
             f"TBLPROPERTIES ('paddock.entity' = '{ent.name}', 'paddock.layer' = '{layer}')")
         try:
             self.spark.sql(f"ALTER TABLE {t} RECOVER PARTITIONS")
-        except Exception as exc:  # nothing written yet: the folder is absent
-            if "FileNotFound" not in str(exc) and "does not exist" not in str(exc):
+        except Py4JJavaError as exc:  # nothing written yet: the folder is absent
+            if "FileNotFoundException" not in str(exc):
                 raise
         return t
 
@@ -135,7 +137,9 @@ class Warehouse:
         loaded_at``; one row per load, optionally for one table."""
         try:
             h = self.spark.read.schema(HISTORY_SCHEMA).parquet(self.history_path(layer, ent))
-        except Exception:  # no load recorded yet
+        except AnalysisException as exc:  # no load recorded yet
+            if exc.getCondition() != "PATH_NOT_FOUND":
+                raise
             h = self.spark.createDataFrame([], HISTORY_SCHEMA)
         # A replayed load overwrites its own entry: keep the latest per load.
         latest = F.max(F.struct("loaded_at", "operation", "rows_added", "source_load_id"))
