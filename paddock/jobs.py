@@ -111,6 +111,11 @@ def places_gained(spark: SparkSession, raw_dir: str) -> DataFrame:
                                    gold(spark, raw_dir, "drivers"))
 
 
+def driver_career_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return analytics.driver_career_summary(gold(spark, raw_dir, "results"),
+                                           gold(spark, raw_dir, "drivers"))
+
+
 def top_drivers_by_race_wins(spark: SparkSession, raw_dir: str) -> DataFrame:
     return analytics.top_drivers_by_race_wins(gold(spark, raw_dir, "drivers"),
                                               gold(spark, raw_dir, "results"))

@@ -205,6 +205,22 @@ def places_gained(results: DataFrame, drivers: DataFrame) -> DataFrame:
             .select("driverId", "forename", "surname", "results", "total_gain", "mean_gain"))
 
 
+def driver_career_summary(results: DataFrame, drivers: DataFrame) -> DataFrame:
+    """Per driver: races entered, distinct races won (cleaned position 1),
+    podiums (distinct races with cleaned position 1 to 3) and total points,
+    with the name.  Repeated copies of a result (same resultId) count once."""
+    once = results.dropDuplicates(["resultId"]).where(F.col("driverId").isNotNull())
+    pos = F.col("position")
+    per_driver = once.groupBy("driverId").agg(
+        F.count_distinct("raceId").alias("races"),
+        F.count_distinct(F.when(pos == 1, F.col("raceId"))).alias("wins"),
+        F.count_distinct(F.when(pos.between(1, 3), F.col("raceId"))).alias("podiums"),
+        F.sum("points").alias("points"))
+    names = drivers.select("driverId", "forename", "surname")
+    return (per_driver.join(names, "driverId", "left")
+            .select("driverId", "forename", "surname", "races", "wins", "podiums", "points"))
+
+
 def top_drivers_by_race_wins(drivers: DataFrame, results: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` drivers with the most distinct race wins, ranked 1..k (ties
     by smallest driverId), with names."""
@@ -450,6 +466,22 @@ FROM k LEFT JOIN drivers d ON CAST(d.driverId AS INTEGER) = k.driverId
 GROUP BY k.driverId, d.forename, d.surname
 """
 
+DRIVER_CAREER_SUMMARY_SQL = f"""
+WITH once AS (
+  SELECT DISTINCT ON (resultId) CAST(raceId AS INTEGER) AS raceId,
+         CAST(driverId AS INTEGER) AS driverId, {_CLEAN_POSITION} AS position, points
+  FROM results WHERE driverId IS NOT NULL
+), per AS (
+  SELECT driverId, COUNT(DISTINCT raceId) AS races,
+         COUNT(DISTINCT CASE WHEN position = 1 THEN raceId END) AS wins,
+         COUNT(DISTINCT CASE WHEN position BETWEEN 1 AND 3 THEN raceId END) AS podiums,
+         SUM(points) AS points
+  FROM once GROUP BY driverId
+)
+SELECT per.driverId, d.forename, d.surname, per.races, per.wins, per.podiums, per.points
+FROM per LEFT JOIN drivers d ON CAST(d.driverId AS INTEGER) = per.driverId
+"""
+
 TOP_DRIVERS_BY_RACE_WINS_SQL = f"""
 WITH c AS (
   SELECT CAST(driverId AS INTEGER) AS driverId, COUNT(DISTINCT raceId) AS race_wins

@@ -17,7 +17,7 @@ WITH_SQL = [
     "top_drivers_by_race_wins", "race_winners", "fastest_lap_per_race",
     "fastest_pit_stop_per_race", "best_lap_by_driver_at_circuit", "pole_positions",
     "constructor_race_counts", "pit_stop_summary_per_race", "season_champions",
-    "places_gained",
+    "places_gained", "driver_career_summary",
 ]
 
 
@@ -29,7 +29,7 @@ def test_query_matches_sql(spark, sf01, name):
 
 @pytest.mark.parametrize("name", ["driver_most_races", "top_circuit_extreme_time",
                                   "race_winners", "best_lap_by_driver_at_circuit",
-                                  "season_champions"])
+                                  "season_champions", "driver_career_summary"])
 def test_query_matches_sql_on_odd_rows(spark, odd, name):
     assert_matches_sql(getattr(jobs, name)(spark, odd), odd,
                        getattr(analytics, name.upper() + "_SQL"))
