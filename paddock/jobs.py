@@ -134,6 +134,11 @@ def fastest_pit_stop_per_race(spark: SparkSession, raw_dir: str) -> DataFrame:
     return analytics.fastest_pit_stop_per_race(raw(spark, raw_dir, "pit_stops"))
 
 
+def fastest_lap_by_season(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return analytics.fastest_lap_by_season(raw(spark, raw_dir, "lap_times"),
+                                           raw(spark, raw_dir, "races"))
+
+
 def best_lap_by_driver_at_circuit(spark: SparkSession, raw_dir: str) -> DataFrame:
     return analytics.best_lap_by_driver_at_circuit(raw(spark, raw_dir, "lap_times"),
                                                    raw(spark, raw_dir, "races"))

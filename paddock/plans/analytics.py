@@ -255,6 +255,18 @@ def fastest_pit_stop_per_race(pit_stops: DataFrame) -> DataFrame:
     return _fastest_per_race(pit_stops, "driverId", "stop")
 
 
+def fastest_lap_by_season(lap_times: DataFrame, races: DataFrame) -> DataFrame:
+    """Per year, the fastest timed lap of the season with its race, driver and
+    lap number (ties: smallest raceId, then driverId, then lap).  A race's
+    year comes from the distinct (raceId, year) pairs of races."""
+    years = races.select("raceId", "year").where(F.col("year").isNotNull()).distinct()
+    laps = lap_times.where(F.col("milliseconds").isNotNull()).join(years, "raceId")
+    best = F.min(F.struct("milliseconds", "raceId", "driverId", "lap")).alias("_b")
+    return laps.groupBy("year").agg(best).select(
+        "year", F.col("_b.raceId").alias("raceId"), F.col("_b.driverId").alias("driverId"),
+        F.col("_b.lap").alias("lap"), F.col("_b.milliseconds").alias("milliseconds"))
+
+
 def race_circuits(races: DataFrame) -> DataFrame:
     """Distinct (raceId, circuitId) pairs of races."""
     return races.select("raceId", "circuitId").distinct()
@@ -507,6 +519,19 @@ SELECT raceId, arg_min(driverId, (milliseconds, driverId, stop)) AS driverId,
 FROM pit_stops WHERE raceId IS NOT NULL AND milliseconds IS NOT NULL GROUP BY raceId
 """
 
+FASTEST_LAP_BY_SEASON_SQL = """
+WITH y AS (SELECT DISTINCT raceId, year FROM races WHERE year IS NOT NULL),
+l AS (
+  SELECT y.year, l.raceId, l.driverId, l.lap, l.milliseconds
+  FROM lap_times l JOIN y ON l.raceId = y.raceId WHERE l.milliseconds IS NOT NULL
+)
+SELECT year, arg_min(raceId, (milliseconds, raceId, driverId, lap)) AS raceId,
+       arg_min(driverId, (milliseconds, raceId, driverId, lap)) AS driverId,
+       arg_min(lap, (milliseconds, raceId, driverId, lap)) AS lap,
+       MIN(milliseconds) AS milliseconds
+FROM l GROUP BY year
+"""
+
 BEST_LAP_BY_DRIVER_AT_CIRCUIT_SQL = """
 WITH rc AS (SELECT DISTINCT raceId, circuitId FROM races)
 SELECT rc.circuitId, l.driverId, MIN(l.milliseconds) AS best_milliseconds,

@@ -17,7 +17,7 @@ WITH_SQL = [
     "top_drivers_by_race_wins", "race_winners", "fastest_lap_per_race",
     "fastest_pit_stop_per_race", "best_lap_by_driver_at_circuit", "pole_positions",
     "constructor_race_counts", "pit_stop_summary_per_race", "season_champions",
-    "places_gained", "driver_career_summary",
+    "places_gained", "driver_career_summary", "fastest_lap_by_season",
 ]
 
 
