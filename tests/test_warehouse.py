@@ -165,3 +165,29 @@ def test_change_feed_in_bounded_batches(spark, tmp_path, sf001):
     gold = keep_gold_current(wh, "results", str(tmp_path / "gold-ck"), max_files_per_trigger=1)
     assert multiset(gold.collect()) == multiset(wh.read(SILVER, "results").collect())
     assert wh.history(GOLD, "results").count() > 1
+
+
+def test_snapshot_ids_when_stored_ids_are_not_consecutive(spark, tmp_path):
+    wh = _wh(spark, tmp_path)
+    table = wh.ensure_table(SILVER, "lap_times")
+    # Stored as an interrupted write could leave it: two copies of lap 1
+    # with ids 0 and 2 in one load, lap 2 with id 1.
+    spark.createDataFrame(
+        [(0, 1, 1, 1, 1, "1:21.000", 81001), (2, 1, 1, 1, 1, "1:21.000", 81001),
+         (1, 1, 1, 2, 2, "1:22.000", 80002)],
+        "lapTimesId bigint, raceId int, driverId int, lap int, position int, time string, "
+        "milliseconds bigint").createOrReplaceTempView("_stored_laps")
+    spark.sql(f"INSERT INTO {table} PARTITION (_load_id = 1) SELECT * FROM _stored_laps")
+    extract = spark.createDataFrame(
+        [(1, 1, 1, 1, "1:21.000", 81001), (1, 1, 1, 1, "1:21.000", 81001),
+         (1, 1, 1, 1, "1:21.000", 81001), (1, 1, 3, 3, "1:23.000", 80003)],
+        "raceId bigint, driverId bigint, lap int, position int, time string, milliseconds bigint")
+    load_id, added = wh.load_silver("lap_times", extract)
+    assert (load_id, added) == (2, 2)
+    stored = {r.lapTimesId: r.lap for r in wh.read(SILVER, "lap_times").collect()}
+    assert sorted(stored) == [0, 1, 2, 3, 4]
+    snap = sorted((r.lap, r.lapTimesId) for r in
+                  spark.read.parquet(wh.snapshot_path(SILVER, "lap_times")).collect())
+    assert [lap for lap, _ in snap] == [1, 1, 1, 3]
+    assert [i for lap, i in snap if lap == 1][:2] == [0, 2]
+    assert len({i for _, i in snap}) == 4
