@@ -29,6 +29,9 @@ from paddock.sources.storage import checkpoint_frame
 #: Sets, and n-grams, that one block of a group of candidates holds about.
 BLOCK_SETS = 256
 BLOCK_SHINGLES = 2_000_000
+#: Candidate sets that are sent to all tasks to pick out their texts (about 100
+#: bytes each); for more, the texts are shuffled to them.
+BROADCAST_SETS = 300_000
 #: Columns of the overlap matrix that are counted at once.
 FRAGMENT_COLUMNS = 4096
 
@@ -223,7 +226,9 @@ def jaccard_classes(docs: DataFrame, percent: int = 80, shingle_words: int = 5,
                  F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1),
                  lambda other: F.least(other, "block") * F.col("blocks")
                  + F.greatest(other, "block"))).alias("pair")))
-    blocks = (dealt.join(docs, "doc_id")
+    if members.count() <= BROADCAST_SETS:
+        dealt = F.broadcast(dealt)
+    blocks = (docs.join(dealt, "doc_id")
               .select("component", "pair", "set_key", "block", "copies", "text")
               .repartition("component", "pair")
               .sortWithinPartitions("component", "pair", "set_key"))

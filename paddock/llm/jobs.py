@@ -4,15 +4,64 @@ returns the full result over the tables in ``data_dir``."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from paddock.llm.decontaminate import find_passages
 from paddock.llm.jaccard import jaccard_classes
+from paddock.llm.lines import drop_repeated_lines
+from paddock.llm.mixing import mix_sources
+from paddock.llm.toxicity import Model, fit_toxicity, score_toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def held_out(doc_id):
+    """A fifth of all documents, whose labels no model learns from."""
+    return F.coalesce(F.crc32(doc_id.cast("string")) % 5 == 0, F.lit(False))
+
+
+def toxicity_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> Model:
+    """The toxicity model of the labelled documents that are not held out."""
+    labels = _table(spark, data_dir, "labels")
+    return fit_toxicity(docs, labels.where(~held_out(F.col("doc_id"))))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how likely it is toxic, and the verdict at one half."""
+    docs = _table(spark, data_dir, "documents")
+    return score_toxicity(docs, toxicity_model(spark, docs, data_dir)).select(
+        "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the component of documents that share nine tenths of their
     three-word shingles."""
     return jaccard_classes(_table(spark, data_dir, "documents"), percent=90, shingle_words=3)
+
+
+def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how many of its words stand in ten-word passages of
+    benchmark items, and which items those are."""
+    found = find_passages(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"),
+                          window=10)
+    hit = F.size("hits").cast("bigint")
+    return found.select("doc_id", "n_words", hit.alias("n_hit"),
+                        F.size("items").cast("bigint").alias("n_items"),
+                        F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"),
+                        (hit > 0).alias("contaminated"),
+                        F.size("near_items").cast("bigint").alias("n_near_items"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents without the lines that their source repeats on a tenth of its pages."""
+    return drop_repeated_lines(_table(spark, data_dir, "documents"), max_share=0.1)
+
+
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents to read in which order, so that the sources are as even as
+    reading none more than twice as often as another allows."""
+    return mix_sources(_table(spark, data_dir, "documents"), max_repeats=2.0).select(
+        "doc_id", "source", "mix_pass", "mix_position")

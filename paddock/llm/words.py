@@ -65,9 +65,11 @@ def _piece_end(data, breaks, offsets, at: int, end: int) -> int:
         size *= 2
 
 
-def hash_words(texts: pa.Array, breaks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def hash_words(texts: pa.Array, breaks: np.ndarray,
+               stem: int | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words in order, and per text the range of its words:
-    text i has the hashes ``bounds[i]:bounds[i + 1]``.  Null counts as empty."""
+    text i has the hashes ``bounds[i]:bounds[i + 1]``.  Null counts as empty.
+    With ``stem``, only so many first bytes of each word count."""
     if texts.null_count:
         texts = texts.fill_null("")
     width = np.int64 if pa.types.is_large_string(texts.type) else np.int32
@@ -90,6 +92,8 @@ def hash_words(texts: pa.Array, breaks: np.ndarray) -> tuple[np.ndarray, np.ndar
         first[edges] = inside[edges]
         last[edges - 1] = inside[edges - 1]
         starts, ends = np.flatnonzero(first), np.flatnonzero(last)
+        if stem:
+            ends = np.minimum(ends, starts + stem - 1)
         if len(piece) > len(_POWERS[0]):
             _POWERS[:] = [_powers(_BASE, len(piece)), _powers(_INVERSE, len(piece))]
         terms = _FOLDED[piece]
