@@ -2,11 +2,15 @@
 
 The global order of all n-grams (the order of their 64-bit hashes) is cut into
 fragments.  Two sets with similarity t differ in at most
-``(1 - t) / (1 + t) * (|A| + |B|)`` n-grams, so with two fragments more than
-that, at least two fragments hold the same n-grams in both sets.  Documents that
-share a whole fragment are therefore the only candidates, and none is missed.
-Candidates meet in blocks, where the overlap is counted fragment by fragment and
-summed per pair.
+``(1 - t) / (1 + t) * (|A| + |B|)`` n-grams, so with more fragments than that,
+some hold the same n-grams in both sets.  Documents that share a whole fragment
+are therefore the only candidates, and none is missed.  Candidates meet in
+blocks, where the overlap is counted fragment by fragment and summed per pair.
+
+The same bound holds when the n-grams that very many documents share are left
+out of all fragments.  Then a common passage does not make candidates of
+documents that have nothing else in common.  Which n-grams count as common
+changes the work, not the result.
 
 Copies are one set from the start, and within a block of sets only a spanning
 forest and a number of links per set leave the task.  A large group of near
@@ -31,7 +35,11 @@ BLOCK_SETS = 256
 BLOCK_SHINGLES = 2_000_000
 #: Candidate sets that are sent to all tasks to pick out their texts (about 100
 #: bytes each); for more, the texts are shuffled to them.
-BROADCAST_SETS = 300_000
+BROADCAST_SETS = 100_000
+#: An n-gram is common when so many texts of one batch hold it; the most common
+#: ones are sent to all tasks (8 bytes each).
+COMMON_TEXTS = 4
+MOST_COMMON = 1_000_000
 #: Columns of the overlap matrix that are counted at once.
 FRAGMENT_COLUMNS = 4096
 
@@ -70,36 +78,66 @@ class Levels:
 
     def __init__(self, percent: int):
         self.percent = percent
-        low, growth = [1], max(1.5, 100 / percent)
+        low, growth = [1], max(1.25, 100 / percent)
         while low[-1] < 1 << 40:
             low.append(max(low[-1] + 1, int(np.ceil(low[-1] * growth))))
         self.low = np.array(low)
         most = 2 * (self.low[1:] - 1) * (100 - percent) // (100 + percent)
-        self.fragments = np.where(most > 0, most + 2, 0)
+        #: so many fragments are alike at least in two sets that link
+        self.alike = np.where(most > 0, 2 + np.ceil(0.15 * most).astype(np.int64), 0)
+        self.fragments = np.where(most > 0, most + self.alike, 0)
 
     def of(self, size: int) -> list[int]:
         own = int(np.searchsorted(self.low, size, "right")) - 1
         own_and_next = [own, own + 1] if 100 * size >= self.percent * self.low[own + 1] else [own]
         return [j for j in own_and_next if self.fragments[j]]
 
-    def signatures(self, found: np.ndarray) -> list[np.ndarray]:
-        """A key for each fragment that holds n-grams of the set.  Two empty
-        fragments or more could be all that two sets share, so only then do
-        empty ones sign as well."""
+    def signatures(self, found: np.ndarray, rare: np.ndarray) -> list[np.ndarray]:
+        """A key for each fragment that holds rare n-grams of the set.
+
+        If so many are empty that two sets might have only those alike, the set
+        signs with all its n-grams as well, and if need be for empty fragments.
+        """
         out = []
-        spread = mix(found + _GOLDEN)
         for level in self.of(len(found)):
-            count = int(self.fragments[level])
-            place = ((found >> np.uint64(32)) * np.uint64(count)) >> np.uint64(32)
-            starts = np.flatnonzero(np.diff(place, prepend=np.uint64(count)))
-            held = place[starts]
-            tag = np.uint64(level << 40)
-            out.append(mix(np.add.reduceat(spread, starts) + (held + tag) * _GOLDEN))
-            if count - len(held) >= 2:
-                empty = np.setdiff1d(np.arange(count, dtype=np.uint64), held)
-                out.append(mix((empty + tag) * _GOLDEN))
+            for kind, grams in enumerate((rare, found)):
+                keys, empty = self._keys(grams, level, kind)
+                out.append(keys)
+                if len(empty) < self.alike[level]:
+                    break
+            else:
+                out.append(empty)
         return out
 
+    def _keys(self, grams, level: int, kind: int) -> tuple[np.ndarray, np.ndarray]:
+        """Keys of the fragments with n-grams, and of those without."""
+        count = self.fragments[level]
+        tag = np.uint64(level << 40 | kind << 39)
+        place = ((grams >> np.uint64(32)) * np.uint64(count)) >> np.uint64(32)
+        starts = np.flatnonzero(np.diff(place, prepend=np.uint64(count)))
+        held = place[starts]
+        sums = np.add.reduceat(mix(grams + _GOLDEN), starts) if len(starts) else grams
+        empty = np.ones(count, dtype=bool)
+        empty[held.astype(np.int64)] = False
+        return (mix(sums + (held + tag) * _GOLDEN),
+                mix((np.flatnonzero(empty).astype(np.uint64) + tag) * _GOLDEN))
+
+
+def _common(sets) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams that at least ``COMMON_TEXTS`` of the sets hold, and how many do."""
+    grams = np.sort(np.concatenate([np.zeros(0, dtype=np.uint64), *sets]))
+    starts = np.flatnonzero(np.concatenate([[True], grams[1:] != grams[:-1]])[:len(grams)])
+    texts = np.diff(np.append(starts, len(grams)))
+    often = texts >= COMMON_TEXTS
+    return grams[starts[often]], texts[often]
+
+
+def _without(grams: np.ndarray, common: np.ndarray) -> np.ndarray:
+    if not len(common):
+        return grams
+    place = np.minimum(np.searchsorted(common, grams), len(common) - 1)
+    return grams[common[place] != grams]
+
 
 def overlaps(sets: list[np.ndarray]) -> np.ndarray:
     """The number of common n-grams of every pair of the given sets: partial
@@ -184,10 +222,25 @@ def jaccard_classes(docs: DataFrame, percent: int = 80, shingle_words: int = 5,
     def sizes(batches):
         for batch in batches:
             found = list(shingle_sets(batch.column("text"), shingle_words))
+            keys = [_set_key(s) if len(s) else None for s in found]
+            common, texts = _common(dict(zip(keys, found)).values())
             yield pa.record_batch({
-                "doc_id": batch.column("doc_id"),
-                "n_shingles": pa.array([len(s) for s in found], pa.int64()),
-                "set_key": pa.array([_set_key(s) if len(s) else None for s in found], pa.int64())})
+                "doc_id": pa.concat_arrays([batch.column("doc_id"), pa.nulls(
+                    len(common), batch.column("doc_id").type)]),
+                "n_shingles": pa.array([*map(len, found), *texts.tolist()], pa.int64()),
+                "set_key": pa.array(keys + [None] * len(common), pa.int64()),
+                "common": pa.concat_arrays([pa.nulls(len(found), pa.int64()),
+                                            pa.array(common.view(np.int64))])})
+
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    read = checkpoint_frame(docs.mapInArrow(
+        sizes, f"doc_id {id_type}, n_shingles bigint, set_key bigint, common bigint"))
+    per_doc = read.where("common is null").drop("common")
+    most_common = (read.where("common is not null").groupBy("common")
+                   .agg(F.sum("n_shingles").alias("texts"))
+                   .orderBy(F.desc("texts"), "common").limit(MOST_COMMON).select("common"))
+    common = docs.sparkSession.sparkContext.broadcast(
+        np.sort(most_common.toPandas()["common"].to_numpy(dtype=np.int64).view(np.uint64)))
 
     def signatures(batches):
         seen = set()  # copies in one partition sign once
@@ -196,7 +249,7 @@ def jaccard_classes(docs: DataFrame, percent: int = 80, shingle_words: int = 5,
             for found in shingle_sets(batch.column("text"), shingle_words):
                 if len(found) and (key := _set_key(found)) not in seen:
                     seen.add(key)
-                    new = levels.signatures(found)
+                    new = levels.signatures(found, _without(found, common.value))
                     keys.append(key)
                     counts.append(sum(map(len, new)))
                     signed += new
@@ -205,9 +258,6 @@ def jaccard_classes(docs: DataFrame, percent: int = 80, shingle_words: int = 5,
                     "set_key": pa.array(np.repeat(np.array(keys, dtype=np.int64), counts)),
                     "signature": pa.array(np.concatenate(signed).view(np.int64))})
 
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    per_doc = checkpoint_frame(docs.mapInArrow(
-        sizes, f"doc_id {id_type}, n_shingles bigint, set_key bigint"))
     signed = docs.select("text").mapInArrow(signatures, "set_key bigint, signature bigint")
     first = F.min("set_key").over(Window.partitionBy("signature"))
     groups = connected_components(signed.select("set_key", first.alias("first"))

@@ -59,6 +59,15 @@ def test_classes_equal_those_of_all_pairs(spark, percent, size):
     assert sorted(map(tuple, got.collect())) == brute_force(texts, percent, size)
 
 
+def test_common_passages(spark, monkeypatch):
+    """Texts that consist of common n-grams for the most part are compared too."""
+    monkeypatch.setattr("paddock.llm.jaccard.COMMON_TEXTS", 2)
+    passage = " ".join(f"p{i}" for i in range(60))
+    texts = [(i, f"{passage} {t}" if i % 3 else t) for i, t in made_up_texts(7, 40, 6)]
+    got = jaccard_classes(spark.createDataFrame(texts, "doc_id long, text string"), 80, 5)
+    assert sorted(map(tuple, got.collect())) == brute_force(texts, 80, 5)
+
+
 def test_large_group_is_dealt_in_blocks(spark, monkeypatch):
     monkeypatch.setattr("paddock.llm.jaccard.BLOCK_SETS", 10)
     texts = made_up_texts(11, 2, 90)
