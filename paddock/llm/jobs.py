@@ -6,10 +6,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paddock.llm import quality
+from paddock.llm.chat import rotate_perspectives
 from paddock.llm.decontaminate import find_passages
+from paddock.llm.html import extract_main_text
 from paddock.llm.jaccard import jaccard_classes
 from paddock.llm.lines import drop_repeated_lines
 from paddock.llm.mixing import mix_sources
+from paddock.llm.pii import KINDS, find_personal_data
+from paddock.llm.tokens import count_tokens, ranked_vocabulary
 from paddock.llm.toxicity import Model, fit_toxicity, score_toxicity
 
 
@@ -17,6 +22,61 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per web page, its main text."""
+    pages = extract_main_text(_table(spark, data_dir, "pages"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how much personal data of each kind it holds, and where."""
+    found = find_personal_data(_table(spark, data_dir, "documents"))
+
+    def listed(spans):
+        names = F.array(*map(F.lit, KINDS))
+        return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(
+            ":", F.get(names, s["kind"]), s["start"].cast("string"), s["end"].cast("string"))))
+
+    def number(kind):
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("bigint")
+
+    counts = [number(kind).alias(f"n_{name}") for kind, name in enumerate(KINDS)]
+    return found.select("doc_id", *counts, F.sha2(listed("base"), 256).alias("base_sha256"),
+                        listed("spans").alias("spans"))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its quality measures and whether all rules keep it."""
+    docs = _table(spark, data_dir, "documents")
+    rules = dict(quality.RULES)
+    for measured_anyway in ("too few words", "repeated passages"):
+        del rules[measured_anyway]
+    order = quality.order_rules(docs, rules)
+    text = F.coalesce("text", F.lit(""))
+    measured = docs.select(
+        "doc_id", "text", quality.word_count(text).alias("n_words"),
+        quality.word_characters(text).cast("bigint").alias("word_chars"),
+        quality.symbol_count(text).alias("n_symbols"),
+        quality.duplicate_lines(text).alias("n_dup_lines"),
+        quality.repeated_words(text).alias("n_repeat_words"))
+    failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
+    verdict = quality.first_rejection(F.col("text"), rules, order)
+    return measured.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines",
+                           "n_repeat_words", failed.alias("base_failed"),
+                           F.when(failed, False).otherwise(verdict.isNull()).alias("kept"))
+
+
+def dialogues_by_perspective(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation as each of its participants would have it."""
+    return rotate_perspectives(_table(spark, data_dir, "conversations"))
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its tokens under the vocabulary in the tokenizer folder."""
+    return count_tokens(_table(spark, data_dir, "documents"), ranked_vocabulary()).select(
+        "doc_id", "n_tokens")
+
+
 def held_out(doc_id):
     """A fifth of all documents, whose labels no model learns from."""
     return F.coalesce(F.crc32(doc_id.cast("string")) % 5 == 0, F.lit(False))
