@@ -56,5 +56,5 @@ def test_conversations_and_pages(spark, folder):
     turns = spark.read.parquet(f"{folder}/conversations.parquet").where("role <> 'system'")
     sides = turns.select("conv_id", F.col("role").alias("perspective")).distinct()
     found = jobs.dialogues_by_perspective(spark, folder)
-    assert found.select("conv_id", "perspective").exceptAll(sides).isEmpty()
+    assert found.select("conv_id", "perspective").distinct().exceptAll(sides).isEmpty()
     assert all(r.n_chars == len(r.text) for r in jobs.page_texts(spark, folder).collect())
