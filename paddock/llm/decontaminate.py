@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paddock.llm.words import NOT_ALPHANUMERIC, hash_words
+from paddock.llm.words import NOT_ALPHANUMERIC, hash_words, in_slices
 from paddock.sources.storage import checkpoint_frame
 
 #: Benchmark words whose vocabulary is sent to the tasks at once (8 bytes each).
@@ -35,7 +35,7 @@ def _item_words(items: DataFrame, id_col: str, text_col: str) -> DataFrame:
     items = items.select(F.col(id_col).alias("item_id"), F.col(text_col).alias("text"))
 
     def read(batches):
-        for batch in batches:
+        for batch in in_slices(batches):
             words, bounds = hash_words(batch.column("text"), NOT_ALPHANUMERIC)
             yield pa.record_batch({
                 "item_id": batch.column("item_id"),
@@ -84,7 +84,7 @@ def index_documents(docs: DataFrame, vocabularies, gaps: int) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(vocabularies)
 
     def postings(batches):
-        for batch in batches:
+        for batch in in_slices(batches):
             words, bounds = hash_words(batch.column("text"), NOT_ALPHANUMERIC)
             kept = np.zeros(len(words), dtype=bool)
             for length, quick, sorted_terms in shared.value:

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.llm.components import connected_components
-from paddock.llm.words import WHITE_SPACE, hash_words, mix, shingle_hashes
+from paddock.llm.words import WHITE_SPACE, hash_words, in_slices, mix, shingle_hashes
 from paddock.sources.storage import checkpoint_frame
 
 #: Sets, and n-grams, that one block of a group of candidates holds about.
@@ -244,7 +244,7 @@ def jaccard_classes(docs: DataFrame, percent: int = 80, shingle_words: int = 5,
 
     def signatures(batches):
         seen = set()  # copies in one partition sign once
-        for batch in batches:
+        for batch in in_slices(batches):
             keys, counts, signed = [], [], []
             for found in shingle_sets(batch.column("text"), shingle_words):
                 if len(found) and (key := _set_key(found)) not in seen:

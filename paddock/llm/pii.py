@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paddock.llm.words import in_slices
 from paddock.sources.storage import checkpoint_frame
 
 #: Kinds in the order in which spans with the same start are listed.  The last
@@ -153,7 +154,7 @@ def find_personal_data(docs: DataFrame, rounds: int = 3, trust: float = 0.6, sup
     schema = _SCHEMA.format(id=docs.schema["doc_id"].dataType.simpleString())
 
     def scan(batches):
-        for batch in batches:
+        for batch in in_slices(batches):
             spans, found = [], []
             for text in batch.column("text"):
                 text = text.as_py() or ""

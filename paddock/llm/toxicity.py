@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.llm.words import NOT_ALPHANUMERIC, hash_words, mix
+from paddock.llm.words import NOT_ALPHANUMERIC, hash_words, in_slices, mix, slices
 
 #: Weights of the model; features share one where their hashes meet.
 FEATURE_BITS = 22
@@ -77,7 +77,16 @@ def fit_ftrl(examples: list[tuple[np.ndarray, float]], passes: int, alpha: float
     return Model(kept, weights(kept).astype(np.float32), float(bias))
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, passes: int = 3,
+def _without_singles(examples):
+    """Leaves out features of one text only.  Two passes move such a feature by
+    less than 2, which the L1 term keeps at no weight."""
+    texts = np.zeros(1 << FEATURE_BITS, dtype=np.int32)
+    for at, _ in examples:
+        texts[at] += 1
+    return [(at[texts[at] > 1], label) for at, label in examples]
+
+
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, passes: int = 2,
                  id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> Model:
     """Fits the model to the texts of labelled documents.
 
@@ -97,7 +106,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, pas
 
     def fit(batches):
         examples = []
-        for batch in batches:
+        for batch in in_slices(batches):
             owners, found = _features(batch.column("text"))
             pairs = np.unique((owners << FEATURE_BITS) | found)
             edges = np.searchsorted(pairs, np.arange(batch.num_rows + 1) << FEATURE_BITS)
@@ -105,7 +114,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, pas
             for i, label in enumerate(batch.column("label").to_pylist()):
                 examples.append((at[edges[i]:edges[i + 1]], label))
         if examples:
-            model = fit_ftrl(examples, passes)
+            model = fit_ftrl(_without_singles(examples), passes)
             yield pa.record_batch({"feature": pa.array([-1, *model.features.tolist()], pa.int64()),
                                    "weight": pa.array([model.bias, *model.weights.tolist()])})
 
@@ -123,19 +132,23 @@ def toxicity_scorer(spark: SparkSession, model: Model):
     shared = spark.sparkContext.broadcast(model)
     dense: list[np.ndarray] = []
 
-    @F.arrow_udf("double")
-    def score(texts: pa.Array) -> pa.Array:
-        if not dense:
-            dense.append(shared.value.dense())
-        weights, bias = dense[0], shared.value.bias
-        if not np.isfinite(bias):
-            return pa.array(np.zeros(len(texts)))
+    def score_slice(texts: pa.Array, weights: np.ndarray, bias: float) -> np.ndarray:
         owners, found = _features(texts)
         held = weights[found] != 0
         pairs = np.unique((owners[held] << FEATURE_BITS) | found[held])
         total = bias + np.bincount(pairs >> FEATURE_BITS, weights[pairs & int(_MASK)],
                                    minlength=len(texts))
-        return pa.array(1 / (1 + np.exp(-np.clip(total, -700, 700))))
+        return 1 / (1 + np.exp(-np.clip(total, -700, 700)))
+
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        if not dense:
+            dense.append(shared.value.dense())
+        bias = shared.value.bias
+        if not len(texts) or not np.isfinite(bias):
+            return pa.array(np.zeros(len(texts)))
+        return pa.array(np.concatenate([score_slice(texts.slice(start, rows), dense[0], bias)
+                                        for start, rows in slices(texts)]))
 
     return score
 

@@ -9,10 +9,14 @@ that end between words, so memory does not grow with the length of a text.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
 PIECE = 1 << 20
+#: Bytes of text that a task works on at once, single longer texts aside.
+SLICE = 8 << 20
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
@@ -33,6 +37,20 @@ _FOLDED = np.arange(1, 257, dtype=np.uint64)
 _FOLDED[ord("A"):ord("Z") + 1] += 32
 
 
+def slices(texts: pa.Array) -> Iterator[tuple[int, int]]:
+    """(first row, rows) of consecutive parts of about ``SLICE`` bytes each."""
+    rows = max(1, len(texts) * SLICE // max(1, texts.nbytes))
+    for start in range(0, len(texts), rows):
+        yield start, min(rows, len(texts) - start)
+
+
+def in_slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so that what is computed from them stays small."""
+    for batch in batches:
+        for start, rows in slices(batch.column(column)):
+            yield batch.slice(start, rows)
+
+
 def _powers(base: int, count: int) -> np.ndarray:
     out = np.full(count, base, dtype=np.uint64)
     out[0] = 1
