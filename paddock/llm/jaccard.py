@@ -36,9 +36,10 @@ BLOCK_SHINGLES = 2_000_000
 #: Candidate sets that are sent to all tasks to pick out their texts (about 100
 #: bytes each); for more, the texts are shuffled to them.
 BROADCAST_SETS = 100_000
-#: An n-gram is common when so many texts of one batch hold it; the most common
-#: ones are sent to all tasks (8 bytes each).
+#: An n-gram is common when so many texts hold it among consecutive ones of so
+#: many bytes; the most common ones are sent to all tasks (8 bytes each).
 COMMON_TEXTS = 4
+COMMON_SLICE = 8 << 20
 MOST_COMMON = 1_000_000
 #: Columns of the overlap matrix that are counted at once.
 FRAGMENT_COLUMNS = 4096
@@ -220,7 +221,7 @@ def jaccard_classes(docs: DataFrame, percent: int = 80, shingle_words: int = 5,
     levels = Levels(percent)
 
     def sizes(batches):
-        for batch in batches:
+        for batch in in_slices(batches, COMMON_SLICE):
             found = list(shingle_sets(batch.column("text"), shingle_words))
             keys = [_set_key(s) if len(s) else None for s in found]
             common, texts = _common(dict(zip(keys, found)).values())

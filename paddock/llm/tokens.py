@@ -19,6 +19,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paddock.llm.words import slices
+
+#: Bytes of text whose distinct words form one trie.
+TRIE_TEXT = 16 << 20
 #: Marks the front of a word in the vocabulary.
 WORD_START = "▁"
 
@@ -84,10 +88,7 @@ def count_tokens(docs: DataFrame, scores: dict[str, float], text_col: str = "tex
     shared = docs.sparkSession.sparkContext.broadcast(scores)
     counter: list[UnigramCounter] = []
 
-    @F.arrow_udf("bigint")
-    def count(texts: pa.Array) -> pa.Array:
-        if not counter:
-            counter.append(UnigramCounter(shared.value))
+    def count_slice(texts: pa.Array) -> np.ndarray:
         split = pc.utf8_split_whitespace(texts.fill_null(""))
         words = split.flatten().dictionary_encode()
         distinct = words.dictionary.to_pylist()
@@ -97,6 +98,13 @@ def count_tokens(docs: DataFrame, scores: dict[str, float], text_col: str = "tex
         sums = np.concatenate([[0], np.cumsum(numbers[words.indices.to_numpy()])])
         lengths = pc.list_value_length(split).to_numpy(zero_copy_only=False)
         ends = np.cumsum(lengths)
-        return pa.array(sums[ends] - sums[ends - lengths])
+        return sums[ends] - sums[ends - lengths]
+
+    @F.arrow_udf("bigint")
+    def count(texts: pa.Array) -> pa.Array:
+        if not counter:
+            counter.append(UnigramCounter(shared.value))
+        parts = [count_slice(texts.slice(start, rows)) for start, rows in slices(texts, TRIE_TEXT)]
+        return pa.array(np.concatenate([np.zeros(0, dtype=np.int64), *parts]))
 
     return docs.withColumn(out_col, count(F.col(text_col)))

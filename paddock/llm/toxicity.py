@@ -77,13 +77,14 @@ def fit_ftrl(examples: list[tuple[np.ndarray, float]], passes: int, alpha: float
     return Model(kept, weights(kept).astype(np.float32), float(bias))
 
 
-def _without_singles(examples):
+def _leave_out_singles(examples: list) -> None:
     """Leaves out features of one text only.  Two passes move such a feature by
     less than 2, which the L1 term keeps at no weight."""
     texts = np.zeros(1 << FEATURE_BITS, dtype=np.int32)
     for at, _ in examples:
         texts[at] += 1
-    return [(at[texts[at] > 1], label) for at, label in examples]
+    for i, (at, label) in enumerate(examples):
+        examples[i] = at[texts[at] > 1], label
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, passes: int = 2,
@@ -114,7 +115,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, pas
             for i, label in enumerate(batch.column("label").to_pylist()):
                 examples.append((at[edges[i]:edges[i + 1]], label))
         if examples:
-            model = fit_ftrl(_without_singles(examples), passes)
+            _leave_out_singles(examples)
+            model = fit_ftrl(examples, passes)
             yield pa.record_batch({"feature": pa.array([-1, *model.features.tolist()], pa.int64()),
                                    "weight": pa.array([model.bias, *model.weights.tolist()])})
 

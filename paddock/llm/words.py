@@ -16,7 +16,7 @@ import pyarrow as pa
 
 PIECE = 1 << 20
 #: Bytes of text that a task works on at once, single longer texts aside.
-SLICE = 8 << 20
+SLICE = 2 << 20
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
@@ -37,17 +37,18 @@ _FOLDED = np.arange(1, 257, dtype=np.uint64)
 _FOLDED[ord("A"):ord("Z") + 1] += 32
 
 
-def slices(texts: pa.Array) -> Iterator[tuple[int, int]]:
-    """(first row, rows) of consecutive parts of about ``SLICE`` bytes each."""
-    rows = max(1, len(texts) * SLICE // max(1, texts.nbytes))
+def slices(texts: pa.Array, size: int = SLICE) -> Iterator[tuple[int, int]]:
+    """(first row, rows) of consecutive parts of about ``size`` bytes each."""
+    rows = max(1, len(texts) * size // max(1, texts.nbytes))
     for start in range(0, len(texts), rows):
         yield start, min(rows, len(texts) - start)
 
 
-def in_slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
+def in_slices(batches: Iterator[pa.RecordBatch], size: int = SLICE,
+              column: str = "text") -> Iterator[pa.RecordBatch]:
     """The same rows in smaller batches, so that what is computed from them stays small."""
     for batch in batches:
-        for start, rows in slices(batch.column(column)):
+        for start, rows in slices(batch.column(column), size):
             yield batch.slice(start, rows)
 
 
