@@ -4,8 +4,8 @@ The index stores a posting (term, text, position) for every place of a document
 that could take part in a match: words of the benchmark's vocabulary that stand
 among enough others of it.  The rarest terms of each benchmark phrase are looked
 up first; each of their postings, less the term's offset in the item, proposes a
-place for the whole item.  The other terms' postings are then intersected at
-their own offsets.
+place for the whole item.  Where two of them agree, the other terms' postings are
+intersected at their own offsets.
 
 The benchmark is worked through in blocks of at most ``BLOCK_WORDS`` words, so
 the vocabulary that tasks hold is bounded however large the benchmark grows.
@@ -107,8 +107,9 @@ def index_documents(docs: DataFrame, vocabularies, gaps: int) -> DataFrame:
 
 
 def _anchors(item_terms: DataFrame, postings: DataFrame, window: int, gaps: int) -> DataFrame:
-    """(item_key, offset, term): the rarest terms of every phrase of the items,
-    one more than may be missing from a match."""
+    """(item_key, needed, offset, term): the rarest terms of every phrase of the
+    items, two more than may be missing, so that a match has ``needed`` of them
+    (two, or one if the item is a single word)."""
     frequency = postings.groupBy("term").agg(F.count("*").alias("n"))
     ranked = (item_terms.join(frequency, "term", "left").groupBy("item_key")
               .agg(F.sort_array(F.collect_list(F.struct(
@@ -117,10 +118,11 @@ def _anchors(item_terms: DataFrame, postings: DataFrame, window: int, gaps: int)
                                                     x["term"].alias("term")))
     length = F.least(F.size("t"), F.lit(window))
     phrases = F.transform(F.sequence(F.lit(1), F.size("t") - length + 1), lambda i: F.slice(
-        F.array_sort(F.slice("by_rarity", i, length)), 1, gaps + 1))
+        F.array_sort(F.slice("by_rarity", i, length)), 1, gaps + 2))
     return (ranked.withColumn("by_rarity", by_rarity)
-            .select("item_key", F.inline(F.array_distinct(F.flatten(phrases))))
-            .select("item_key", "offset", "term"))
+            .select("item_key", F.least(F.size("t"), F.lit(2)).alias("needed"),
+                    F.inline(F.array_distinct(F.flatten(phrases))))
+            .select("item_key", "needed", "offset", "term"))
 
 
 def _match_block(index: DataFrame, item_words: DataFrame, window: int, gaps: int) -> DataFrame:
@@ -131,8 +133,10 @@ def _match_block(index: DataFrame, item_words: DataFrame, window: int, gaps: int
     items = item_words.dropDuplicates(["item_key"])
     item_terms = items.select("item_key", F.posexplode("terms").alias("offset", "term"))
     places = (postings.join(_anchors(item_terms, postings, window, gaps), "term")
-              .select("text_key", "item_key", (F.col("position") - F.col("offset")).alias("place"))
-              .distinct())
+              .groupBy("text_key", "item_key", "needed",
+                       (F.col("position") - F.col("offset")).alias("place"))
+              .agg(F.count("*").alias("n")).where("n >= needed")
+              .select("text_key", "item_key", "place"))
     found = (places.join(item_terms, "item_key")
              .withColumn("position", F.col("place") + F.col("offset"))
              .join(postings, ["text_key", "position", "term"])
