@@ -19,7 +19,7 @@ import inspect
 from pyspark.sql import SparkSession
 
 from paddock import jobs
-from paddock.plans.entities import ENTITIES, RAW_TABLES
+from paddock.plans.entities import ENTITIES
 from paddock.plans.silver import declared_columns
 from paddock.plans.warehouse import Warehouse
 from paddock.sources.files import read_extract
@@ -37,6 +37,10 @@ def _reports() -> dict:
     return out
 
 
+#: The longest report that is printed; longer ones are written.
+PRINTED_ROWS = 1000
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="paddock")
     parser.add_argument("--local", action="store_true", help="start a local[*] session")
@@ -51,7 +55,7 @@ def main(argv: list[str] | None = None) -> int:
         p.add_argument("--format", default="parquet", choices=["parquet", "csv"])
     for p in (full, load, promote, history):
         p.add_argument("--warehouse", required=True)
-    load.add_argument("--table", required=True, choices=RAW_TABLES)
+    load.add_argument("--table", required=True, choices=sorted(ENTITIES))
     promote.add_argument("--table", required=True, choices=sorted(ENTITIES))
     report.add_argument("name", choices=sorted(_reports()))
     report.add_argument("--raw", required=True)
@@ -69,11 +73,15 @@ def main(argv: list[str] | None = None) -> int:
         if args.out:
             df.write.mode("errorifexists").parquet(args.out)
         else:
-            df.show(50, truncate=False)
+            rows = df.take(PRINTED_ROWS + 1)
+            if len(rows) > PRINTED_ROWS:
+                parser.error(f"{args.name} has more than {PRINTED_ROWS} rows; name a folder with --out")
+            spark.createDataFrame(rows, df.schema).show(len(rows), truncate=False)
         return 0
     wh = Warehouse(spark, args.warehouse)
     if args.command == "full-load":
-        wh.full_load(args.raw, fmt=args.format).show(50, truncate=False)
+        loaded = wh.full_load(args.raw, fmt=args.format)
+        loaded.show(loaded.count(), truncate=False)
     elif args.command == "load":
         cols = None
         if args.format == "csv":
@@ -88,7 +96,8 @@ def main(argv: list[str] | None = None) -> int:
         load_id, added = wh.promote(args.table)
         print(f"{wh.label('gold', args.table)}: load {load_id} added {added} rows")
     elif args.command == "history":
-        wh.history().orderBy("table_name", "load_id").show(1000, truncate=False)
+        loads = wh.history()
+        loads.orderBy("table_name", "load_id").show(loads.count(), truncate=False)
     return 0
 
 

@@ -12,12 +12,13 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, StringType, StructType, TimestampType
+from pyspark.sql.types import DataType, DateType, NumericType, StringType, StructType, TimestampType
 
 from paddock.plans.entities import MARKER
 
 DATE_FORMAT = "yyyy-MM-dd"
 TIME_FORMAT = "HH:mm:ss"
+DECIMAL_TEXT = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 
 
 def _col(c: str | Column) -> Column:
@@ -29,18 +30,26 @@ def try_cast(c: str | Column, dtype: DataType | str) -> Column:
     return _col(c).try_cast(dtype)
 
 
+def number_text(c: str | Column) -> Column:
+    """Text that is a decimal number; anything else, such as ``12d`` or
+    ``NaN``, becomes NULL."""
+    c = _col(c)
+    return F.when(c.rlike(DECIMAL_TEXT), c)
+
+
 def marker_to_null(c: str | Column, marker: str = MARKER) -> Column:
     """A cell exactly equal to the marker becomes NULL; every other value,
     NULL included, is kept."""
-    return F.nullif(_col(c), F.lit(marker))
+    c = _col(c)
+    return F.when(c.isNotNull() & ~c.cast("string").eqNullSafe(F.lit(marker)), c)
 
 
 def marker_to_default(c: str | Column, dtype: DataType | str, default: str = "0",
                       marker: str = MARKER) -> Column:
-    """A marker cell becomes ``default``; the result is converted to ``dtype``
+    """A marker cell becomes the number ``default``; the result is converted to ``dtype``
     and text that does not convert gives NULL.  NULL stays NULL."""
-    c = _col(c)
-    return F.when(c == F.lit(marker), F.lit(default)).otherwise(c.cast("string")).try_cast(dtype)
+    text = _col(c).cast("string")
+    return number_text(F.when(text == F.lit(marker), F.lit(default)).otherwise(text)).try_cast(dtype)
 
 
 def replace_text(c: str | Column, old: str, new: str) -> Column:
@@ -53,24 +62,25 @@ def parse_date(c: str | Column, fmt: str = DATE_FORMAT) -> Column:
     return F.try_to_date(_col(c).cast("string"), fmt)
 
 
-def combine_date_time(date: str | Column, time: str | Column, time_zone: str = "UTC",
-                      session_time_zone: str = "UTC", time_format: str = TIME_FORMAT,
-                      marker: str = MARKER) -> Column:
-    """A timestamp from a parsed DATE and a time-of-day text.
+def combine_date_time(date: str | Column, time: str | Column, marker: str = MARKER) -> Column:
+    """The UTC timestamp of a parsed DATE and a time-of-day text, whatever the
+    session's time zone.
 
     The marker time gives midnight of the date; a NULL date, a NULL time or a
-    time that does not parse gives NULL.  The wall-clock value is read in
-    ``time_zone`` (UTC by default), independent of the session's zone.
+    time that does not parse gives NULL.
     """
     t = _col(time)
     tod = F.when(t == F.lit(marker), F.lit("00:00:00")).otherwise(t)
-    text = F.concat(F.date_format(_col(date), DATE_FORMAT), F.lit(" "), tod)
-    ts = F.try_to_timestamp(text, F.lit(f"{DATE_FORMAT} {time_format}"))
-    if time_zone != session_time_zone:
-        # try_to_timestamp reads the wall clock in the session zone; move it
-        # to the requested zone.
-        ts = F.to_utc_timestamp(F.from_utc_timestamp(ts, session_time_zone), time_zone)
-    return ts
+    text = F.concat(F.date_format(_col(date), DATE_FORMAT), F.lit(" "), tod, F.lit("Z"))
+    return F.try_to_timestamp(text, F.lit(f"{DATE_FORMAT} {TIME_FORMAT}X"))
+
+
+def join_date_time(date: str | Column, time: str | Column, marker: str = MARKER) -> Column:
+    """As :func:`combine_date_time`, but as text, ``yyyy-MM-dd HH:mm:ss``."""
+    t = _col(time)
+    tod = F.when(t == F.lit(marker), F.lit("00:00:00")).otherwise(t)
+    return F.when(combine_date_time(date, time, marker).isNotNull(),
+                  F.concat(F.date_format(_col(date), DATE_FORMAT), F.lit(" "), tod))
 
 
 def to_declared(c: str | Column, source: DataType, target: DataType) -> Column:
@@ -85,6 +95,8 @@ def to_declared(c: str | Column, source: DataType, target: DataType) -> Column:
         return parse_date(c)
     if isinstance(target, TimestampType) and isinstance(source, StringType):
         return F.try_to_timestamp(_col(c), F.lit(f"{DATE_FORMAT} {TIME_FORMAT}"))
+    if isinstance(target, NumericType) and isinstance(source, StringType):
+        return try_cast(number_text(c), target)
     return try_cast(c, target)
 
 

@@ -156,9 +156,11 @@ def constructor_race_counts(constructors: DataFrame, results: DataFrame) -> Data
 
 
 def pit_stop_summary_per_race(pit_stops: DataFrame) -> DataFrame:
-    """Per race with pit stops: stop rows, distinct drivers stopping, and the
-    quickest, slowest and mean stop in milliseconds."""
-    return (pit_stops.where(F.col("raceId").isNotNull()).groupBy("raceId")
+    """Per race with pit stops: stops, distinct drivers stopping, and the
+    quickest, slowest and mean stop in milliseconds.  Repeated rows count once."""
+    once = pit_stops.where(F.col("raceId").isNotNull()).select(
+        "raceId", "driverId", "stop", "milliseconds").distinct()
+    return (once.groupBy("raceId")
             .agg(F.count(F.lit(1)).alias("stops"),
                  F.count_distinct("driverId").alias("drivers"),
                  F.min("milliseconds").alias("min_milliseconds"),
@@ -193,8 +195,9 @@ def season_champions(driver_standings: DataFrame, races: DataFrame,
 def places_gained(results: DataFrame, drivers: DataFrame) -> DataFrame:
     """Per driver, places gained from the starting grid to the classified
     finish over results where both are known (grid > 0 and cleaned position
-    > 0): the number of such results, total and mean gain, with the name."""
-    known = results.where((F.col("grid") > 0) & (F.col("position") > 0) &
+    > 0): the number of such results, total and mean gain, with the name.
+    Repeated copies of a result (same resultId) count once."""
+    known = results.dropDuplicates(["resultId"]).where((F.col("grid") > 0) & (F.col("position") > 0) &
                           F.col("driverId").isNotNull())
     gain = (F.col("grid") - F.col("position")).cast("bigint")
     per_driver = known.groupBy("driverId").agg(
@@ -441,7 +444,8 @@ PIT_STOP_SUMMARY_PER_RACE_SQL = """
 SELECT raceId, COUNT(*) AS stops, COUNT(DISTINCT driverId) AS drivers,
        MIN(milliseconds) AS min_milliseconds, MAX(milliseconds) AS max_milliseconds,
        AVG(milliseconds) AS mean_milliseconds
-FROM pit_stops WHERE raceId IS NOT NULL GROUP BY raceId
+FROM (SELECT DISTINCT raceId, driverId, stop, milliseconds FROM pit_stops)
+WHERE raceId IS NOT NULL GROUP BY raceId
 """
 
 SEASON_CHAMPIONS_SQL = """
@@ -467,7 +471,7 @@ FROM leader l LEFT JOIN drivers d ON CAST(d.driverId AS INTEGER) = l.driverId
 
 PLACES_GAINED_SQL = f"""
 WITH k AS (
-  SELECT CAST(driverId AS INTEGER) AS driverId,
+  SELECT DISTINCT ON (resultId) CAST(driverId AS INTEGER) AS driverId,
          CAST(grid AS BIGINT) - {_CLEAN_POSITION} AS gain
   FROM results
   WHERE grid > 0 AND {_CLEAN_POSITION} > 0 AND driverId IS NOT NULL

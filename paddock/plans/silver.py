@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from paddock.functions.cleaning import (
     combine_date_time,
+    join_date_time,
     conform,
     marker_to_default,
     marker_to_null,
@@ -52,10 +53,6 @@ SPRINT_MARKER_ZERO = {
 }
 
 
-def _session_tz(df: DataFrame) -> str:
-    return df.sparkSession.conf.get("spark.sql.session.timeZone", "UTC") or "UTC"
-
-
 def declared_columns(name: str) -> list[str]:
     """The declared silver columns without a generated id."""
     gen = GENERATED_IDS.get(name)
@@ -70,11 +67,10 @@ def _schema_without_id(name: str):
 
 
 def _races_rules(df: DataFrame) -> dict[str, Column]:
-    tz = _session_tz(df)
     rules: dict[str, Column] = {}
     for d, t in RACE_SESSIONS:
         rules[d] = parse_date(d)
-        rules[t] = combine_date_time(parse_date(d), F.col(t), session_time_zone=tz)
+        rules[t] = combine_date_time(parse_date(d), F.col(t))
     return rules
 
 
@@ -146,14 +142,12 @@ def clean_pit_stops(raw: DataFrame, silver_races: DataFrame) -> DataFrame:
     date into a ``yyyy-MM-dd HH:mm:ss`` string (NULL for an unknown race, a
     NULL date or an unparsable time; the row is kept), and ``duration`` becomes
     a double (a ``m:ss.SSS`` text gives NULL)."""
-    tz = _session_tz(raw)
     dates = race_dates(silver_races).withColumnRenamed("raceId", "_race")
     keyed = raw.withColumn("_race", try_cast("raceId", "int"))
     joined = keyed.join(dates, "_race", "left")
-    stamp = combine_date_time(F.col("race_date"), F.col("time"), session_time_zone=tz)
     rules = {
         "raceId": F.col("_race"),
-        "time": F.date_format(stamp, "yyyy-MM-dd HH:mm:ss"),
+        "time": join_date_time("race_date", "time"),
     }
     return conform(joined, _schema_without_id("pit_stops"), rules)
 

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from paddock.functions.cleaning import DATE_FORMAT, TIME_FORMAT
+from paddock.functions.cleaning import DATE_FORMAT, TIME_FORMAT, number_text
 from paddock.plans.entities import MARKER, SILVER, entity
 
 # (child table, column, parent table): every reference between raw tables.
@@ -134,7 +134,7 @@ def converts(c: Column, target: str) -> Column:
     if target == "time":
         return F.try_to_timestamp(F.concat(F.lit("1970-01-01 "), c),
                                   F.lit(f"{DATE_FORMAT} {TIME_FORMAT}"))
-    return c.try_cast(target)
+    return number_text(c).try_cast(target)
 
 
 def conversion_failures(tables: Mapping[str, DataFrame],
@@ -208,7 +208,7 @@ def schema_conformance(spark, tables: Mapping[str, DataFrame], layer: str = SILV
     got, want = table_columns(seen), table_columns(declared)
     if got != want:
         diff = sorted(set(got) ^ set(want))
-        raise SchemaMismatch(f"loaded tables differ from their declared schemas: {diff[:10]}")
+        raise SchemaMismatch(f"loaded tables differ from their declared schemas: {diff}")
     return spark.createDataFrame(got, "table_name string, position int, column_name string, "
                                       "data_type string")
 

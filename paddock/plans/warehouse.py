@@ -17,6 +17,7 @@ every run, rerunning an interrupted load repairs it without manual clean-up.
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
@@ -48,6 +49,11 @@ HISTORY_SCHEMA = StructType([
 ])
 
 
+def _plain_path(uri: str) -> str:
+    """A path without ``file:`` and doubled or closing slashes, for comparison."""
+    return re.sub(r"(?<!:)/+", "/", re.sub(r"^file:/*", "/", uri)).rstrip("/")
+
+
 class Warehouse:
     """Silver and gold layers of catalog tables under ``root``.
 
@@ -115,6 +121,11 @@ class Warehouse:
         except Py4JJavaError as exc:  # nothing written yet: the folder is absent
             if "FileNotFoundException" not in str(exc):
                 raise
+        stored = (self.spark.sql(f"DESCRIBE TABLE EXTENDED {t}").where("col_name = 'Location'")
+                  .select("data_type").first()[0])
+        if _plain_path(stored) != _plain_path(self.location(layer, ent)):
+            raise ValueError(f"table {t} belongs to the warehouse at {stored}, not to {self.root}; "
+                             "give this warehouse namespaces of its own")
         return t
 
     def set_properties(self, layer: str, ent: Entity | str, properties: dict[str, str]) -> None:
@@ -260,7 +271,7 @@ class Warehouse:
             cleaned = clean(name, raw)
         return self.append_extract(SILVER, name, cleaned)
 
-    def promote(self, name: str) -> tuple[int, int]:
+    def promote(self, name: str, snapshot: bool = True) -> tuple[int, int]:
         """Promotes the silver table unchanged into its gold table: appends the
         silver rows gold lacks (copies counted) and exports the whole gold
         table.
@@ -270,7 +281,8 @@ class Warehouse:
         therefore compares only the silver loads since then with the gold
         loads written since then (which also repairs a promotion that stopped
         half-way), instead of both whole tables.  Without a recorded
-        promotion the whole tables are compared.
+        promotion the whole tables are compared.  Without ``snapshot`` the
+        export is left to the caller.
         """
         ent = entity(name)
         self.ensure_table(SILVER, ent)
@@ -290,7 +302,8 @@ class Warehouse:
         silver, gold = silver.select(*ent.columns), gold.select(*ent.columns)
         new = except_all(silver, gold) if (done or self.stored_load_ids(GOLD, ent)) else silver
         added = self._insert(GOLD, ent, new, load_id)
-        write_snapshot(self.read(GOLD, ent), self.snapshot_path(GOLD, ent))
+        if snapshot:
+            write_snapshot(self.read(GOLD, ent), self.snapshot_path(GOLD, ent))
         self.record_load(GOLD, ent, load_id, added, source_load_id=covered)
         return load_id, added
 

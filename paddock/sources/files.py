@@ -3,9 +3,11 @@ and schema exports."""
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
@@ -23,10 +25,10 @@ def read_csv_typed(spark: SparkSession, path: str, schema: StructType | str) ->
 def read_csv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """A headered CSV with every column read as text, so the cleaning rules
     see the raw cells (markers and empty cells stay distinguishable)."""
-    schema = StructType([StructField(c, StringType(), True) for c in columns])
-    # Header names are matched to the schema; an unquoted empty cell reads as
-    # NULL and a quoted one ("") as the empty string.
-    return spark.read.schema(schema).option("enforceSchema", False).csv(path, header=True)
+    # Without a schema, columns are text and named by the header, so their order
+    # in the file does not matter.  An unquoted empty cell reads as NULL and a
+    # quoted one ("") as the empty string.
+    return spark.read.csv(path, header=True).select(*columns)
 
 
 def read_extract(spark: SparkSession, folder: str, name: str, fmt: str = "parquet",
@@ -79,10 +81,12 @@ def list_table_entries(spark: SparkSession, folder: str, suffix: str = ".parquet
     as a single file or as a folder of part files, where ``table_name`` is
     the entry's name before the first dot.  Only file metadata is listed; the
     list has one element per table."""
-    base = folder.rstrip("/").rsplit("/", 1)[-1]
+    base = re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "", folder).rstrip("/")
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
              .option("pathGlobFilter", f"*{suffix}").load(folder).select("path"))
-    entry = F.regexp_extract("path", rf"^(.*/{base}/[^/]+)", 1)
-    name = F.substring_index(F.regexp_extract("path", rf"/{base}/([^/]+)", 1), ".", 1)
+    entry = F.regexp_extract("path", rf"^(.*?\Q{base}\E/+[^/]+)", 1)
+    name = F.substring_index(F.substring_index(entry, "/", -1), ".", 1)
+    if files.isEmpty():
+        return []
     rows = files.select(name.alias("table_name"), entry.alias("entry")).distinct().collect()
     return sorted((r.table_name, r.entry) for r in rows)

@@ -54,27 +54,20 @@ def keep_gold_current(wh: Warehouse, name: str, checkpoint: str,
     """Appends the silver table's new changes to its gold table and then
     overwrites the gold snapshot.
 
-    Each micro-batch is written into the gold partition numbered after the
-    batch with a static-partition overwrite, so a batch replayed after a
-    failure replaces its own earlier output instead of adding it twice.
-    Returns the gold table.
+    A micro-batch triggers the incremental promotion, which compares only the
+    silver and gold loads since the last one.  So gold equals silver whether
+    rows arrived by stream or by promotion, and a batch replayed after a failure
+    adds nothing.  Returns the gold table.
     """
     ent = entity(name)
-    gold_table = wh.ensure_table(GOLD, ent)
+    wh.ensure_table(GOLD, ent)
     wh.ensure_table("silver", ent)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        load_id = int(batch_id) + 1
-        view = f"_paddock_changes_{ent.name}_{load_id}"
-        batch.select(*ent.columns).createOrReplaceTempView(view)
-        session = batch.sparkSession
-        session.sql(f"INSERT OVERWRITE {gold_table} PARTITION (`{LOAD_ID}` = {load_id}) "
-                    f"SELECT * FROM `{view}`")
-        session.catalog.dropTempView(view)
-        added = session.table(gold_table).where(F.col(LOAD_ID) == load_id).count()
-        wh.record_load(GOLD, ent, load_id, added, operation="stream")
+        if not batch.isEmpty():
+            wh.promote(name, snapshot=False)
 
-    changes = change_feed(wh, "silver", name, max_files_per_trigger).drop("load_id", CHANGE_TYPE)
+    changes = change_feed(wh, "silver", name, max_files_per_trigger)
     query = (changes.writeStream.foreachBatch(write_batch)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
