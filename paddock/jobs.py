@@ -12,12 +12,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paddock.plans import analytics, profiling, validation
+from paddock.plans import analytics, profiling, race_reports, validation, versions
 from paddock.operators.relational import limit_preview
 from paddock.plans.entities import GOLD, RAW_TABLES, SILVER
 from paddock.plans.silver import clean
 from paddock.plans.warehouse import Warehouse
-from paddock.sources.files import read_extract
+from paddock.sources.files import read_csv_exact, read_extract, write_snapshot
 from paddock.sources.storage import scratch_dir
 
 
@@ -153,6 +153,55 @@ def pole_positions(spark: SparkSession, raw_dir: str) -> DataFrame:
     return analytics.pole_positions(raw(spark, raw_dir, "qualifying"))
 
 
+# ------------------------------------------------------------ race reports
+def race_lap_chart(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return race_reports.race_lap_chart(raw(spark, raw_dir, "lap_times"))
+
+
+def stint_pace(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return race_reports.stint_pace(raw(spark, raw_dir, "lap_times"),
+                                   raw(spark, raw_dir, "pit_stops"))
+
+
+def teammate_head_to_head(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return race_reports.teammate_head_to_head(
+        *[raw(spark, raw_dir, t) for t in ("results", "qualifying", "drivers")])
+
+
+def standings_reconciliation(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return race_reports.standings_reconciliation(
+        *[raw(spark, raw_dir, t) for t in ("driver_standings", "constructor_standings", "results",
+                                           "sprint_results", "races")])
+
+
+def constructor_season_champions(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return race_reports.constructor_season_champions(
+        *[gold(spark, raw_dir, t) for t in ("constructor_standings", "races", "constructors")])
+
+
+def race_results_mart(spark: SparkSession, csv_dir: str, out: str) -> DataFrame:
+    """Builds the results mart from the headered CSV extracts in ``csv_dir`` and
+    replaces the Parquet snapshot at ``out`` with it."""
+    results = read_csv_exact(spark, f"{csv_dir}/results.csv", multiline=False)
+    named = [read_csv_exact(spark, f"{csv_dir}/{t}.csv")
+             for t in ("races", "circuits", "drivers", "constructors", "status")]
+    write_snapshot(race_reports.race_results_mart(clean("results", results), *named), out)
+    return spark.read.parquet(out)
+
+
+def driver_version_history(spark: SparkSession, extracts: list[DataFrame], root: str) -> DataFrame:
+    """Applies full driver extracts in turn, writes the current drivers, one row
+    each, to ``<root>/current`` and returns every version with the loads it held for."""
+    drivers = [clean("drivers", extract) for extract in extracts]
+    for load_id, extract in enumerate(drivers, start=1):
+        versions.record_versions(extract, f"{root}/versions", "driverId", load_id)
+    log = versions.read_log(spark, f"{root}/versions", drivers[0].schema)
+    history = versions.version_history(log, "driverId")
+    write_snapshot(history.where("is_current").select(*drivers[0].columns), f"{root}/current")
+    return history.select("driverId", "version", "code", "surname", "nationality",
+                          "valid_from_load", "valid_to_load", "is_current")
+
+
 # ---------------------------------------------------- validation and profiles
 def raw_tables(spark: SparkSession, raw_dir: str,
                names: list[str] | None = None) -> dict[str, DataFrame]:

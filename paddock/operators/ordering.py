@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from paddock.operators.relational import signed_difference
 from paddock.sources.storage import checkpoint_frame
 
 # Rows with at most this many copies are expanded where they are, so a task
@@ -139,3 +140,11 @@ def dense_ids_counted(counted: DataFrame, order_cols: Sequence[str], count_col:
     based = with_offset.withColumn("_start", (start_col + F.col("_off")).cast("bigint")).drop("_off")
     out = expand_counted(based, count_col, "_start", id_col)
     return out.select(id_col, *cols)
+
+
+def surplus_rows(a: DataFrame, b: DataFrame) -> DataFrame:
+    """The multiset difference ``a - b`` of whole rows, as ``exceptAll`` gives it,
+    but with the surplus copies of a row spread over tasks."""
+    surplus = signed_difference(a, b.select(*a.columns), "_m").withColumn(
+        "_first", F.lit(0).cast("bigint"))
+    return expand_counted(surplus, "_m", "_first", "_copy").select(*a.columns)

@@ -213,12 +213,14 @@ def driver_career_summary(results: DataFrame, drivers: DataFrame) -> DataFrame:
     podiums (distinct races with cleaned position 1 to 3) and total points,
     with the name.  Repeated copies of a result (same resultId) count once."""
     once = results.dropDuplicates(["resultId"]).where(F.col("driverId").isNotNull())
-    pos = F.col("position")
-    per_driver = once.groupBy("driverId").agg(
-        F.count_distinct("raceId").alias("races"),
-        F.count_distinct(F.when(pos == 1, F.col("raceId"))).alias("wins"),
-        F.count_distinct(F.when(pos.between(1, 3), F.col("raceId"))).alias("podiums"),
-        F.sum("points").alias("points"))
+    best = F.min(F.when(F.col("position") >= 1, F.col("position"))).alias("_best")
+    per_race = once.groupBy("driverId", "raceId").agg(best, F.sum("points").alias("_points"))
+    known = F.col("raceId").isNotNull()
+    per_driver = per_race.groupBy("driverId").agg(
+        F.count("raceId").alias("races"),
+        F.count_if(known & (F.col("_best") == 1)).alias("wins"),
+        F.count_if(known & (F.col("_best") <= 3)).alias("podiums"),
+        F.sum("_points").alias("points"))
     names = drivers.select("driverId", "forename", "surname")
     return (per_driver.join(names, "driverId", "left")
             .select("driverId", "forename", "surname", "races", "wins", "podiums", "points"))
@@ -238,7 +240,8 @@ def top_drivers_by_race_wins(drivers: DataFrame, results: DataFrame, k: int = 10
 
 def _fastest_per_race(df: DataFrame, who: str, detail: str) -> DataFrame:
     """Per raceId, the row with the smallest milliseconds, ties by ``who``
-    then ``detail``: one ``min`` of a struct, a plain mergeable aggregate."""
+    then ``detail``: one ``min`` of a struct, combined where the rows are read
+    (Spark sorts each partition by race for it)."""
     best = F.min(F.struct(F.col("milliseconds"), F.col(who), F.col(detail))).alias("_b")
     return (df.where(F.col("raceId").isNotNull() & F.col("milliseconds").isNotNull())
             .groupBy("raceId").agg(best)
@@ -261,9 +264,10 @@ def fastest_pit_stop_per_race(pit_stops: DataFrame) -> DataFrame:
 def fastest_lap_by_season(lap_times: DataFrame, races: DataFrame) -> DataFrame:
     """Per year, the fastest timed lap of the season with its race, driver and
     lap number (ties: smallest raceId, then driverId, then lap).  A race's
-    year comes from the distinct (raceId, year) pairs of races."""
+    year comes from the distinct (raceId, year) pairs of races.  Only the fastest
+    lap of each race is joined with them."""
     years = races.select("raceId", "year").where(F.col("year").isNotNull()).distinct()
-    laps = lap_times.where(F.col("milliseconds").isNotNull()).join(years, "raceId")
+    laps = fastest_lap_per_race(lap_times).join(years, "raceId")
     best = F.min(F.struct("milliseconds", "raceId", "driverId", "lap")).alias("_b")
     return laps.groupBy("year").agg(best).select(
         "year", F.col("_b.raceId").alias("raceId"), F.col("_b.driverId").alias("driverId"),
@@ -277,12 +281,14 @@ def race_circuits(races: DataFrame) -> DataFrame:
 
 def best_lap_by_driver_at_circuit(lap_times: DataFrame, races: DataFrame) -> DataFrame:
     """Each driver's best lap at each circuit over all races held there, and
-    the number of those races the driver has laps in."""
-    laps = lap_times.join(race_circuits(races), "raceId")
-    laps = laps.where(F.col("circuitId").isNotNull() & F.col("driverId").isNotNull())
-    return (laps.groupBy("circuitId", "driverId")
-            .agg(F.min("milliseconds").alias("best_milliseconds"),
-                 F.count_distinct("raceId").alias("races_driven"))
+    the number of those races the driver has laps in.  Laps are reduced to one
+    row per race and driver before they are joined with the circuits."""
+    per_race = (lap_times.where(F.col("driverId").isNotNull()).groupBy("raceId", "driverId")
+                .agg(F.min("milliseconds").alias("_best")))
+    held = race_circuits(races).where(F.col("circuitId").isNotNull())
+    return (per_race.join(held, "raceId").groupBy("circuitId", "driverId")
+            .agg(F.min("_best").alias("best_milliseconds"),
+                 F.count("raceId").alias("races_driven"))
             .where(F.col("best_milliseconds").isNotNull()))
 
 

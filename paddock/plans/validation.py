@@ -94,19 +94,30 @@ def orphan_references(tables: Mapping[str, DataFrame],
     """One row per reference: rows whose non-NULL id is absent from the
     parent (``orphan_rows``, repeats counted) and distinct such ids
     (``orphan_ids``).  Zero rows still give a row of zeros."""
-    parts = []
+    checks: dict[str, list[tuple[str, str]]] = {}
     for child, column, parent in references:
-        parent_key = entity(parent).key
-        per_id = (tables[child].where(F.col(column).isNotNull())
-                  .groupBy(F.col(column).alias("_id")).agg(F.count(F.lit(1)).alias("_n")))
-        keys = tables[parent].select(F.col(parent_key).alias("_id")).distinct()
-        orphans = per_id.join(keys, "_id", "left_anti")
-        parts.append(orphans.agg(
-            F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("orphan_rows"),
-            F.count(F.lit(1)).alias("orphan_ids"))
-            .select(F.lit(child).alias("table_name"), F.lit(column).alias("column_name"),
-                    F.lit(parent).alias("parent_table"), "orphan_rows", "orphan_ids"))
-    return _union_all(parts)
+        checks.setdefault(child, []).append((column, parent))
+    # One scan per child counts the ids of all its references together.
+    counted = _union_all([
+        tables[child].select(F.inline(F.array(*[
+            F.struct(F.lit(child).alias("table_name"), F.lit(column).alias("column_name"),
+                     F.lit(parent).alias("parent_table"),
+                     F.col(column).cast("bigint").alias("_id")) for column, parent in columns])))
+        .where(F.col("_id").isNotNull())
+        .groupBy("table_name", "column_name", "parent_table", "_id")
+        .agg(F.count(F.lit(1)).alias("_n")) for child, columns in checks.items()])
+    keys = _union_all([
+        tables[parent].select(F.lit(parent).alias("parent_table"),
+                              F.col(entity(parent).key).cast("bigint").alias("_id")).distinct()
+        for parent in sorted({parent for _, _, parent in references})])
+    orphans = (counted.join(keys, ["parent_table", "_id"], "left_anti")
+               .groupBy("table_name", "column_name", "parent_table")
+               .agg(F.sum("_n").alias("_rows"), F.count(F.lit(1)).alias("_ids")))
+    names = ["table_name", "column_name", "parent_table"]
+    every = counted.sparkSession.createDataFrame(list(references), names)
+    return every.join(orphans, names, "left").select(
+        *names, F.coalesce("_rows", F.lit(0)).alias("orphan_rows"),
+        F.coalesce("_ids", F.lit(0)).alias("orphan_ids"))
 
 
 def duplicate_keys(tables: Mapping[str, DataFrame], names: Sequence[str] = KEYED_TABLES) -> DataFrame:
@@ -116,12 +127,14 @@ def duplicate_keys(tables: Mapping[str, DataFrame], names: Sequence[str] = KEYED
     for name in names:
         df = tables[name]
         key = df.columns[0]
-        # Identical rows are combined first; then versions and copies per key.
-        rows = (df.where(F.col(key).isNotNull()).groupBy(*df.columns)
+        # Only the rows of repeated keys are compared as a whole.
+        repeated = (df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+                    .where(F.col("_n") >= 2).select(key))
+        rows = (df.join(repeated, key, "left_semi").groupBy(*df.columns)
                 .agg(F.count(F.lit(1)).alias("_copies")))
         per_key = rows.groupBy(F.col(key).alias("_k")).agg(
             F.sum("_copies").alias("row_count"), F.count(F.lit(1)).alias("versions"))
-        parts.append(per_key.where(F.col("row_count") >= 2).select(
+        parts.append(per_key.select(
             F.lit(name).alias("table_name"), F.col("_k").cast("bigint").alias("key_value"),
             F.col("row_count").cast("bigint").alias("row_count"), "versions"))
     return _union_all(parts)

@@ -29,8 +29,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
-from paddock.operators.ordering import dense_ids_counted, expand_counted
-from paddock.operators.relational import except_all, null_safe_join_condition
+from paddock.operators.ordering import dense_ids_counted, expand_counted, surplus_rows
+from paddock.operators.relational import null_safe_join_condition
 from paddock.plans.entities import GOLD, GOLD_PROMOTED, RAW_TABLES, SILVER, Entity, entity
 from paddock.plans.silver import GENERATED_IDS, clean, clean_pit_stops
 from paddock.sources.files import read_extract, write_snapshot
@@ -209,7 +209,7 @@ class Warehouse:
             write_snapshot(extract, path)
             extract = self.spark.read.parquet(path)
         stored_loads = self.stored_load_ids(layer, ent)
-        new = extract if not stored_loads else except_all(extract, self.read(layer, ent))
+        new = extract if not stored_loads else surplus_rows(extract, self.read(layer, ent))
         added = self._insert(layer, ent, new, load_id)
         if snapshot and layer == GOLD:
             write_snapshot(self.read(layer, ent), self.snapshot_path(layer, ent))
@@ -231,11 +231,13 @@ class Warehouse:
             return added
 
         stored = self.read(layer, ent, with_load_id=True)
-        runs = checkpoint_frame(id_runs(extract.select(*data_cols), stored, data_cols, gen))
+        # Rows that the extract lacks are left out, so what is written follows the
+        # extract and not the table.
+        runs = checkpoint_frame(id_runs(extract.select(*data_cols), stored, data_cols, gen)
+                                .where(F.col("_need") > 0))
         is_stored = F.col(LOAD_ID).isNotNull()
-        top, broken = runs.agg(
-            F.max("_hi"),
-            F.count_if(is_stored & (F.col("_hi") - F.col("_lo") + 1 != F.col("_len")))).first()
+        top = stored.agg(F.max(gen)).first()[0]
+        broken = runs.where(is_stored & (F.col("_hi") - F.col("_lo") + 1 != F.col("_len"))).count()
         start = 0 if top is None else int(top) + 1
         counted = (runs.where(~is_stored & (F.col("_need") > F.col("_have")))
                    .select(*data_cols, (F.col("_need") - F.col("_have")).alias("_m")))
@@ -300,7 +302,7 @@ class Warehouse:
             silver = silver.where(F.col(LOAD_ID) > silver_mark)
             gold = gold.where(F.col(LOAD_ID) > gold_mark)
         silver, gold = silver.select(*ent.columns), gold.select(*ent.columns)
-        new = except_all(silver, gold) if (done or self.stored_load_ids(GOLD, ent)) else silver
+        new = surplus_rows(silver, gold) if (done or self.stored_load_ids(GOLD, ent)) else silver
         added = self._insert(GOLD, ent, new, load_id)
         if snapshot:
             write_snapshot(self.read(GOLD, ent), self.snapshot_path(GOLD, ent))

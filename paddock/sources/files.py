@@ -31,6 +31,18 @@ def read_csv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFra
     return spark.read.csv(path, header=True).select(*columns)
 
 
+def read_csv_exact(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
+    """Every cell of a headered CSV as text, exactly as written: doubled quotes,
+    line breaks inside quotes and outer spaces are kept.  Empty cells, quoted or
+    not, are NULL.
+
+    With ``multiline`` each file is read by one task.  Switch it off for large
+    tables of numbers and codes, whose files can then be split.
+    """
+    df = spark.read.csv(path, header=True, multiLine=multiline, escape='"')
+    return df.select(*[F.nullif(F.col(f"`{c}`"), F.lit("")).alias(c) for c in df.columns])
+
+
 def read_extract(spark: SparkSession, folder: str, name: str, fmt: str = "parquet",
                  columns: list[str] | None = None) -> DataFrame:
     """The raw extract ``<folder>/<name>.<fmt>``.  CSV is read as text by
