@@ -1,7 +1,8 @@
 """Personal data in texts: fixed formats, and identifiers found by their context.
 
 Four kinds have a format of their own and are found by pattern and checksum.
-They also seed a search for identifiers that have none: the words before a known
+They also seed a search for identifiers that have none, as do long hexadecimal
+keys behind a label, such as access tokens.  The label or the words before a known
 entity form a lexical pattern, patterns and the values they introduce form a
 graph, and Spark scores both in turns.  A pattern is trusted as far as the values
 that it introduces are, and a value as far as its best pattern.  Values with a
@@ -29,6 +30,11 @@ _DOTTED = re.compile(r"[0-9]++(?:\.[0-9]++)*+")
 _DIGITS = re.compile(r"[0-9]++(?:[\x20-][0-9]++)*+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _NUMBER = re.compile(r"[0-9]++")
+#: What gives a value its name: a word with a colon or an equals sign.
+_LABEL = re.compile(r"([^\W\d]\w*)\s*[:=]\s*[\"'(\[]*\Z")
+_OWN_LABEL = re.compile(r"[^\W\d]\w{2,}[:=](?!/)")
+#: A random key: known as an identifier when a label introduces it.
+_KEY = r"^(?=.*[0-9])(?=.*[A-Fa-f])[0-9A-Fa-f]{16,}$"
 _EDGES = "\"'`.,;:!?()[]{}<>=«»“”"
 #: A value longer than this is not an identifier.
 _LONGEST = 80
@@ -77,13 +83,15 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
 
 
 def _token(text: str, start: int, end: int) -> tuple[int, int]:
-    """The value around a place: what stands between white space, without the
-    punctuation and brackets at its ends."""
+    """The value around a place: what stands between white space or quotation
+    marks, without its label and the punctuation and brackets at its ends."""
     low, high = max(0, start - _LONGEST), min(len(text), end + _LONGEST)
-    while start > low and not text[start - 1].isspace():
+    while start > low and not (text[start - 1].isspace() or text[start - 1] == '"'):
         start -= 1
-    while end < high and not text[end].isspace():
+    while end < high and not (text[end].isspace() or text[end] == '"'):
         end += 1
+    if label := _OWN_LABEL.match(text, start, end):
+        start = label.end()
     while start < end and text[start] in _EDGES:
         start += 1
     while end > start and text[end - 1] in _EDGES:
@@ -92,8 +100,12 @@ def _token(text: str, start: int, end: int) -> tuple[int, int]:
 
 
 def _pattern(text: str, start: int) -> str:
-    """The two words before a place, in lower case, digits as 0."""
-    words = re.findall(r"\w+", text[max(0, start - 60):start].lower())
+    """The label of a place, or else the two words before it, in lower case,
+    digits as 0."""
+    before = text[max(0, start - 60):start].lower()
+    if label := _LABEL.search(before):
+        return _NUMBER.sub("0", label[1]) + ":"
+    words = re.findall(r"\w+", before)
     return _NUMBER.sub("0", " ".join(words[-2:]))
 
 
@@ -125,9 +137,11 @@ def trusted_patterns(found: DataFrame, rounds: int, trust: float, support: int)
     ``found`` has ``pattern``, ``value`` and ``seed``.  In each round a pattern's
     score is the mean trust in its distinct values, and a value that is no seed is
     trusted like its best pattern that has at least ``support`` trusted values.
+    Keys that a label introduces count as known.
     """
+    known = F.col("seed") | (F.col("pattern").endswith(":") & F.col("value").rlike(_KEY))
     graph = checkpoint_frame(found.where("pattern <> ''").groupBy("pattern", "value")
-                             .agg(F.max("seed").cast("double").alias("seed")))
+                             .agg(F.max(known).cast("double").alias("seed")))
     values = graph.groupBy("value").agg(F.max("seed").alias("score"))
     patterns = None
     for _ in range(rounds):

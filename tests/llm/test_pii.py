@@ -53,6 +53,19 @@ def test_context_finds_identifiers_without_a_format(spark):
         assert extra == (re.findall(r"ID-\d+", text) if "ID-" in text else [])
 
 
+def test_labels_of_keys_find_other_values(spark):
+    rng = random.Random(4)
+    keys = [f"a{rng.getrandbits(156):039x}" for _ in range(12)]
+    texts = [f'Set token = "{key}" first' for key in keys[:6]]
+    texts += ["Then token=qx-48213, and go", "The token: 99-1234-7", 'see token="zz90817"###']
+    texts += [f"It broke after commit {key} last week" for key in keys[6:]]
+    texts += ["page = 1234 of the book", "at https://example.com/12345 it says"]
+    found = find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    got = {row.doc_id: [texts[row.doc_id][s.start:s.end] for s in row.spans] for row in found.collect()}
+    expected = [[key] for key in keys[:6]] + [["qx-48213"], ["99-1234-7"], ["zz90817"]] + [[]] * 8
+    assert got == dict(enumerate(expected))
+
+
 def test_odd_rows(spark):
     texts = [(1, None), (2, ""), (None, "a@b.cc 1.2.3.4"), (3, "𝒳 a@b.cc"), (3, "𝒳 a@b.cc"),
              (4, "no data here " * 20_000)]
