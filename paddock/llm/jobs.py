@@ -116,8 +116,8 @@ def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents without the lines that their source repeats on a tenth of its pages."""
-    return drop_repeated_lines(_table(spark, data_dir, "documents"), max_share=0.1)
+    """The documents without the lines that their source repeats on a fiftieth of its pages."""
+    return drop_repeated_lines(_table(spark, data_dir, "documents"), max_share=0.02)
 
 
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,41 +9,47 @@ from paddock.sources.storage import checkpoint_frame
 
 #: Repeated lines that are sent to all tasks (8 bytes each); more are joined by site.
 BROADCAST_LINES = 1_000_000
+#: Pages rarely share a line of so many characters by chance.
+LONG_LINE = 60
 
 
-def _line_keys(text):
-    return F.transform(F.split(text, "\n", -1), lambda line: F.xxhash64(line))
+def _line_key(line):
+    """A hash of the line, odd when the line is long."""
+    return F.xxhash64(line).bitwiseAND(-2).bitwiseOR((F.length(line) >= LONG_LINE).cast("bigint"))
 
 
 def repeated_lines(docs: DataFrame, max_share: float, min_pages: int,
                    site_col: str = "source", text_col: str = "text") -> DataFrame:
     """(site, lines): the keys of the lines on more than ``max_share`` of a
-    site's pages, and on at least ``min_pages``.  Pages of equal text count once,
-    so copies of a page do not make its lines look like boilerplate."""
+    site's pages, or half that share for long lines, and on at least
+    ``min_pages``.  Pages of equal text count once, so copies of a page do not
+    make its lines look like boilerplate."""
     site, text = F.col(site_col).alias("site"), F.col(text_col)
-    blank = F.xxhash64(F.lit(""))
+    blank = _line_key(F.lit(""))
     # a null among a page's lines stands for the page itself
     keys = F.array_union(F.array(F.lit(None).cast("bigint")),
-                         F.filter(_line_keys(text), lambda key: key != blank))
+                         F.filter(F.transform(F.split(text, "\n", -1), _line_key), lambda key: key != blank))
     counts = (docs.where(text.isNotNull())
               .select(site, F.xxhash64(text).alias("page"), F.explode(keys).alias("line"))
               .distinct().groupBy("site", "line").agg(F.count("*").alias("pages"))
               .where(F.col("pages") >= min_pages))
     totals = counts.where("line is null").select(F.col("site").alias("of"), F.col("pages").alias("total"))
     return (counts.where("line is not null").join(totals, F.col("site").eqNullSafe(F.col("of")))
-            .where(F.col("pages") > max_share * F.col("total"))
+            .where(F.col("pages") * (1 + F.col("line").bitwiseAND(1)) > max_share * F.col("total"))
             .groupBy("site").agg(F.collect_list("line").alias("lines")))
 
 
-def drop_repeated_lines(docs: DataFrame, max_share: float = 0.1, min_pages: int = 5,
+def drop_repeated_lines(docs: DataFrame, max_share: float = 0.02, min_pages: int = 2,
                         site_col: str = "source", text_col: str = "text") -> DataFrame:
     """Returns ``docs`` with its own columns and every row, the text without the
     lines that its site repeats (see ``repeated_lines``).
 
     A line is what stands between line feeds; blank lines always stay.  Null
     texts stay null, pages without a site form one site, and a page of repeated
-    lines only becomes an empty text.  A site's list is short: it holds at most
-    ``1 / max_share`` times the lines of an average page.
+    lines only becomes an empty text.  Passages inside lines, and lines that only
+    different sites share, stay.  On a small site two pages are a large share, so
+    what they have in common goes from both.  A site's list is short: it holds at
+    most ``2 / max_share`` times the lines of an average page.
     """
     sites = checkpoint_frame(repeated_lines(docs, max_share, min_pages, site_col, text_col))
     sites = sites.select(F.struct("site", "lines").alias("_repeated_lines"))
@@ -52,7 +58,7 @@ def drop_repeated_lines(docs: DataFrame, max_share: float = 0.1, min_pages: int
         sites = F.broadcast(sites)
     text = F.col(text_col)
     kept = F.array_join(F.filter(F.split(text, "\n", -1),
-                                 lambda line: ~F.array_contains(lines, F.xxhash64(line))), "\n")
+                                 lambda line: ~F.array_contains(lines, _line_key(line))), "\n")
     joined = docs.join(sites, F.col(site_col).eqNullSafe(F.col("_repeated_lines.site")), "left")
     return (joined.withColumn(text_col, F.when(lines.isNull(), text).otherwise(kept))
             .select(*docs.columns))

@@ -37,3 +37,16 @@ def test_lines_of_a_site(spark):
         assert sorted([(r.doc_id, r.text, r.source) for r in got.collect()], key=repr) == sorted(
             brute_force(docs, share, least), key=repr)
     assert drop_repeated_lines(frame.limit(0)).collect() == []
+
+
+def test_rarely_repeated_lines_go_and_clean_lines_stay(spark):
+    passage = "a passage of many words that this site puts on some of its pages " * 5
+    docs = [(i, "\n".join([f"page {i} says this", *["menu"] * (i % 30 == 0), *[passage] * (i % 60 == 1),
+                           *["chance"] * (i % 60 == 2), f"and ends so {i // 2}"]), "large") for i in range(300)]
+    docs += [(500 + i, f"short page {i}\nall rights", "small") for i in range(3)]
+    docs += [(600, "all rights\nalone", "one page"), (601, passage, "one passage")]
+    got = {r.doc_id: r.text for r in drop_repeated_lines(
+        spark.createDataFrame(docs, "doc_id long, text string, source string")).collect()}
+    gone = {"large": {"menu", passage}, "small": {"all rights"}}
+    assert got == {i: "\n".join(x for x in text.split("\n") if x not in gone.get(site, ()))
+                   for i, text, site in docs}
