@@ -5,13 +5,16 @@ They also seed a search for identifiers that have none, as do long hexadecimal
 keys behind a label, such as access tokens.  The label or the words before a known
 entity form a lexical pattern, patterns and the values they introduce form a
 graph, and Spark scores both in turns.  A pattern is trusted as far as the values
-that it introduces are, and a value as far as its best pattern.  Values with a
-digit that trusted patterns introduce are identifiers, whatever their format.
+that it introduces are, and a value as far as its best pattern.  What a trusted
+label introduces is an identifier, whatever its format and length.  Trusted words
+without a label are less certain, so only values with at least four digits and at
+most 80 characters count behind them.
 """
 
 from __future__ import annotations
 
 import re
+from itertools import takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -32,11 +35,14 @@ _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _NUMBER = re.compile(r"[0-9]++")
 #: What gives a value its name: a word with a colon or an equals sign.
 _LABEL = re.compile(r"([^\W\d]\w*)\s*[:=]\s*[\"'(\[]*\Z")
+#: Where a labelled value may start.
+_SIGN = re.compile(r"(?<=[\w\s])[:=](?!//)\s*+[(\[]*+[\"']?+")
+_VALUE = re.compile(r"[^\s\"]*+")
 _OWN_LABEL = re.compile(r"[^\W\d]\w{2,}[:=](?!/)")
 #: A random key: known as an identifier when a label introduces it.
 _KEY = r"^(?=.*[0-9])(?=.*[A-Fa-f])[0-9A-Fa-f]{16,}$"
 _EDGES = "\"'`.,;:!?()[]{}<>=«»“”"
-#: A value longer than this is not an identifier.
+#: A value without a label that is longer than this is not an identifier.
 _LONGEST = 80
 _SCHEMA = ("row bigint, doc_id {id}, spans array<struct<start:int,kind:int,end:int>>, "
            "found array<struct<start:int,end:int,pattern:string,value:string,seed:boolean>>")
@@ -92,6 +98,10 @@ def _token(text: str, start: int, end: int) -> tuple[int, int]:
         end += 1
     if label := _OWN_LABEL.match(text, start, end):
         start = label.end()
+    return _trim(text, start, end)
+
+
+def _trim(text: str, start: int, end: int) -> tuple[int, int]:
     while start < end and text[start] in _EDGES:
         start += 1
     while end > start and text[end - 1] in _EDGES:
@@ -109,12 +119,42 @@ def _pattern(text: str, start: int) -> str:
     return _NUMBER.sub("0", " ".join(words[-2:]))
 
 
+def _labelled(text: str, spans: list[tuple[int, int, int]]) -> list[tuple]:
+    """(start, end, pattern, value, seed) of all values behind a label that are
+    no known entity.  The label stands at the start of a word.  Digits amid a
+    longer key can look like a known entity by chance."""
+    out = []
+    done = first = 0
+
+    def known(start, end, span):
+        low, _, high = span
+        return low <= start and end <= high or not (
+            text[max(start, low - 1):low].isalnum() or text[high:min(end, high + 1)].isalnum())
+
+    for sign in _SIGN.finditer(text):
+        if sign.start() < done:
+            continue
+        low = max(0, sign.end() - 60)
+        label = _LABEL.search(text[low:sign.end()])
+        if not label or (at := low + label.start()) and not (text[at - 1].isspace() or text[at - 1] in _EDGES):
+            continue
+        done = _VALUE.match(text, sign.end()).end()
+        start, end = _trim(text, sign.end(), done)
+        while first < len(spans) and spans[first][2] <= start:
+            first += 1
+        over = takewhile(lambda span: span[0] < end, map(spans.__getitem__, range(first, len(spans))))
+        if start < end and not any(known(start, end, span) for span in over if span[2] > start):
+            out.append((start, end, _pattern(text, sign.end()), text[start:end], False))
+    return out
+
+
 def candidates(text: str, spans: list[tuple[int, int, int]]) -> list[tuple]:
-    """(start, end, pattern, value, seed) of the known entities, and of every
-    other value with at least four digits."""
+    """(start, end, pattern, value, seed) of the known entities, of every other
+    value behind a label, and of the remaining values with at least four digits."""
     out = [(start, end, _pattern(text, start), text[start:end], True) for start, _, end in spans]
+    out += _labelled(text, spans)
     done = 0
-    taken = iter(sorted((s, e) for s, _, e in spans))
+    taken = iter(sorted(c[:2] for c in out))
     span = next(taken, None)
     for digits in _NUMBER.finditer(text):
         if digits.start() < done:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 import re
 
-from paddock.llm.pii import KINDS, base_spans, find_personal_data
+from paddock.llm.pii import KINDS, base_spans, candidates, find_personal_data
 
 PATTERNS = (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
             r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
@@ -66,6 +66,28 @@ def test_labels_of_keys_find_other_values(spark):
     assert got == dict(enumerate(expected))
 
 
+def test_labelled_values_of_any_length_and_without_digits(spark):
+    # made-up keys, a web token and passwords
+    rng = random.Random(6)
+    values = [f"a{rng.getrandbits(156):039x}" for _ in range(12)]
+    values += [".".join("".join(rng.choices("abcXYZ_-059", k=n)) + "x" for n in (36, 120, 43)),
+               "correct-horse", "zz9", "/slash/4"]
+    texts = [f"Set {label}{value}{end} first" for value, (label, end) in
+             zip(values, [("token = ", ","), ('token="', '"'), ("(token: ", ")"), ("token=", "")] * 4)]
+    clean = ["Please note: the page is long", "See https://example.com/token and go: now", "at 10:30 or x = y",
+             'An empty token="" here']
+    found = find_personal_data(spark.createDataFrame(list(enumerate(texts + clean)), "doc_id long, text string"))
+    got = {row.doc_id: [(texts + clean)[row.doc_id][s.start:s.end] for s in row.spans
+                        if KINDS[s.kind] == "identifier"] for row in found.collect()}
+    assert got == dict(enumerate([[value] for value in values] + [[]] * len(clean)))
+
+
+def test_candidates_of_long_texts():
+    for long in ("a:" * 150_000, "a: " * 100_000, "a" * 300_000 + ":1", ": " * 150_000, "a=" + "1.b" * 100_000,
+                 "a: 1.2.3.4 " * 50_000):
+        candidates(long, base_spans(long))
+
+
 def test_odd_rows(spark):
     texts = [(1, None), (2, ""), (None, "a@b.cc 1.2.3.4"), (3, "𝒳 a@b.cc"), (3, "𝒳 a@b.cc"),
              (4, "no data here " * 20_000)]
