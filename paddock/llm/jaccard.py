@@ -5,7 +5,7 @@ fragments.  Two sets with similarity t differ in at most
 ``(1 - t) / (1 + t) * (|A| + |B|)`` n-grams, so with more fragments than that,
 some hold the same n-grams in both sets.  Documents that share a whole fragment
 are therefore the only candidates, and none is missed.  Candidates meet in
-blocks, where the overlap is counted fragment by fragment and summed per pair.
+blocks, where the overlap of every pair is counted on the whole sets.
 
 The same bound holds when the n-grams that very many documents share are left
 out of all fragments.  Then a common passage does not make candidates of
@@ -141,8 +141,8 @@ def _without(grams: np.ndarray, common: np.ndarray) -> np.ndarray:
 
 
 def overlaps(sets: list[np.ndarray]) -> np.ndarray:
-    """The number of common n-grams of every pair of the given sets: partial
-    overlaps counted in one fragment after another, and summed."""
+    """The number of common n-grams of every pair of the given sets, counted
+    on one slice of their shared n-grams after another, and summed."""
     total = np.zeros((len(sets), len(sets)), dtype=np.float64)
     owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
     values = np.concatenate(sets)
