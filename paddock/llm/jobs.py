@@ -14,6 +14,7 @@ from paddock.llm.jaccard import jaccard_classes
 from paddock.llm.lines import drop_repeated_lines
 from paddock.llm.mixing import mix_sources
 from paddock.llm.pii import KINDS, find_personal_data
+from paddock.llm.runs import with_runs
 from paddock.llm.tokens import count_tokens, ranked_vocabulary
 from paddock.llm.toxicity import Model, fit_toxicity, score_toxicity
 
@@ -125,3 +126,19 @@ def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     reading none more than twice as often as another allows."""
     return mix_sources(_table(spark, data_dir, "documents"), max_repeats=2.0).select(
         "doc_id", "source", "mix_pass", "mix_position")
+
+
+def longest_runs(docs: DataFrame) -> DataFrame:
+    """Per document, its periodic runs of words: how many, the one with the most
+    periods, and digests of all runs and of the text with each run cut to one period."""
+    found = with_runs(docs.select("doc_id", "text"))
+    longest = F.reduce("runs", F.get("runs", F.lit(0)), lambda best, run: F.when(
+        run["length"] * best["period"] > best["length"] * run["period"], run).otherwise(best))
+    lines = F.transform("runs", lambda run: F.concat(F.concat_ws(",", *(
+        run[name].cast("string") for name in ("start", "length", "period"))), F.lit("\n")))
+    found = found.withColumn("longest", longest)
+    return found.select(
+        "doc_id", F.size("runs").cast("bigint").alias("n_runs"), "longest.start", "longest.length", "longest.period",
+        F.floor(1000 * F.col("longest.length") / F.col("longest.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"))
