@@ -11,6 +11,7 @@ from paddock.llm.chat import rotate_perspectives
 from paddock.llm.decontaminate import find_passages
 from paddock.llm.html import extract_main_text
 from paddock.llm.jaccard import jaccard_classes
+from paddock.llm.licenses import with_licenses
 from paddock.llm.lines import drop_repeated_lines
 from paddock.llm.mixing import mix_sources
 from paddock.llm.pii import KINDS, find_personal_data
@@ -142,3 +143,20 @@ def longest_runs(docs: DataFrame) -> DataFrame:
         F.floor(1000 * F.col("longest.length") / F.col("longest.period")).alias("exponent_milli"),
         F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
         F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how often and where the fixed phrases of licences stand, and the
+    labels of all licences it names."""
+    found = with_licenses(_table(spark, data_dir, "documents"))
+    phrases = F.filter("notices", lambda notice: notice["form"] == "phrase")
+    counted = F.filter("notices", lambda notice: notice["kept"] | (notice["form"] == "phrase"))
+
+    def labels(notices):
+        return F.array_join(F.array_sort(F.array_distinct(notices["label"])), ",")
+
+    starts = phrases["start"]
+    return found.select("doc_id", "n_words", F.size(phrases).cast("bigint").alias("n_base"),
+                        F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
+                        labels(phrases).alias("base_labels"), labels(counted).alias("labels"),
+                        F.col("license_score").alias("score"))
