@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from paddock.llm import quality
 from paddock.llm.chat import rotate_perspectives
+from paddock.llm.collocations import top_collocations
 from paddock.llm.decontaminate import find_passages
 from paddock.llm.html import extract_main_text
 from paddock.llm.jaccard import jaccard_classes
@@ -160,3 +161,8 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
                         F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
                         labels(phrases).alias("base_labels"), labels(counted).alias("labels"),
                         F.col("license_score").alias("score"))
+
+
+def phrases_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return top_collocations(_table(spark, data_dir, "documents"), top=2000)
