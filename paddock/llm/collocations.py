@@ -24,7 +24,7 @@ from paddock.operators.grouped import top_k_per_group
 from paddock.sources.storage import checkpoint_frame
 
 #: Bytes of text whose phrases are counted together before they leave a task.
-PART = 8 << 20
+PART = 4 << 20
 #: Entries (one byte each) of the table that tells the tasks which pairs to extend.
 SLOTS = 1 << 22
 SCALE = 1_000_000
