@@ -20,9 +20,7 @@ from pyspark.sql import SparkSession
 
 from paddock import jobs
 from paddock.plans.entities import ENTITIES
-from paddock.plans.silver import declared_columns
 from paddock.plans.warehouse import Warehouse
-from paddock.sources.files import read_extract
 
 
 def _reports() -> dict:
@@ -83,14 +81,7 @@ def main(argv: list[str] | None = None) -> int:
         loaded = wh.full_load(args.raw, fmt=args.format)
         loaded.show(loaded.count(), truncate=False)
     elif args.command == "load":
-        cols = None
-        if args.format == "csv":
-            # CSV is read as text by header name; sprint results keep their
-            # source header for the id.
-            cols = [c if c != "sprintResultsId" else "resultId"
-                    for c in declared_columns(args.table)]
-        load_id, added = wh.load_silver(args.table, read_extract(spark, args.raw, args.table,
-                                                                 args.format, cols))
+        load_id, added = wh.load_file(args.table, args.raw, args.format)
         print(f"{wh.label('silver', args.table)}: load {load_id} added {added} rows")
     elif args.command == "promote":
         load_id, added = wh.promote(args.table)

@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
 from datetime import datetime, timezone
 
@@ -33,8 +33,8 @@ from paddock.operators.ordering import dense_ids_counted, expand_counted, surplu
 from paddock.operators.relational import null_safe_join_condition
 from paddock.plans.entities import GOLD, GOLD_PROMOTED, RAW_TABLES, SILVER, Entity, entity
 from paddock.plans.silver import GENERATED_IDS, clean, clean_pit_stops
-from paddock.sources.files import read_extract, write_snapshot
-from paddock.sources.storage import checkpoint_frame
+from paddock.sources.files import read_extract, stage_csv, write_snapshot
+from paddock.sources.storage import checkpoint_frame, scratch_dir
 
 LOAD_ID = "_load_id"
 
@@ -273,6 +273,15 @@ class Warehouse:
             cleaned = clean(name, raw)
         return self.append_extract(SILVER, name, cleaned)
 
+    def load_file(self, name: str, raw_dir: str, fmt: str = "parquet") -> tuple[int, int]:
+        """Loads the extract ``<raw_dir>/<name>.<fmt>`` into its silver table.  CSV is
+        first copied to the shared scratch folder, so a malformed record stops the load
+        before it touches table or snapshot."""
+        if fmt == "csv":
+            staged = f"{scratch_dir(self.spark, 'staged')}/{name}"
+            return self.load_silver(name, stage_csv(self.spark, f"{raw_dir.rstrip('/')}/{name}.csv", staged))
+        return self.load_silver(name, read_extract(self.spark, raw_dir, name, fmt))
+
     def promote(self, name: str, snapshot: bool = True) -> tuple[int, int]:
         """Promotes the silver table unchanged into its gold table: appends the
         silver rows gold lacks (copies counted) and exports the whole gold
@@ -325,9 +334,11 @@ class Warehouse:
 
     # -------------------------------------------------------------- full load
     def full_load(self, raw_dir: str, fmt: str = "parquet",
-                  on_step: Callable[[str], None] | None = None, parallelism: int = 4) -> DataFrame:
-        """Loads every raw extract into silver (races before pit stops), then
-        promotes the gold tables (each after its silver load).
+                  on_step: Callable[[str], None] | None = None, parallelism: int = 4,
+                  tables: Sequence[str] = RAW_TABLES,
+                  promoted: Sequence[str] = GOLD_PROMOTED) -> DataFrame:
+        """Loads the raw extracts of ``tables`` into silver (races before pit stops),
+        then promotes those in ``promoted`` to gold (each after its silver load).
 
         Independent tables load concurrently, as separate Spark jobs of one
         session, so small tables do not leave the cluster idle.  ``on_step``
@@ -339,19 +350,14 @@ class Warehouse:
             self.create_namespace(layer)
 
         def silver_job(name: str) -> None:
-            cols = None
-            if fmt == "csv":
-                gen = GENERATED_IDS.get(name)
-                cols = [("resultId" if c == "sprintResultsId" else c)
-                        for c in entity(name).columns if c != gen]
-            self.load_silver(name, read_extract(self.spark, raw_dir, name, fmt, cols))
+            self.load_file(name, raw_dir, fmt)
 
         written: list[tuple[str, str]] = []
         pool = ThreadPoolExecutor(max_workers=max(1, parallelism))
         try:
             pending = {}
-            for name in RAW_TABLES:
-                if name != "pit_stops":
+            for name in tables:
+                if name != "pit_stops" or "races" not in tables:
                     pending[pool.submit(silver_job, name)] = (SILVER, name)
             while pending:
                 done, _ = wait(pending, return_when=FIRST_COMPLETED)
@@ -361,13 +367,13 @@ class Warehouse:
                     written.append((layer, name))
                     if on_step:
                         on_step(self.label(layer, name))
-                    if layer == SILVER and name == "races":
+                    if layer == SILVER and name == "races" and "pit_stops" in tables:
                         pending[pool.submit(silver_job, "pit_stops")] = (SILVER, "pit_stops")
-                    if layer == SILVER and name in GOLD_PROMOTED:
+                    if layer == SILVER and name in promoted:
                         pending[pool.submit(self.promote, name)] = (GOLD, name)
         finally:
             pool.shutdown(wait=True, cancel_futures=True)
-        order = [(SILVER, n) for n in RAW_TABLES] + [(GOLD, n) for n in GOLD_PROMOTED]
+        order = [(SILVER, n) for n in tables] + [(GOLD, n) for n in promoted]
         return self.row_counts([t for t in order if t in written])
 
     def row_counts(self, tables: Iterable[tuple[str, str]]) -> DataFrame:

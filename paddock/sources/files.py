@@ -5,55 +5,68 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
+def _breaks_lines(spark: SparkSession, path: str) -> bool:
+    """Whether a cell of the CSV may hold a line break: some line then has an odd
+    number of quotes.  Files without such cells can be split over tasks."""
+    line = F.col("value")
+    quotes = F.length(line) - F.length(F.replace(line, F.lit('"'), F.lit("")))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+
+
+def _quoted_csv(spark: SparkSession, path: str, multiline: bool | None = None) -> DataFrameReader:
+    """Reads headered CSV in its usual dialect: quotes within quotes are doubled, and
+    a backslash is a character like any other."""
+    multiline = _breaks_lines(spark, path) if multiline is None else multiline
+    return spark.read.options(header=True, escape='"', multiLine=multiline)
+
+
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     """A headered CSV with inferred column types (one extra pass over the
-    file).  Prefer :func:`read_csv_text` for loads."""
-    return spark.read.csv(path, header=True, inferSchema=True)
+    file).  Loads and profiles use :func:`read_csv_exact`."""
+    return _quoted_csv(spark, path).csv(path, inferSchema=True)
 
 
 def read_csv_typed(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """A headered CSV read with a given schema; cells that do not parse
     become NULL (permissive mode), and no inference pass runs."""
-    return spark.read.schema(schema).option("mode", "PERMISSIVE").csv(path, header=True)
+    return _quoted_csv(spark, path).schema(schema).option("mode", "PERMISSIVE").csv(path)
 
 
-def read_csv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """A headered CSV with every column read as text, so the cleaning rules
-    see the raw cells (markers and empty cells stay distinguishable)."""
-    # Without a schema, columns are text and named by the header, so their order
-    # in the file does not matter.  An unquoted empty cell reads as NULL and a
-    # quoted one ("") as the empty string.
-    return spark.read.csv(path, header=True).select(*columns)
+def read_csv_exact(spark: SparkSession, path: str, multiline: bool | None = None) -> DataFrame:
+    """Every cell of a headered CSV as text, exactly as written: commas, doubled
+    quotes, line breaks inside quotes and outer spaces are kept.  Empty cells, quoted
+    or not, are NULL.
 
-
-def read_csv_exact(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
-    """Every cell of a headered CSV as text, exactly as written: doubled quotes,
-    line breaks inside quotes and outer spaces are kept.  Empty cells, quoted or
-    not, are NULL.
-
-    With ``multiline`` each file is read by one task.  Switch it off for large
-    tables of numbers and codes, whose files can then be split.
+    A record with more or fewer cells than the header fails the job, as does a part
+    file with another header.  A file with line breaks in its cells is read by one task,
+    any other is split; ``multiline`` says which it is where the caller knows, and saves
+    the search for such cells.
     """
-    df = spark.read.csv(path, header=True, multiLine=multiline, escape='"')
+    reader = _quoted_csv(spark, path, multiline).options(mode="FAILFAST", enforceSchema=False, columnPruning=False)
+    df = reader.csv(path)
     return df.select(*[F.nullif(F.col(f"`{c}`"), F.lit("")).alias(c) for c in df.columns])
 
 
-def read_extract(spark: SparkSession, folder: str, name: str, fmt: str = "parquet",
-                 columns: list[str] | None = None) -> DataFrame:
-    """The raw extract ``<folder>/<name>.<fmt>``.  CSV is read as text by
-    header names when ``columns`` are given."""
+def stage_csv(spark: SparkSession, path: str, target: str) -> DataFrame:
+    """Copies a CSV, cell by cell as text, into the new Parquet folder ``target`` and
+    returns that copy.  The CSV is parsed and checked once, however often the copy is
+    read, and a bad record is found before anything else is written."""
+    read_csv_exact(spark, path).write.parquet(target)
+    return spark.read.parquet(target)
+
+
+def read_extract(spark: SparkSession, folder: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """The raw extract ``<folder>/<name>.<fmt>``; all cells of a CSV are text."""
     path = f"{folder.rstrip('/')}/{name}.{fmt}"
     if fmt == "parquet":
         return spark.read.parquet(path)
     if fmt == "csv":
-        if columns:
-            return read_csv_text(spark, path, columns)
-        return read_csv_inferred(spark, path)
+        return read_csv_exact(spark, path)
     raise ValueError(f"unsupported extract format {fmt!r}")
 
 

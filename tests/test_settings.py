@@ -11,7 +11,7 @@ from paddock.functions.cleaning import combine_date_time, marker_to_default, mar
 from paddock.plans import analytics, profiling
 from paddock.plans.silver import clean, clean_pit_stops
 from paddock.plans.warehouse import Warehouse
-from paddock.sources.files import list_table_entries, read_csv_text
+from paddock.sources.files import list_table_entries, read_csv_exact
 from paddock.streaming.change_feed import keep_gold_current
 
 
@@ -67,7 +67,7 @@ def test_folders_of_csv_and_repeated_names(spark, tmp_path):
     (folder / "a.csv").write_text("y,x\n1,2\n")
     (folder / "b.csv").write_text("z\n\\N\n")
     assert [t for t, _ in list_table_entries(spark, str(folder), ".csv")] == ["a", "b"]
-    assert read_csv_text(spark, str(folder / "a.csv"), ["x", "y"]).first() == ("2", "1")
+    assert read_csv_exact(spark, str(folder / "a.csv")).select("x", "y").first() == ("2", "1")
     rows = profiling.profile_folder_incremental(spark, str(folder), str(tmp_path / "store")).collect()
     assert sorted((r.table_name, r.column_name) for r in rows) == [("a", "x"), ("a", "y"), ("b", "z")]
 
