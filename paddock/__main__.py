@@ -24,13 +24,14 @@ from paddock.plans.warehouse import Warehouse
 
 
 def _reports() -> dict:
-    """Every job of ``(spark, raw_dir)`` in :mod:`paddock.jobs`."""
+    """Every job of ``(spark, folder)`` in :mod:`paddock.jobs`; those named ``csv_…`` read
+    CSV extracts, all others Parquet."""
     out = {}
     for name, fn in vars(jobs).items():
         if name.startswith("_") or not inspect.isfunction(fn) or fn.__module__ != jobs.__name__:
             continue
         params = list(inspect.signature(fn).parameters)
-        if params[:2] == ["spark", "raw_dir"] and name not in ("raw", "gold", "raw_tables"):
+        if (params[:2] == ["spark", "raw_dir"] or name.startswith("csv_")) and name not in ("raw", "gold", "raw_tables"):
             out[name] = fn
     return out
 

@@ -11,13 +11,14 @@ a warehouse under a fresh folder below ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from paddock.plans import analytics, profiling, race_reports, validation, versions
+from paddock.plans import analytics, business_report, csv_profile, profiling, race_reports, validation, versions
 from paddock.operators.relational import limit_preview
-from paddock.plans.entities import GOLD, RAW_TABLES, SILVER
+from paddock.plans.entities import ENTITIES, GOLD, GOLD_PROMOTED, RAW_TABLES, SILVER
 from paddock.plans.silver import clean
 from paddock.plans.warehouse import Warehouse
-from paddock.sources.files import read_csv_exact, read_extract, write_snapshot
+from paddock.sources.files import read_csv_exact, read_extract, stage_csv, write_snapshot
 from paddock.sources.storage import scratch_dir
 
 
@@ -361,3 +362,32 @@ def preview_results(spark: SparkSession, raw_dir: str, n: int = 10) -> DataFrame
     column in declared order (NULLs first)."""
     results = gold(spark, raw_dir, "results")
     return limit_preview(results, results.columns, n)
+
+
+# ------------------------------------------------------------- CSV extracts
+def csv_folder_profile(spark: SparkSession, csv_dir: str) -> DataFrame:
+    """Types, missing and distinct cells and ranges of every CSV file in a folder.  The
+    schema of each file is written below the shared scratch folder."""
+    scratch = scratch_dir(spark, "csv-profile")
+    return csv_profile.profile_csv_folder(spark, csv_dir, f"{scratch}/cells", f"{scratch}/schemas")
+
+
+def csv_business_report(spark: SparkSession, csv_dir: str) -> DataFrame:
+    """The five business questions, answered from headered CSV extracts."""
+    staged = scratch_dir(spark, "report-extracts")
+    return business_report.business_report({
+        name: clean(name, stage_csv(spark, f"{csv_dir}/{name}.csv", f"{staged}/{name}"))
+        for name in business_report.TABLES})
+
+
+def csv_warehouse_load(spark: SparkSession, csv_dir: str, wh: Warehouse | None = None) -> DataFrame:
+    """Loads the CSV extracts of all entities into silver, promotes the dimensions and
+    the facts of the business questions, and returns every stored column with its type,
+    rows and NULLs.  Without ``wh`` the warehouse is a new one."""
+    wh = wh or new_warehouse(spark, "csv-load")
+    promoted = [*GOLD_PROMOTED, "seasons", "status"]
+    wh.full_load(csv_dir, "csv", tables=list(ENTITIES), promoted=promoted)
+    stored = {wh.label(layer, name): wh.read(layer, name)
+              for layer, names in ((SILVER, ENTITIES), (GOLD, promoted)) for name in names}
+    return profiling.profile_overview(stored).select(
+        "table_name", "position", "column_name", "data_type", "row_count", F.col("missing").alias("null_count"))

@@ -170,18 +170,18 @@ def pit_stop_summary_per_race(pit_stops: DataFrame) -> DataFrame:
 
 def season_champions(driver_standings: DataFrame, races: DataFrame,
                      drivers: DataFrame) -> DataFrame:
-    """Per season, the standings leader after its last round: the highest
-    season points total in the standings of the year's last race (largest
-    round, then largest raceId), ties by smallest driverId, with the name.
+    """Per season, the standings leader so far: the highest season points total
+    in the standings of the year's last race that has any (largest round, then
+    largest raceId), ties by smallest driverId, with the name.
 
     Plain aggregates only: the last race per year and the leader per year are
     ``max`` of structs, so no season is ever sorted as a whole.
     """
-    last = (races.where(F.col("year").isNotNull() & F.col("raceId").isNotNull())
+    known = driver_standings.where(F.col("driverId").isNotNull() & F.col("points").isNotNull())
+    last = (races.where(F.col("year").isNotNull()).join(known, "raceId", "left_semi")
             .groupBy("year").agg(F.max(F.struct("round", "raceId")).alias("_last"))
             .select("year", F.col("_last.raceId").alias("raceId")))
-    rows = (driver_standings.where(F.col("driverId").isNotNull() & F.col("points").isNotNull())
-            .join(last, "raceId"))
+    rows = known.join(last, "raceId")
     best = F.max(F.struct(F.col("points"), (-F.col("driverId")).alias("_neg"),
                           F.col("wins"), F.col("raceId")))
     leaders = rows.groupBy("year").agg(best.alias("_b")).select(
@@ -458,7 +458,10 @@ SEASON_CHAMPIONS_SQL = """
 WITH last AS (
   SELECT CAST(year AS INTEGER) AS year,
          CAST(arg_max(raceId, (round, raceId)) AS INTEGER) AS raceId
-  FROM races WHERE year IS NOT NULL AND raceId IS NOT NULL GROUP BY 1
+  FROM races
+  WHERE year IS NOT NULL AND raceId IN (
+    SELECT raceId FROM driver_standings WHERE driverId IS NOT NULL AND points IS NOT NULL)
+  GROUP BY 1
 ), rows AS (
   SELECT l.year, l.raceId, CAST(s.driverId AS INTEGER) AS driverId, s.points,
          CAST(s.wins AS INTEGER) AS wins

@@ -59,11 +59,12 @@ def stint_pace(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
     """Length, best and median lap and pace trend of every stint.
 
     A stop on lap n ends a stint with that lap.  Laps and stops are laid in one
-    line per race and driver; the stops before a lap number its stint.  The trend
+    line per race and driver; the stops before a lap number its stint.  Stops
+    without a lap are left out.  The trend
     is the slope of lap time over lap, NULL for a single lap.
     """
     laps = lap_times.select("raceId", "driverId", "lap", F.lit(0).alias("_stop"), "milliseconds")
-    stops = pit_stops.select("raceId", "driverId", "lap", F.lit(1).alias("_stop"),
+    stops = pit_stops.where(F.col("lap").isNotNull()).select("raceId", "driverId", "lap", F.lit(1).alias("_stop"),
                              F.lit(None).cast("bigint").alias("milliseconds"))
     line = (laps.unionByName(stops).repartition("raceId")
             .groupBy("raceId", "driverId", "lap", "_stop").agg(F.min("milliseconds").alias("_ms")))

@@ -173,10 +173,13 @@ class Warehouse:
     # ------------------------------------------------------------------ loads
     def _insert(self, layer: str, ent: Entity, rows: DataFrame, load_id: int) -> int:
         view = f"_paddock_insert_{uuid.uuid4().hex[:12]}"
+        # the rows of a stream's batch belong to a session of its own
+        session = rows.sparkSession
         rows.select(*ent.columns).createOrReplaceTempView(view)
-        self.spark.sql(f"INSERT INTO {self.table(layer, ent)} PARTITION (`{LOAD_ID}` = {load_id}) "
-                       f"SELECT * FROM `{view}`")
-        self.spark.catalog.dropTempView(view)
+        session.sql(f"INSERT INTO {self.table(layer, ent)} PARTITION (`{LOAD_ID}` = {load_id}) "
+                    f"SELECT * FROM `{view}`")
+        session.catalog.dropTempView(view)
+        self.spark.catalog.refreshTable(self.table(layer, ent))
         return (self.spark.table(self.table(layer, ent))
                 .where(F.col(LOAD_ID) == load_id).count())
 
@@ -318,6 +321,46 @@ class Warehouse:
         self.record_load(GOLD, ent, load_id, added, source_load_id=covered)
         return load_id, added
 
+    def append_changes(self, name: str, changes: DataFrame, stream: str, batch_id: int) -> int:
+        """Appends a batch of a silver table's change stream (its columns and
+        ``load_id``) to the gold table, once, and returns how many rows the batch has there.
+
+        The batch is entered in the load history before its rows are written, so a
+        replay finds its partition and adds only what is missing there.  Rows of silver
+        loads that a promotion has covered are left out, and a replay after a later
+        promotion has nothing to do.  Silver itself is read only where the stream can't
+        tell what gold holds: when a new stream finds a gold table with rows, or after a
+        promotion that did not finish.  Then a promotion brings gold up to date.
+        """
+        ent = entity(name)
+        own, key = f"stream {stream} ", f"stream {stream} batch {batch_id}"
+        loads = self.history(GOLD, ent)
+        seen = loads.agg(
+            F.max(F.when(F.col("source_load_id").isNotNull(), F.col("load_id"))).alias("promotion"),
+            F.max("source_load_id").alias("covered"),
+            F.max(F.when(F.col("operation") == key, F.col("load_id"))).alias("load_id"),
+            F.coalesce(F.bool_or(F.col("operation").startswith(own)), F.lit(False)).alias("known"),
+            F.collect_set("load_id").alias("recorded")).first()
+        stored, load_id = self.stored_load_ids(GOLD, ent), seen.load_id
+        stopped = not set(stored) <= set(seen.recorded)
+        if stopped or (load_id is None and stored and not seen.known):
+            self.promote(name, snapshot=False)
+            if load_id is None:
+                self.record_load(GOLD, ent, self.next_load_id(GOLD, ent), 0, key)
+            return 0
+        if load_id is None:
+            load_id = self.next_load_id(GOLD, ent)
+            self.record_load(GOLD, ent, load_id, 0, key)
+        elif (seen.promotion or 0) > load_id:
+            return 0
+        rows = changes.where(F.col("load_id") > (seen.covered or 0)).select(*ent.columns)
+        if load_id in stored:
+            written = self.read(GOLD, ent, with_load_id=True).where(F.col(LOAD_ID) == load_id)
+            rows = surplus_rows(rows, written.select(*ent.columns))
+        added = self._insert(GOLD, ent, rows, load_id)
+        self.record_load(GOLD, ent, load_id, added, key)
+        return added
+
     def _exists(self, layer: str, name: str) -> bool:
         return self.spark.catalog.tableExists(f"{self.dbs[layer]}.{entity(name).table_name(layer)}")
 

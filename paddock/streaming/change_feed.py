@@ -54,10 +54,10 @@ def keep_gold_current(wh: Warehouse, name: str, checkpoint: str,
     """Appends the silver table's new changes to its gold table and then
     overwrites the gold snapshot.
 
-    A micro-batch triggers the incremental promotion, which compares only the
-    silver and gold loads since the last one.  So gold equals silver whether
-    rows arrived by stream or by promotion, and a batch replayed after a failure
-    adds nothing.  Returns the gold table.
+    Every micro-batch writes its own rows, under a key made of the stream and the batch
+    (see :meth:`Warehouse.append_changes`).  So gold equals silver whether rows arrived by
+    stream or by promotion, and a batch replayed after a failure adds nothing.  Returns
+    the gold table.
     """
     ent = entity(name)
     wh.ensure_table(GOLD, ent)
@@ -65,7 +65,8 @@ def keep_gold_current(wh: Warehouse, name: str, checkpoint: str,
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         if not batch.isEmpty():
-            wh.promote(name, snapshot=False)
+            stream = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+            wh.append_changes(name, batch, stream, batch_id)
 
     changes = change_feed(wh, "silver", name, max_files_per_trigger)
     query = (changes.writeStream.foreachBatch(write_batch)

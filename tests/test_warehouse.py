@@ -74,6 +74,65 @@ def test_gold_follows_silver_through_the_change_feed(spark, tmp_path):
     assert multiset(snap) == multiset(gold.collect())
 
 
+def test_stream_writes_its_own_rows_once(spark, tmp_path, monkeypatch):
+    wh = _wh(spark, tmp_path)
+    ck = str(tmp_path / "gold-ck")
+    batches, append = [], wh.append_changes
+
+    def twice(name, changes, stream, batch_id):
+        # every batch is replayed, as after a stop before the stream's own commit
+        batches.append((stream, batch_id, append(name, changes, stream, batch_id)))
+        append(name, changes, stream, batch_id)
+
+    monkeypatch.setattr(wh, "append_changes", twice)
+    promote = wh.promote
+    monkeypatch.setattr(wh, "promote", None)  # the stream never compares with silver
+    for rows in (LOAD_1, LOAD_1, LOAD_3):
+        wh.load_silver("status", _status(spark, rows))
+        gold = keep_gold_current(wh, "status", ck)
+        assert multiset(gold.collect()) == multiset(wh.read(SILVER, "status").collect())
+    assert [b[1:] for b in batches] == [(0, 4), (1, 3)] and len({b[0] for b in batches}) == 1 and batches[0][0]
+    monkeypatch.setattr(wh, "promote", promote)
+    assert wh.promote("status")[1] == 0
+
+
+def test_streams_and_promotions_in_any_order(spark, tmp_path):
+    wh = _wh(spark, tmp_path)
+
+    def gold_is_silver():
+        return multiset(wh.read(GOLD, "status").collect()) == multiset(wh.read(SILVER, "status").collect())
+
+    wh.load_silver("status", _status(spark, LOAD_1))
+    wh.promote("status")
+    wh.load_silver("status", _status(spark, LOAD_3))
+    # a new stream starts with what the promotion has written already
+    keep_gold_current(wh, "status", str(tmp_path / "a"), max_files_per_trigger=1)
+    assert gold_is_silver()
+
+    def changes(load_id):
+        return (wh.read(SILVER, "status", with_load_id=True).withColumnRenamed("_load_id", "load_id")
+                .where(F.col("load_id") == load_id))
+
+    wh.append_changes("status", changes(1), "other", 0)
+    wh.load_silver("status", _status(spark, [(5, "e"), (5, "e"), (6, "f")]))
+    # a batch of which one row was written when the writer stopped
+    load_id = wh.next_load_id(GOLD, "status")
+    wh.record_load(GOLD, "status", load_id, 0, "stream other batch 1")
+    spark.sql(f"INSERT INTO {wh.table(GOLD, 'status')} PARTITION (_load_id = {load_id}) VALUES (5, 'e')")
+    assert wh.append_changes("status", changes(3), "other", 1) == 3 and gold_is_silver()
+    # replayed after a promotion that covered it
+    wh.load_silver("status", _status(spark, [(7, "g")]))
+    wh.record_load(GOLD, "status", wh.next_load_id(GOLD, "status"), 0, "stream other batch 2")
+    wh.promote("status")
+    assert wh.append_changes("status", changes(4), "other", 2) == 0 and gold_is_silver()
+    # a promotion that stopped before it was recorded
+    wh.load_silver("status", _status(spark, [(8, "h"), (9, "i")]))
+    load_id = wh.next_load_id(GOLD, "status")
+    spark.sql(f"INSERT INTO {wh.table(GOLD, 'status')} PARTITION (_load_id = {load_id}) VALUES (9, 'i')")
+    wh.append_changes("status", changes(5), "other", 3)
+    assert gold_is_silver()
+
+
 def _laps(spark, laps):
     return spark.createDataFrame([(1, 1, lap, lap, f"1:2{lap}.000", 80000 + lap) for lap in laps],
                                  "raceId bigint, driverId bigint, lap int, position int, "
