@@ -32,6 +32,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 from paddock.operators.ordering import dense_ids_counted, expand_counted, surplus_rows
 from paddock.operators.relational import null_safe_join_condition
 from paddock.plans.entities import GOLD, GOLD_PROMOTED, RAW_TABLES, SILVER, Entity, entity
+from paddock.plans.row_index import RowIndex
 from paddock.plans.silver import GENERATED_IDS, clean, clean_pit_stops
 from paddock.sources.files import read_extract, stage_csv, write_snapshot
 from paddock.sources.storage import checkpoint_frame, scratch_dir
@@ -63,14 +64,20 @@ class Warehouse:
     number new rows of tables with generated ids (default: the session's
     shuffle partitions); size it so one partition of distinct new rows fits a
     task comfortably, e.g. new-row bytes / 256 MB.
+
+    With ``row_buckets``, tables without generated ids keep an index of their rows in so
+    many buckets (see :mod:`paddock.plans.row_index`).  A load then shuffles its extract
+    but no stored row, which pays for tables much larger than what a load adds.
     """
 
     def __init__(self, spark: SparkSession, root: str, silver_db: str = SILVER,
-                 gold_db: str = GOLD, id_partitions: int | None = None):
+                 gold_db: str = GOLD, id_partitions: int | None = None,
+                 row_buckets: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.dbs = {SILVER: silver_db, GOLD: gold_db}
         self.id_partitions = id_partitions
+        self.row_buckets = row_buckets
 
     # ------------------------------------------------------------------ names
     def label(self, layer: str, ent: Entity | str) -> str:
@@ -212,12 +219,30 @@ class Warehouse:
             write_snapshot(extract, path)
             extract = self.spark.read.parquet(path)
         stored_loads = self.stored_load_ids(layer, ent)
-        new = extract if not stored_loads else surplus_rows(extract, self.read(layer, ent))
+        index = self._row_index(layer, ent, stored_loads) if self.row_buckets else None
+        if not stored_loads:
+            new = extract
+        elif index:
+            new = index.surplus(extract)
+        else:
+            new = surplus_rows(extract, self.read(layer, ent))
         added = self._insert(layer, ent, new, load_id)
+        if index:
+            index.put(load_id, self.read(layer, ent, with_load_id=True)
+                      .where(F.col(LOAD_ID) == load_id).select(*ent.columns))
         if snapshot and layer == GOLD:
             write_snapshot(self.read(layer, ent), self.snapshot_path(layer, ent))
         return added
 
+    def _row_index(self, layer: str, ent: Entity, stored_loads: list[int]) -> RowIndex:
+        """The table's row index, brought up to date with its stored loads."""
+        table = ent.table_name(layer)
+        index = RowIndex(self.spark, f"`{self.dbs[layer]}`.`_rows_{table}`",
+                         f"{self.root}/_rows/{layer}/{table}", self.row_buckets)
+        recorded = {row.load_id for row in self.history(layer, ent).select("load_id").collect()}
+        index.catch_up(self.read(layer, ent, with_load_id=True), stored_loads, recorded)
+        return index
+
     def _append_with_ids(self, layer: str, ent: Entity, gen: str, extract: DataFrame,
                          load_id: int, snapshot: bool) -> int:
         data_cols = [c for c in ent.columns if c != gen]
