@@ -5,6 +5,8 @@ from __future__ import annotations
 import math
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -224,3 +226,31 @@ def test_schema_export_writes_every_table(spark, sf001, tmp_path):
     for t, df in tables.items():
         csv = spark.read.option("header", True).csv(str(tmp_path / "schemas" / f"{t}.csv"))
         assert [r.col_name for r in csv.collect()] == df.columns
+
+
+def test_heavy_hitters_of_a_million_values_stay_small(monkeypatch):
+    sizes, compacted = [], profiling._compacted
+
+    def measured(parts, capacity):
+        sizes.append(sum(part.num_rows for part in parts))
+        return compacted(parts, capacity)
+
+    monkeypatch.setattr(profiling, "_compacted", measured)
+    rows = np.arange(1_000_000)
+    rows[::10] = -1
+    rows[5::20] = -2
+    batches = (pa.record_batch([pa.array(rows[i:i + 5000])], ["x"]) for i in range(0, len(rows), 5000))
+    found = {v: n for out in profiling._heavy_hitters([("x", "bigint")], 100)(batches)
+             for v, n in zip(out["value"].to_pylist(), out["count"].to_pylist())}
+    assert len(found) <= 100 and max(sizes) <= 5000 + 4 * 100
+    for value, count in (("-1", 100_000), ("-2", 50_000)):
+        assert count - len(rows) / 101 <= found[value] <= count
+
+
+def test_fingerprints_tell_rows_apart_as_grouping_does(spark):
+    rows = [(0.0, None, "a"), (-0.0, None, "a"), (float("nan"), 1, None), (float("nan"), 1, None),
+            (None, 1, "a"), (1.0, None, "a"), (1.0, 1, ""), (1.0, 1, None), (None, None, None), (None, None, None)]
+    df = spark.createDataFrame(rows, "x double, y int, z string")
+    grouped = [r["count"] for r in df.groupBy("x", "y", "z").count().collect() if r["count"] > 1]
+    found = profiling.profile_duplicates({"t": df}).first()
+    assert (found.repeated_rows, found.extra_copies) == (len(grouped), sum(grouped) - len(grouped)) == (3, 3)
