@@ -3,9 +3,10 @@
 A page is a sequence of text blocks.  A classifier gives each block evidence for
 content or boilerplate, which becomes the capacity of its edge to the source or
 the sink.  Neighbouring blocks, and blocks that follow each other within one
-parent element, are joined by smoothness edges.  The minimum cut then labels all
-blocks at the least total cost, so a short paragraph inside an article stays with
-it, and a long sentence in a menu does not.
+parent element, are joined by smoothness edges, weak ones where their surroundings
+differ, as between an article and a menu.  The minimum cut then labels all blocks at the
+least total cost, so a short paragraph inside an article stays with it, and a long
+sentence in a menu does not.
 """
 
 from __future__ import annotations
@@ -18,11 +19,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_RAW = "script|style|template|noscript|iframe|textarea|title|svg|object"
+_RAW = "script|style|template|noscript|iframe|textarea|title|object"
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    rf"|<(?P<raw>{_RAW})\b[^>]*+>.*?(?:</(?P=raw)\s*+>|\Z)"
-    r"|<(?P<close>/?)(?P<tag>[a-zA-Z][a-zA-Z0-9:-]*+)(?P<attributes>(?:[^>\"']|\"[^\"]*+\"|'[^']*+')*+)>"
+    # a name ends before white space, a slash or the bracket: <title-bar> is no title
+    rf"|<(?P<raw>{_RAW})(?=[\s/>])[^>]*+>.*?(?:</(?P=raw)\s*+>|\Z)"
+    r"|<svg(?=[\s/>])[^>]*+>(?:(?<=/>)|.*?(?:</svg\s*+>|\Z))"
+    # quotes open a value only behind an equals sign
+    r"|<(?P<close>/?)(?P<tag>[a-zA-Z][a-zA-Z0-9:-]*+)(?P<attributes>(?:[^>=]|=\s*+(?:\"[^\"]*+\"|'[^']*+')?+)*+)>"
     r"|</?[a-zA-Z!?][^>]*+>", re.DOTALL | re.IGNORECASE)
 _LABELS = re.compile(r"(?:class|id|role|aria-label)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _SPACE = re.compile(r"\s+")
@@ -36,6 +40,8 @@ _BLOCKS = frozenset(
 #: Elements that end an open one of the same kind, as browsers do.
 _CLOSES_OWN = frozenset("p li dt dd tr td th option".split())
 _VOID = frozenset(["hr"])
+#: Elements that may stand within a paragraph; the start of any other block ends it.
+_IN_PARAGRAPH = frozenset("button select option".split())
 
 #: Evidence for content (above 0) or boilerplate (below 0) of an enclosing element.
 _ELEMENTS = {"article": 6.0, "main": 4.0, "nav": -12.0, "menu": -12.0, "footer": -12.0,
@@ -49,8 +55,17 @@ _BOILERPLATE = frozenset(
     "sharing sidebar signup social sponsor sponsored subscribe subscription toolbar widget".split())
 #: Words that say a name is about the whole page, such as "has-sidebar".
 _LAYOUT = frozenset("has with without no layout page wrapper container enabled".split())
-_LABELLED = -12.0
-_SMOOTH = 1.0
+#: Words that may stand beside those without changing what a name says.
+_PARTS = frozenset(
+    "area article articles author bar block body bottom box button buttons content count desktop entry follow form global "
+    "group header icon icons inner item items label left link links list main message meta mobile module more new "
+    "overlay panel policy post posts primary reader right secondary section site slot small stories story text thread "
+    "top unit us user wrap".split())
+#: A name of such words only is clear; with others beside them, as in "social-science", it
+#: is a hint that the text and its neighbours can outweigh.
+_LABELLED, _HINTED = -12.0, -1.0
+#: Weight of the edges between neighbours, and between those in unlike surroundings.
+_SMOOTH, _CONTRAST = 3.0, 0.25
 
 
 class _Block:
@@ -67,7 +82,8 @@ def _element_evidence(tag: str, attributes: str) -> float:
             for name in "".join(filter(None, found.groups())).lower().split():
                 words = _WORD.findall(name)
                 if not _BOILERPLATE.isdisjoint(words) and _LAYOUT.isdisjoint(words):
-                    evidence = min(evidence, _LABELLED)
+                    clear = all(word in _BOILERPLATE or word in _PARTS for word in words)
+                    evidence = min(evidence, _LABELLED if clear else _HINTED)
     return evidence
 
 
@@ -116,7 +132,7 @@ def read_blocks(html: str) -> list[_Block]:
                 if depth:
                     del stack[depth:]
             elif tag not in _VOID:
-                if tag in _CLOSES_OWN and stack[-1][0] == tag:
+                if stack[-1][0] == tag and tag in _CLOSES_OWN or stack[-1][0] == "p" and tag not in _IN_PARAGRAPH:
                     stack.pop()
                 opened += 1
                 stack.append((tag, stack[-1][1] + _element_evidence(tag, token["attributes"]), opened))
@@ -199,12 +215,17 @@ def main_text(html: str | None) -> str:
     """The blocks of a page that are content, one per line."""
     blocks = read_blocks(html or "")
     edges, last = [], {}
+
+    def join(i: int, j: int, weight: float) -> None:
+        alike = abs(blocks[i].evidence - blocks[j].evidence) < 2
+        edges.append((i, j, weight if alike else _CONTRAST))
+
     for i, block in enumerate(blocks):
         if i:
-            edges.append((i - 1, i, _SMOOTH if blocks[i - 1].parent == block.parent else _SMOOTH / 2))
+            join(i - 1, i, _SMOOTH if blocks[i - 1].parent == block.parent else _SMOOTH / 2)
         before = last.get(block.parent, i)
         if before < i - 1:
-            edges.append((before, i, _SMOOTH))
+            join(before, i, _SMOOTH)
         last[block.parent] = i
     content = minimum_cut([classify(b) for b in blocks], edges)
     return "\n".join(b.text for b, kept in zip(blocks, content) if kept)

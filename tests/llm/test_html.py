@@ -7,7 +7,7 @@ from itertools import product
 
 import pytest
 
-from paddock.llm.html import extract_main_text, main_text, minimum_cut
+from paddock.llm.html import classify, extract_main_text, main_text, minimum_cut, read_blocks
 
 PAGE = """<!DOCTYPE html><html><head><title>Not text</title><style>p{margin:0}</style></head>
 <body class="page has-sidebar"><script>var t = "</p>";</script>
@@ -33,6 +33,30 @@ def test_article_without_boilerplate():
     assert main_text(PAGE) == TEXT
 
 
+@pytest.mark.parametrize("html, text", [
+    ("<article><p>A first text.</p><svg class='i'/><p>A second one.</p></article>", "A first text.\nA second one."),
+    ("<svg><title>drawn</title></svg><p>A text.</p>", "A text."),
+    ("<title-bar></title-bar><object-view></object-view><p>A text that stays.</p>", "A text that stays."),
+    ("<p class='notice'>We have moved house.<div><p>The article follows here, in one longer sentence.</p></div>",
+     "The article follows here, in one longer sentence."),
+    ("<p title=it's>One text here.</p><p>That's the second text.</p>", "One text here.\nThat's the second text."),
+    ("<p title=\"a > b\" id='c>d'>One text here.</p>", "One text here."),
+])
+def test_ordinary_html_loses_no_text(html, text):
+    assert main_text(html) == text
+
+
+def test_cut_decides_where_names_only_hint():
+    page = """<div class='post social-science'><h2>On towns</h2>
+    <p>People who live in large towns meet more strangers in a day than others do in a whole month or more.</p>
+    <ul><li>first</li><li>second</li></ul>
+    <p>They also walk faster, and they have been measured doing so for more than forty years in many countries.</p></div>
+    <div class='social-links'><a href='a'>Follow us</a></div>"""
+    alone = [block.text for block in read_blocks(page) if classify(block) >= 0]
+    assert len(alone) == 2 and main_text(page).split("\n")[1:4] == [alone[0], "first", "second"]
+    assert "Follow us" not in main_text(page)
+
+
 @pytest.mark.parametrize("seed", range(30))
 def test_cut_costs_no_more_than_any_labelling(seed):
     rng = random.Random(seed)
