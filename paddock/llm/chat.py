@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 START, END = "<|im_start|>", "<|im_end|>"
@@ -10,6 +10,12 @@ START, END = "<|im_start|>", "<|im_end|>"
 NEUTRAL = ("system",)
 
 
+def escape_marks(text: Column) -> Column:
+    """Text in which nothing looks like a mark: a backslash is put between ``<`` and
+    ``|``, also where some stand already, so taking one away gives the text back."""
+    return F.regexp_replace(text, r"<(\\*)\|", r"<\\$1|")
+
+
 def rotate_perspectives(turns: DataFrame, part_turns: int = 1000, conversation_col: str = "conv_id",
                         turn_col: str = "turn", speaker_col: str = "role",
                         text_col: str = "text") -> DataFrame:
@@ -25,12 +31,13 @@ def rotate_perspectives(turns: DataFrame, part_turns: int = 1000, conversation_c
 
     Equal turn numbers are ordered by speaker and text, and repeated rows stay.
     Turns without a number come first, as part -1.  A null text is empty; a null
-    speaker is a user without a name and has no side of its own.  Text that looks
-    like a mark is not changed: the mask tells what is text.
+    speaker is a user without a name and has no side of its own.  Text and names
+    can't forge a turn: marks in them are escaped (see ``escape_marks``), and line
+    breaks in names become spaces.
     """
     turns = turns.select(F.col(conversation_col).alias("conv_id"), F.col(turn_col).alias("turn"),
                          F.col(speaker_col).alias("speaker"),
-                         F.coalesce(F.col(text_col), F.lit("")).alias("said"))
+                         escape_marks(F.coalesce(F.col(text_col), F.lit(""))).alias("said"))
     sides = (turns.where(F.col("speaker").isNotNull() & ~F.col("speaker").isin(*NEUTRAL))
              .select(F.col("conv_id").alias("of"), F.col("speaker").alias("perspective")).distinct())
     parts = (turns.groupBy("conv_id", F.coalesce(F.floor(F.col("turn") / part_turns), F.lit(-1)).alias("part"))
@@ -41,7 +48,7 @@ def rotate_perspectives(turns: DataFrame, part_turns: int = 1000, conversation_c
         F.lit(START), F.when(t["speaker"] == own, "assistant")
         .when(t["speaker"].isin(*NEUTRAL), t["speaker"])
         .when(t["speaker"].isNull(), "user")
-        .otherwise(F.concat(F.lit("user name="), t["speaker"])), F.lit("\n")))
+        .otherwise(F.concat(F.lit("user name="), F.translate(escape_marks(t["speaker"]), "\n\r", "  "))), F.lit("\n")))
     bodies = F.transform("turns", lambda t: F.concat(t["said"], F.lit(END)))
     lengths = F.zip_with("heads", "turns", lambda head, t: F.struct(
         F.length(head).alias("head"), (F.length(t["said"]) + len(END)).alias("body"),

@@ -22,16 +22,21 @@ def repeated_lines(docs: DataFrame, max_share: float, min_pages: int,
                    site_col: str = "source", text_col: str = "text") -> DataFrame:
     """(site, lines): the keys of the lines on more than ``max_share`` of a
     site's pages, or half that share for long lines, and on at least
-    ``min_pages``.  Pages of equal text count once, so copies of a page do not
-    make its lines look like boilerplate."""
+    ``min_pages``.  For each line, pages with the same longest other line count once, so
+    copies of a page, exact or not, do not make its lines look like boilerplate."""
     site, text = F.col(site_col).alias("site"), F.col(text_col)
     blank = _line_key(F.lit(""))
     # a null among a page's lines stands for the page itself
     keys = F.array_union(F.array(F.lit(None).cast("bigint")),
                          F.filter(F.transform(F.split(text, "\n", -1), _line_key), lambda key: key != blank))
-    counts = (docs.where(text.isNotNull())
-              .select(site, F.xxhash64(text).alias("page"), F.explode(keys).alias("line"))
-              .distinct().groupBy("site", "line").agg(F.count("*").alias("pages"))
+    by_length = F.sort_array(F.array_distinct(F.transform(F.filter(F.split(text, "\n", -1), lambda line: line != ""),
+                                                          lambda line: F.struct(F.length(line), line.alias("line")))), False)
+    longest = F.transform(F.slice(by_length, 1, 2), lambda entry: _line_key(entry["line"]))
+    lines = (docs.where(text.isNotNull()).select(site, longest.alias("longest"), F.explode(keys).alias("line")))
+    first, second = F.get("longest", F.lit(0)), F.get("longest", F.lit(1))
+    page = F.when(F.col("line").eqNullSafe(first), second).otherwise(first)
+    counts = (lines.select("site", page.alias("page"), "line").distinct()
+              .groupBy("site", "line").agg(F.count("*").alias("pages"))
               .where(F.col("pages") >= min_pages))
     totals = counts.where("line is null").select(F.col("site").alias("of"), F.col("pages").alias("total"))
     return (counts.where("line is not null").join(totals, F.col("site").eqNullSafe(F.col("of")))
@@ -48,7 +53,7 @@ def drop_repeated_lines(docs: DataFrame, max_share: float = 0.02, min_pages: int
     texts stay null, pages without a site form one site, and a page of repeated
     lines only becomes an empty text.  Passages inside lines, and lines that only
     different sites share, stay.  On a small site two pages are a large share, so
-    what they have in common goes from both.  A site's list is short: it holds at
+    what they have in common goes from both, unless their longest lines are the same.  A site's list is short: it holds at
     most ``2 / max_share`` times the lines of an average page.
     """
     sites = checkpoint_frame(repeated_lines(docs, max_share, min_pages, site_col, text_col))

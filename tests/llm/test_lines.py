@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import defaultdict
 
 from paddock.llm.lines import drop_repeated_lines
 
@@ -14,8 +14,14 @@ def brute_force(docs, share, least):
             pages[site].add(text)
     repeated = {}
     for site, texts in pages.items():
-        found = Counter(line for text in texts for line in set(text.split("\n")) if line)
-        repeated[site] = {x for x, n in found.items() if n >= least and n > share * len(texts)}
+        holders, all_pages = defaultdict(set), set()
+        for text in texts:
+            lines = sorted({x for x in text.split("\n") if x}, key=lambda x: (-len(x), [-b for b in x.encode()]))
+            lines += [None, None]
+            all_pages.add(lines[0])
+            for x in lines[:-2]:
+                holders[x].add(lines[x == lines[0]])
+        repeated[site] = {x for x, who in holders.items() if len(who) >= least and len(who) > share * len(all_pages)}
     return [(i, None if t is None else "\n".join(x for x in t.split("\n") if x not in repeated[s]), s)
             for i, t, s in docs]
 
@@ -50,3 +56,15 @@ def test_rarely_repeated_lines_go_and_clean_lines_stay(spark):
     gone = {"large": {"menu", passage}, "small": {"all rights"}}
     assert got == {i: "\n".join(x for x in text.split("\n") if x not in gone.get(site, ()))
                    for i, text, site in docs}
+
+
+def test_near_copies_keep_their_text(spark):
+    article = [f"Sentence {i} of an article that stands on this site twice, once with a line more." + "." * i
+               for i in range(20)]
+    docs = [(i, "\n".join(["menu", f"Page {i} has a text of its own, which no other page of the site repeats.",
+                           "imprint"]), "site") for i in range(60)]
+    docs += [(100, "\n".join(["menu", *article]), "site"), (101, "\n".join(["menu", *article, "One line more."]), "site")]
+    got = {r.doc_id: r.text for r in drop_repeated_lines(
+        spark.createDataFrame(docs, "doc_id long, text string, source string")).collect()}
+    assert got[100] == "\n".join(article) and got[101] == got[100] + "\nOne line more."
+    assert all("menu" not in text and "imprint" not in text for text in got.values())
