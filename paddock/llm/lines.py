@@ -25,19 +25,18 @@ def repeated_lines(docs: DataFrame, max_share: float, min_pages: int,
     ``min_pages``.  For each line, pages with the same longest other line count once, so
     copies of a page, exact or not, do not make its lines look like boilerplate."""
     site, text = F.col(site_col).alias("site"), F.col(text_col)
-    blank = _line_key(F.lit(""))
+    entries = F.transform(F.filter(F.split(text, "\n", -1), lambda line: line != ""),
+                          lambda line: F.struct(F.length(line).alias("length"), _line_key(line).alias("key")))
+    pages = docs.where(text.isNotNull()).select(site, entries.alias("entries"))
+    longest = F.array_max("entries")
     # a null among a page's lines stands for the page itself
-    keys = F.array_union(F.array(F.lit(None).cast("bigint")),
-                         F.filter(F.transform(F.split(text, "\n", -1), _line_key), lambda key: key != blank))
-    by_length = F.sort_array(F.array_distinct(F.transform(F.filter(F.split(text, "\n", -1), lambda line: line != ""),
-                                                          lambda line: F.struct(F.length(line), line.alias("line")))), False)
-    longest = F.transform(F.slice(by_length, 1, 2), lambda entry: _line_key(entry["line"]))
-    lines = (docs.where(text.isNotNull()).select(site, longest.alias("longest"), F.explode(keys).alias("line")))
-    first, second = F.get("longest", F.lit(0)), F.get("longest", F.lit(1))
-    page = F.when(F.col("line").eqNullSafe(first), second).otherwise(first)
-    counts = (lines.select("site", page.alias("page"), "line").distinct()
-              .groupBy("site", "line").agg(F.count("*").alias("pages"))
-              .where(F.col("pages") >= min_pages))
+    keys = F.array_distinct(F.concat(F.array(F.lit(None).cast("bigint")), F.col("entries.key")))
+    lines = pages.select("site", longest["key"].alias("first"),
+                         F.array_max(F.array_remove("entries", longest))["key"].alias("second"), F.explode(keys).alias("line"))
+    page = F.when(F.col("line").eqNullSafe(F.col("first")), F.col("second")).otherwise(F.col("first"))
+    counts = checkpoint_frame(lines.select("site", page.alias("page"), "line").distinct()
+                              .groupBy("site", "line").agg(F.count("*").alias("pages"))
+                              .where(F.col("pages") >= min_pages))
     totals = counts.where("line is null").select(F.col("site").alias("of"), F.col("pages").alias("total"))
     return (counts.where("line is not null").join(totals, F.col("site").eqNullSafe(F.col("of")))
             .where(F.col("pages") * (1 + F.col("line").bitwiseAND(1)) > max_share * F.col("total"))

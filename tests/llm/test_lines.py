@@ -4,9 +4,17 @@ from __future__ import annotations
 
 from collections import defaultdict
 
+import xxhash
+
 from paddock.llm.lines import drop_repeated_lines
 
 
+def key_of(line):
+    """The 64-bit hash that breaks ties between lines of one length."""
+    value = xxhash.xxh64_intdigest(line.encode(), 42)
+    return ((value - (1 << 64) if value >> 63 else value) & -2) | (len(line) >= 60)
+
+
 def brute_force(docs, share, least):
     pages = defaultdict(set)
     for _, text, site in docs:
@@ -16,7 +24,7 @@ def brute_force(docs, share, least):
     for site, texts in pages.items():
         holders, all_pages = defaultdict(set), set()
         for text in texts:
-            lines = sorted({x for x in text.split("\n") if x}, key=lambda x: (-len(x), [-b for b in x.encode()]))
+            lines = sorted({x for x in text.split("\n") if x}, key=lambda x: (len(x), key_of(x)), reverse=True)
             lines += [None, None]
             all_pages.add(lines[0])
             for x in lines[:-2]:
