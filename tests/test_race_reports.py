@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from paddock import jobs
-from paddock.plans import race_reports, versions
+from paddock.plans import analytics, race_reports, versions
 from paddock.sources.files import read_csv_exact
 
 from conftest import assert_matches_sql
@@ -87,3 +87,19 @@ def test_versions_return_to_an_earlier_state_and_reruns_add_none(spark, tmp_path
     assert sorted((tuple(r) for r in versions.version_history(log, "id").collect()), key=repr) == [
         (1, "a", 1, 1, 1, False), (1, "a", 3, 4, None, True), (1, "b", 2, 2, 3, False),
         (2, None, 1, 1, None, True)]
+
+
+def test_stop_without_a_lap_starts_no_stint(spark):
+    laps = spark.createDataFrame([(1, 7, lap, 90_000 + lap) for lap in range(1, 5)],
+                                 "raceId int, driverId int, lap int, milliseconds bigint")
+    stops = spark.createDataFrame([(1, 7, None), (1, 7, 2)], "raceId int, driverId int, lap int")
+    found = race_reports.stint_pace(laps, stops).select("stint", "first_lap", "last_lap").collect()
+    assert sorted(map(tuple, found)) == [(1, 1, 2), (2, 3, 4)]
+
+
+def test_running_season_has_a_leader(spark):
+    races = spark.createDataFrame([(1, 2023, 1), (2, 2023, 2)], "raceId int, year int, round int")
+    standings = spark.createDataFrame([(1, 7, 25.0, 1), (1, 8, 18.0, 0)], "raceId int, driverId int, points double, wins int")
+    drivers = spark.createDataFrame([(7, "A", "B")], "driverId int, forename string, surname string")
+    assert [tuple(r) for r in analytics.season_champions(standings, races, drivers).collect()] == [
+        (2023, 1, 7, "A", "B", 25.0, 1)]
