@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.plans import analytics, business_report, csv_profile, profiling, race_reports, validation, versions
+from paddock.plans import (analytics, business_report, contests, csv_profile, profiling, race_reports,
+                           validation, versions)
 from paddock.operators.relational import limit_preview
 from paddock.plans.entities import ENTITIES, GOLD, GOLD_PROMOTED, RAW_TABLES, SILVER
 from paddock.plans.silver import clean
@@ -164,6 +165,21 @@ def stint_pace(spark: SparkSession, raw_dir: str) -> DataFrame:
                                    raw(spark, raw_dir, "pit_stops"))
 
 
+def overtakes_per_driver(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return contests.overtakes_per_driver(raw(spark, raw_dir, "lap_times"),
+                                         raw(spark, raw_dir, "pit_stops"))
+
+
+def title_deciders(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return contests.title_deciders(raw(spark, raw_dir, "results"),
+                                   raw(spark, raw_dir, "sprint_results"), raw(spark, raw_dir, "races"))
+
+
+def driver_and_car_effects(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return contests.driver_and_car_effects(raw(spark, raw_dir, "results"),
+                                           raw(spark, raw_dir, "races"), raw(spark, raw_dir, "drivers"))
+
+
 def teammate_head_to_head(spark: SparkSession, raw_dir: str) -> DataFrame:
     return race_reports.teammate_head_to_head(
         *[raw(spark, raw_dir, t) for t in ("results", "qualifying", "drivers")])

@@ -28,17 +28,24 @@ def race_lap_chart(lap_times: DataFrame) -> DataFrame:
     """
     laps = (lap_times.select("raceId", "driverId", "lap", "milliseconds").repartition("raceId")
             .groupBy("raceId", "driverId", "lap").agg(F.min("milliseconds").alias("_ms")))
-    so_far = (Window.partitionBy("raceId", "driverId").orderBy("lap")
-              .rowsBetween(Window.unboundedPreceding, 0))
     order = Window.partitionBy("raceId", "lap").orderBy("elapsed_ms", "driverId")
     elapsed = F.col("elapsed_ms")
-    return (laps.withColumn("elapsed_ms", F.coalesce(F.sum("_ms").over(so_far), F.lit(0)))
-            .select("raceId", "lap", "driverId", "elapsed_ms",
-                    F.row_number().over(order).alias("running_order"),
+    return (with_running_order(laps)
+            .select("raceId", "lap", "driverId", "elapsed_ms", "running_order",
                     (elapsed - F.first("elapsed_ms").over(order)).alias("gap_ms"),
                     (elapsed - F.lag("elapsed_ms").over(order)).alias("interval_ms")))
 
 
+def with_running_order(laps: DataFrame) -> DataFrame:
+    """Adds ``elapsed_ms`` and ``running_order`` to laps that occur once each and
+    have their time in ``_ms``."""
+    so_far = (Window.partitionBy("raceId", "driverId").orderBy("lap")
+              .rowsBetween(Window.unboundedPreceding, 0))
+    order = Window.partitionBy("raceId", "lap").orderBy("elapsed_ms", "driverId")
+    return (laps.withColumn("elapsed_ms", F.coalesce(F.sum("_ms").over(so_far), F.lit(0)))
+            .withColumn("running_order", F.row_number().over(order)))
+
+
 RACE_LAP_CHART_SQL = """
 WITH laps AS (
   SELECT raceId, driverId, lap, MIN(milliseconds) AS ms FROM lap_times GROUP BY ALL
