@@ -31,7 +31,7 @@ from paddock.llm.words import WHITE_SPACE, hash_words, in_slices, mix, shingle_h
 from paddock.sources.storage import checkpoint_frame
 
 #: Sets, and n-grams, that one block of a group of candidates holds about.
-BLOCK_SETS = 256
+BLOCK_SETS = 512
 BLOCK_SHINGLES = 2_000_000
 #: Candidate sets that are sent to all tasks to pick out their texts (about 100
 #: bytes each); for more, the texts are shuffled to them.
@@ -180,25 +180,29 @@ def _link_block(sets, blocks, copies, percent: int) -> tuple[np.ndarray, np.ndar
         root = lower
 
 
-def _groups(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[pa.Table]:
-    """The rows of each key, of batches sorted by their first columns."""
+def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The sets of each component and pair of blocks, every set once, of batches
+    sorted by these three columns."""
     held: list[pa.RecordBatch] = []
-    current = None
+    current = last = None
     for batch in batches:
         if not batch.num_rows:
             continue
-        columns = [batch.column(i).to_numpy(zero_copy_only=False) for i in range(keys)]
-        change = np.zeros(batch.num_rows, dtype=bool)
-        for c in columns:
-            change[1:] |= c[1:] != c[:-1]
+        columns = [batch.column(i).to_numpy(zero_copy_only=False) for i in range(3)]
+        differs = [np.diff(c, prepend=c[:1]) != 0 for c in columns]
+        change = differs[0] | differs[1]
+        new = change | differs[2]
+        new[0] = last != tuple(c[0] for c in columns)
+        last = tuple(c[-1] for c in columns)
         starts = [0, *np.flatnonzero(change).tolist(), batch.num_rows]
         for start, stop in zip(starts[:-1], starts[1:]):
-            key = tuple(c[start] for c in columns)
+            key = columns[0][start], columns[1][start]
             if key != current and held:
                 yield pa.Table.from_batches(held)
                 held = []
             current = key
-            held.append(batch.slice(start, stop - start))
+            if new[start:stop].any():
+                held.append(batch.slice(start, stop - start).filter(pa.array(new[start:stop])))
     if held:
         yield pa.Table.from_batches(held)
 
@@ -214,10 +218,11 @@ def jaccard_classes(docs: DataFrame, percent: int = 80, shingle_words: int = 5,
 
     Words stand between white space, with A-Z read as a-z.  Null and empty texts
     and texts of white space have an empty set and link with nothing.  Repeated
-    rows are copies.  A row without an id belongs to the component of its copies;
-    a text that no id names links with nothing else.
+    rows are copies.  Rows without an id link like all others; a component in which
+    no row has an id has none either.
     """
-    docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"),
+                       F.xxhash64(F.col(text_col)).alias("text_key"))
     levels = Levels(percent)
 
     def sizes(batches):
@@ -228,6 +233,8 @@ def jaccard_classes(docs: DataFrame, percent: int = 80, shingle_words: int = 5,
             yield pa.record_batch({
                 "doc_id": pa.concat_arrays([batch.column("doc_id"), pa.nulls(
                     len(common), batch.column("doc_id").type)]),
+                "text_key": pa.concat_arrays([batch.column("text_key"),
+                                              pa.nulls(len(common), pa.int64())]),
                 "n_shingles": pa.array([*map(len, found), *texts.tolist()], pa.int64()),
                 "set_key": pa.array(keys + [None] * len(common), pa.int64()),
                 "common": pa.concat_arrays([pa.nulls(len(found), pa.int64()),
@@ -235,7 +242,8 @@ def jaccard_classes(docs: DataFrame, percent: int = 80, shingle_words: int = 5,
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     read = checkpoint_frame(docs.mapInArrow(
-        sizes, f"doc_id {id_type}, n_shingles bigint, set_key bigint, common bigint"))
+        sizes, f"doc_id {id_type}, text_key bigint, n_shingles bigint, set_key bigint, "
+               "common bigint"))
     per_doc = read.where("common is null").drop("common")
     most_common = (read.where("common is not null").groupBy("common")
                    .agg(F.sum("n_shingles").alias("texts"))
@@ -266,36 +274,35 @@ def jaccard_classes(docs: DataFrame, percent: int = 80, shingle_words: int = 5,
                                   .select(F.col("set_key").alias("a"), F.col("first").alias("b")))
 
     sets = (per_doc.where("set_key is not null").groupBy("set_key")
-            .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"),
-                 F.max("n_shingles").alias("n_shingles")))
+            .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")).alias("first"),
+                 F.count("*").alias("copies"), F.max("n_shingles").alias("n_shingles"))
+            .select("set_key", "first.doc_id", "first.text_key", "copies", "n_shingles"))
     members = checkpoint_frame(sets.join(groups.withColumnRenamed("node", "set_key"), "set_key"))
     n_blocks = F.greatest(F.ceil(F.count("*") / BLOCK_SETS),
                           F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES))
     dealt = (members.join(members.groupBy("component").agg(n_blocks.alias("blocks")), "component")
-             .withColumn("block", F.pmod(F.xxhash64("set_key"), "blocks"))
-             .select("component", "doc_id", "set_key", "copies", "block", F.explode(F.transform(
-                 F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1),
-                 lambda other: F.least(other, "block") * F.col("blocks")
-                 + F.greatest(other, "block"))).alias("pair")))
+             .select("component", F.col("doc_id").alias("_id"), F.col("text_key").alias("_text"),
+                     "set_key", "copies", "blocks",
+                     F.pmod(F.xxhash64("set_key"), "blocks").alias("block")))
     if members.count() <= BROADCAST_SETS:
         dealt = F.broadcast(dealt)
-    blocks = (docs.join(dealt, "doc_id")
-              .select("component", "pair", "set_key", "block", "copies", "text")
+    # only after the join does a set get a row for each pair of blocks
+    pairs = F.transform(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1),
+                        lambda other: F.least(other, "block") * F.col("blocks")
+                        + F.greatest(other, "block"))
+    named = (F.col("text_key") == F.col("_text")) & F.col("doc_id").eqNullSafe(F.col("_id"))
+    blocks = (docs.join(dealt, named)
+              .select("component", F.explode(pairs).alias("pair"), "set_key", "block", "copies", "text")
               .repartition("component", "pair")
               .sortWithinPartitions("component", "pair", "set_key"))
 
     def link(batches):
-        for group in _groups(batches, 2):
+        for group in _groups(batches):
             keys = group.column("set_key").to_numpy()
             found = list(shingle_sets(group.column("text").combine_chunks(), shingle_words))
-            # an id may occur with other texts too, or more than once with this one
-            kept = {k: i for i, k in enumerate(keys.tolist())
-                    if len(found[i]) and _set_key(found[i]) == k}
-            rows = np.fromiter(kept.values(), dtype=np.int64)
-            root, links = _link_block([found[i] for i in rows],
-                                      group.column("block").to_numpy()[rows],
-                                      group.column("copies").to_numpy()[rows], percent)
-            yield pa.record_batch({"a": pa.array(keys[rows]), "b": pa.array(keys[rows][root]),
+            root, links = _link_block(found, group.column("block").to_numpy(),
+                                      group.column("copies").to_numpy(), percent)
+            yield pa.record_batch({"a": pa.array(keys), "b": pa.array(keys[root]),
                                    "links": pa.array(links, pa.int64())})
 
     linked = checkpoint_frame(blocks.mapInArrow(link, "a bigint, b bigint, links bigint"))

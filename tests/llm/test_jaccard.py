@@ -85,3 +85,23 @@ def test_odd_rows(spark):
                           (6, 1, 6, 3), (7, 1, 6, 3), (None, 1, 6, 3), (8, 1, 8, 0), (7, 1, 6, 3),
                           (9, 1, 9, 0)], key=repr)
     assert jaccard_classes(docs.limit(0)).collect() == []
+
+
+def test_rows_without_an_id_link_others(spark):
+    """The middle text is close to both ends, which are not close to each other."""
+    words = [f"w{i}" for i in range(40)]
+    texts = [(5, " ".join(words[:36])), (None, " ".join(words[2:38])), (3, " ".join(words[4:])),
+             (None, " ".join(words[2:38])), (None, "alone here"), (None, None)]
+    got = jaccard_classes(spark.createDataFrame(texts, "doc_id long, text string"), 85, 3)
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(
+        [(5, 34, 3, 2), (None, 34, 3, 3), (3, 34, 3, 2), (None, 34, 3, 3), (None, 1, None, 0),
+         (None, 0, None, 0)], key=repr)
+
+
+def test_more_sets_than_may_be_broadcast(spark, monkeypatch):
+    """They are joined by a shuffle, with the same result."""
+    monkeypatch.setattr("paddock.llm.jaccard.BLOCK_SETS", 10)
+    monkeypatch.setattr("paddock.llm.jaccard.BROADCAST_SETS", 5)
+    texts = made_up_texts(3, 2, 40)
+    got = jaccard_classes(spark.createDataFrame(texts, "doc_id long, text string"), 80, 3)
+    assert sorted(map(tuple, got.collect())) == brute_force(texts, 80, 3)
