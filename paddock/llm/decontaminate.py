@@ -7,14 +7,13 @@ up first; each of their postings, less the term's offset in the item, proposes a
 place for the whole item.  Where two of them agree, the other terms' postings are
 intersected at their own offsets.
 
-The benchmark is worked through in blocks of at most ``BLOCK_WORDS`` words, so
-the vocabulary that tasks hold is bounded however large the benchmark grows.
+Tasks know the vocabulary by a bitmap of the terms' low bits, whose size is bounded
+however large the benchmark grows, so the documents are indexed in one scan.  A word
+that only looks known costs a posting, but matches nothing.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,10 +22,9 @@ from pyspark.sql import functions as F
 from paddock.llm.words import NOT_ALPHANUMERIC, hash_words, in_slices
 from paddock.sources.storage import checkpoint_frame
 
-#: Benchmark words whose vocabulary is sent to the tasks at once (8 bytes each).
-BLOCK_WORDS = 2_000_000
-
-_FILTER_BITS = np.uint64((1 << 20) - 1)
+#: The largest bitmap of a vocabulary has two to this power of bits (8 MB), and there
+#: is one for each length of phrases.
+MOST_BITS = 26
 
 
 def _item_words(items: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -47,27 +45,30 @@ def _item_words(items: DataFrame, id_col: str, text_col: str) -> DataFrame:
             .select("item_id", F.xxhash64("terms").alias("item_key"), "terms"))
 
 
-def _vocabularies(terms: DataFrame, window: int) -> list[tuple[int, np.ndarray, np.ndarray]]:
-    """Per phrase length: a quick filter by the terms' low bits, and the sorted terms."""
-    found: dict[int, list[np.ndarray]] = {}
-    for row in terms.select("terms").toLocalIterator():
-        found.setdefault(min(window, len(row.terms)), []).append(np.array(row.terms, dtype=np.int64))
+def _vocabularies(item_words: DataFrame, window: int) -> list[tuple[int, np.ndarray]]:
+    """Per phrase length, a bitmap of the low bits of its terms, 64 to a number.  It has
+    at least 32 bits a term, up to the largest size."""
+    terms = item_words.select(F.least(F.size("terms"), F.lit(window)).alias("length"),
+                              F.explode("terms").alias("term"))
+    count = terms.agg(F.approx_count_distinct("term")).first()[0]
+    bits = min(MOST_BITS, max(6, (32 * count).bit_length()))
+    place = F.col("term").bitwiseAND(F.lit((1 << bits) - 1))
+    held = (terms.groupBy("length", F.shiftright(place, 6).alias("at"))
+            .agg(F.bit_or(F.expr("shiftleft(1L, cast(term & 63 as int))")).alias("bits")).toArrow())
+    lengths, at, values = (held.column(i).to_numpy() for i in range(3))
     out = []
-    for length, parts in sorted(found.items()):
-        sorted_terms = np.unique(np.concatenate(parts).view(np.uint64))
-        quick = np.zeros(int(_FILTER_BITS) + 1, dtype=bool)
-        quick[sorted_terms & _FILTER_BITS] = True
-        out.append((length, quick, sorted_terms))
+    for length in np.unique(lengths).tolist():
+        bitmap = np.zeros(1 << (bits - 6), dtype=np.uint64)
+        bitmap[at[lengths == length]] = values[lengths == length].view(np.uint64)
+        out.append((length, bitmap))
     return out
 
 
-def _useful(words, bounds, length: int, gaps: int, quick, sorted_terms) -> np.ndarray:
+def _useful(words, bounds, length: int, gaps: int, bitmap) -> np.ndarray:
     """Marks the vocabulary's words that stand within ``length`` consecutive
     words of a text of which at most ``gaps`` are foreign."""
-    known = quick[words & _FILTER_BITS]
-    maybe = np.flatnonzero(known)
-    place = np.searchsorted(sorted_terms, words[maybe])
-    known[maybe] = sorted_terms[np.minimum(place, len(sorted_terms) - 1)] == words[maybe]
+    place = words & np.uint64(64 * len(bitmap) - 1)
+    known = (bitmap[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)
     counts = np.concatenate([[0], np.cumsum(known)])
     last_start = np.repeat(bounds[1:], np.diff(bounds)) - length
     at = np.arange(len(words))
@@ -87,9 +88,9 @@ def index_documents(docs: DataFrame, vocabularies, gaps: int) -> DataFrame:
         for batch in in_slices(batches):
             words, bounds = hash_words(batch.column("text"), NOT_ALPHANUMERIC)
             kept = np.zeros(len(words), dtype=bool)
-            for length, quick, sorted_terms in shared.value:
+            for length, bitmap in shared.value:
                 allowed = gaps if length > 2 * gaps else 0
-                kept |= _useful(words, bounds, length, allowed, quick, sorted_terms)
+                kept |= _useful(words, bounds, length, allowed, bitmap)
             places = np.flatnonzero(kept)
             starts = np.searchsorted(places, bounds)
             first = np.repeat(bounds[:-1], np.diff(starts))
@@ -125,7 +126,7 @@ def _anchors(item_terms: DataFrame, postings: DataFrame, window: int, gaps: int)
             .select("item_key", "needed", "offset", "term"))
 
 
-def _match_block(index: DataFrame, item_words: DataFrame, window: int, gaps: int) -> DataFrame:
+def _match(index: DataFrame, item_words: DataFrame, window: int, gaps: int) -> DataFrame:
     """(text_key, item_key, hits, near) of the texts that hold phrases of the items."""
     postings = (index.where("size(terms) > 0").dropDuplicates(["text_key"])
                 .select("text_key", F.inline(F.arrays_zip("positions", "terms")))
@@ -180,14 +181,8 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = 10, gaps: int
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(doc_text).alias("text"),
                        F.xxhash64(F.col(doc_text)).alias("text_key"))
     item_words = checkpoint_frame(_item_words(items, item_id, item_text))
-    total = item_words.agg(F.sum(F.size("terms"))).first()[0] or 0
-    blocks = total // BLOCK_WORDS + 1
-    found, index = [], None
-    for block in range(blocks):
-        part = item_words.where(F.pmod("item_key", F.lit(blocks)) == block)
-        index = index_documents(docs, _vocabularies(part, window), gaps)
-        found.append(_match_block(index, part, window, gaps))
-    matches = checkpoint_frame(reduce(DataFrame.unionByName, found))
+    index = index_documents(docs, _vocabularies(item_words, window), gaps)
+    matches = checkpoint_frame(_match(index, item_words, window, gaps))
     names = (matches.join(item_words.select("item_key", F.col("item_id").cast("string").alias("name")),
                           "item_key")
              .groupBy("text_key").agg(

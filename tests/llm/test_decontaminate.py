@@ -62,8 +62,9 @@ def test_exact_passages(spark):
     _check(spark, *made_up_case(1))
 
 
-def test_benchmark_in_blocks(spark, monkeypatch):
-    monkeypatch.setattr(decontaminate, "BLOCK_WORDS", 200)
+def test_vocabulary_larger_than_its_bitmap(spark, monkeypatch):
+    """Most words then look like the benchmark's, and match nothing all the same."""
+    monkeypatch.setattr(decontaminate, "MOST_BITS", 6)
     _check(spark, *made_up_case(2))
 
 
