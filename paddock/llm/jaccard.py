@@ -12,6 +12,11 @@ out of all fragments.  Then a common passage does not make candidates of
 documents that have nothing else in common.  Which n-grams count as common
 changes the work, not the result.
 
+With many documents, chance candidates join into groups that grow faster than the
+table.  Groups larger than a block are therefore split before any text is moved: each
+set has a short sketch, and sketches that differ in more bits than two linked sets can
+differ in n-grams rule a pair out.
+
 Copies are one set from the start, and within a block of sets only a spanning
 forest and a number of links per set leave the task.  A large group of near
 copies is dealt out as pairs of blocks, so its size bounds no task.
@@ -23,7 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.llm.components import connected_components
@@ -41,6 +46,9 @@ BROADCAST_SETS = 100_000
 COMMON_TEXTS = 4
 COMMON_SLICE = 8 << 20
 MOST_COMMON = 1_000_000
+#: Bits of a set's sketch, and sketches that one block holds about.
+SKETCH_BITS = 512
+SKETCH_BLOCK = 2048
 #: Columns of the overlap matrix that are counted at once.
 FRAGMENT_COLUMNS = 4096
 
@@ -69,6 +77,13 @@ def _set_key(found: np.ndarray) -> int:
     return int(mix(mix(found ^ _GOLDEN).sum(dtype=np.uint64, keepdims=True)).view(np.int64)[0])
 
 
+def _sketch(found: np.ndarray) -> bytes:
+    """A bit for each of ``SKETCH_BITS`` classes of n-grams: whether their number is
+    odd.  An n-gram that only one of two sets has changes one bit."""
+    places = (found % np.uint64(SKETCH_BITS)).astype(np.int64)
+    return np.packbits(np.bincount(places, minlength=SKETCH_BITS) & 1 != 0).tobytes()
+
+
 class Levels:
     """Size classes of sets, and the number of fragments for each.
 
@@ -180,6 +195,28 @@ def _link_block(sets, blocks, copies, percent: int) -> tuple[np.ndarray, np.ndar
         root = lower
 
 
+def _close_sketches(bits, sizes, blocks, percent: int) -> np.ndarray:
+    """Per set, the first set of its part of the graph of pairs that may link, by
+    their sketches.  Of two blocks, only pairs across them count."""
+    signs = bits.astype(np.float32) * 2 - 1
+    one = np.flatnonzero(blocks == blocks.min())
+    other = np.flatnonzero(blocks == blocks.max())
+    apart = (SKETCH_BITS - signs[one] @ signs[other].T) / 2
+    close = (100 + percent) * apart <= (100 - percent) * (sizes[one][:, None] + sizes[other])
+    a, b = np.nonzero(close)
+    a, b = one[a], other[b]
+    root = np.arange(len(sizes))
+    while True:
+        lower = root.copy()
+        least = np.minimum(root[a], root[b])
+        np.minimum.at(lower, a, least)
+        np.minimum.at(lower, b, least)
+        lower = lower[lower]
+        if (lower == root).all():
+            return root
+        root = lower
+
+
 def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     """The sets of each component and pair of blocks, every set once, of batches
     sorted by these three columns."""
@@ -207,6 +244,52 @@ def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
+def _block_pairs(blocks: str, block: str) -> Column:
+    """The numbers of all pairs of blocks that a block is in."""
+    return F.transform(F.sequence(F.lit(0).cast("bigint"), F.col(blocks) - 1),
+                       lambda other: F.least(other, block) * F.col(blocks) + F.greatest(other, block))
+
+
+def split_groups(members: DataFrame, percent: int) -> DataFrame:
+    """Splits groups of candidates that fill more than one block.
+
+    ``members`` has ``component``, ``set_key``, ``n_shingles`` and ``sketch``.  Returns
+    ``set_key`` and ``component`` for the sets that may still link with another.
+    Sets are compared with those of their own size class and the next, as sets that
+    link are of similar size.
+    """
+    count = members.groupBy("component").agg(F.count("*").alias("sets"))
+    large = count.where(F.col("sets") > BLOCK_SETS).select("component")
+    kept = members.join(large, "component", "left_anti").select("set_key", "component")
+    if large.isEmpty():
+        return kept
+    # a little wider than sets that link can differ, so that rounding loses none
+    level = F.floor(F.log("n_shingles") / float(np.log(1.01 * max(1.25, 100 / percent))))
+    dealt = (members.join(large, "component")
+             .select(F.explode(F.array(level, level + 1)).alias("level"), "component", "set_key",
+                     "n_shingles", "sketch"))
+    n_blocks = F.ceil(F.count("*") / SKETCH_BLOCK).alias("blocks")
+    group = F.xxhash64("component", "level").alias("group")
+    blocks = (dealt.join(dealt.groupBy("component", "level").agg(n_blocks), ["component", "level"])
+              .withColumn("block", F.pmod(F.xxhash64("set_key"), "blocks"))
+              .select(group, F.explode(_block_pairs("blocks", "block")).alias("pair"), "set_key",
+                      "block", "n_shingles", "sketch")
+              .repartition("group", "pair").sortWithinPartitions("group", "pair", "set_key"))
+
+    def compare(batches):
+        for sets in _groups(batches):
+            keys = sets.column("set_key").to_numpy()
+            bits = np.frombuffer(b"".join(sets.column("sketch").to_pylist()), dtype=np.uint8)
+            root = _close_sketches(np.unpackbits(bits).reshape(len(keys), SKETCH_BITS),
+                                   sets.column("n_shingles").to_numpy(),
+                                   sets.column("block").to_numpy(), percent)
+            far = root != np.arange(len(keys))
+            yield pa.record_batch({"a": pa.array(keys[far]), "b": pa.array(keys[root[far]])})
+
+    parts = connected_components(blocks.mapInArrow(compare, "a bigint, b bigint"))
+    return kept.unionByName(parts.withColumnRenamed("node", "set_key"))
+
+
 def jaccard_classes(docs: DataFrame, percent: int = 80, shingle_words: int = 5,
                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Groups documents whose sets of word n-grams are alike.
@@ -238,12 +321,14 @@ def jaccard_classes(docs: DataFrame, percent: int = 80, shingle_words: int = 5,
                 "n_shingles": pa.array([*map(len, found), *texts.tolist()], pa.int64()),
                 "set_key": pa.array(keys + [None] * len(common), pa.int64()),
                 "common": pa.concat_arrays([pa.nulls(len(found), pa.int64()),
-                                            pa.array(common.view(np.int64))])})
+                                            pa.array(common.view(np.int64))]),
+                "sketch": pa.array([_sketch(s) if len(s) else None for s in found]
+                                   + [None] * len(common), pa.binary())})
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     read = checkpoint_frame(docs.mapInArrow(
         sizes, f"doc_id {id_type}, text_key bigint, n_shingles bigint, set_key bigint, "
-               "common bigint"))
+               "common bigint, sketch binary"))
     per_doc = read.where("common is null").drop("common")
     most_common = (read.where("common is not null").groupBy("common")
                    .agg(F.sum("n_shingles").alias("texts"))
@@ -275,9 +360,12 @@ def jaccard_classes(docs: DataFrame, percent: int = 80, shingle_words: int = 5,
 
     sets = (per_doc.where("set_key is not null").groupBy("set_key")
             .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")).alias("first"),
-                 F.count("*").alias("copies"), F.max("n_shingles").alias("n_shingles"))
-            .select("set_key", "first.doc_id", "first.text_key", "copies", "n_shingles"))
+                 F.count("*").alias("copies"), F.max("n_shingles").alias("n_shingles"),
+                 F.first("sketch").alias("sketch"))
+            .select("set_key", "first.doc_id", "first.text_key", "copies", "n_shingles", "sketch"))
     members = checkpoint_frame(sets.join(groups.withColumnRenamed("node", "set_key"), "set_key"))
+    members = checkpoint_frame(members.drop("component", "sketch")
+                               .join(split_groups(members, percent), "set_key"))
     n_blocks = F.greatest(F.ceil(F.count("*") / BLOCK_SETS),
                           F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES))
     dealt = (members.join(members.groupBy("component").agg(n_blocks.alias("blocks")), "component")
@@ -287,12 +375,10 @@ def jaccard_classes(docs: DataFrame, percent: int = 80, shingle_words: int = 5,
     if members.count() <= BROADCAST_SETS:
         dealt = F.broadcast(dealt)
     # only after the join does a set get a row for each pair of blocks
-    pairs = F.transform(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1),
-                        lambda other: F.least(other, "block") * F.col("blocks")
-                        + F.greatest(other, "block"))
     named = (F.col("text_key") == F.col("_text")) & F.col("doc_id").eqNullSafe(F.col("_id"))
     blocks = (docs.join(dealt, named)
-              .select("component", F.explode(pairs).alias("pair"), "set_key", "block", "copies", "text")
+              .select("component", F.explode(_block_pairs("blocks", "block")).alias("pair"), "set_key",
+                      "block", "copies", "text")
               .repartition("component", "pair")
               .sortWithinPartitions("component", "pair", "set_key"))
 

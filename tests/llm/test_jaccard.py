@@ -5,9 +5,10 @@ from __future__ import annotations
 import random
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 
-from paddock.llm.jaccard import jaccard_classes
+from paddock.llm.jaccard import _sketch, jaccard_classes, shingle_sets, split_groups
 
 
 def _sets(texts, size):
@@ -75,6 +76,21 @@ def test_large_group_is_dealt_in_blocks(spark, monkeypatch):
     assert sorted(map(tuple, got.collect())) == brute_force(texts, 80, 3)
 
 
+def test_chance_candidates_are_split(spark, monkeypatch):
+    """Made-up texts in a chain of groups: neighbours share words, only a few pairs are alike."""
+    monkeypatch.setattr("paddock.llm.jaccard.BLOCK_SETS", 10)
+    monkeypatch.setattr("paddock.llm.jaccard.SKETCH_BLOCK", 8)
+    rng = random.Random(5)
+    texts = [" ".join(rng.choices([f"w{i}" for i in range(3000)], k=40)) for _ in range(60)]
+    texts += [f"{t} more" for t in texts[:4]]
+    found = list(shingle_sets(pa.array(texts), 3))
+    members = spark.createDataFrame(
+        [(1, i, len(s), _sketch(s)) for i, s in enumerate(found)] + [(99, 99, 5, bytes(64)), (99, 100, 5, bytes(64))],
+        "component long, set_key long, n_shingles long, sketch binary")
+    assert sorted(map(tuple, split_groups(members, 80).collect())) == sorted(
+        [(i, i % 60) for i in [0, 1, 2, 3, 60, 61, 62, 63]] + [(99, 99), (100, 99)])
+
+
 def test_odd_rows(spark):
     texts = [(1, None), (2, ""), (3, " \n\t"), (4, "A b"), (5, "a B"), (6, "a b c"), (7, "a b c"),
              (None, "a b c"), (8, "lone"), (7, "a b c"), (9, "x " * 70_000)]
