@@ -15,6 +15,21 @@ from pyspark.sql import functions as F
 
 from paddock.operators.ordering import with_running_offset
 
+#: Rows that one task groups and sorts several times over.
+TASK_ROWS = 500_000
+
+
+def spread_groups(df: DataFrame, *keys: str, rows: int | None = None) -> DataFrame:
+    """Hashes the rows by ``keys`` over so many partitions that each holds about
+    ``rows`` rows (default ``TASK_ROWS``).
+
+    Several groupings and windows by these keys and others can then follow in one
+    task, whose memory does not grow with the table.  Every group should be small.
+    The rows are counted first, which for a file needs its metadata only.
+    """
+    wanted = -(-df.count() // (rows or TASK_ROWS))
+    return df.repartition(max(df.sparkSession.sparkContext.defaultParallelism, wanted), *keys)
+
 
 def top_k_per_group(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column], k: int,
                     salt: Column, buckets: int | None = None, rank_col: str = "rank") -> DataFrame:

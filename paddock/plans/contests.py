@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from paddock.operators.grouped import spread_groups
 from paddock.plans.race_reports import with_running_order
 from paddock.sources.storage import checkpoint_frame
 
@@ -27,7 +28,7 @@ def overtakes_per_driver(lap_times: DataFrame, pit_stops: DataFrame) -> DataFram
     round since the lap before, and both have times for the two laps.  It counts
     as made in the pits if the overtaken driver stopped on either lap.
 
-    Laps and stops are hashed by race once.  The cars of one lap then meet in one
+    Laps and stops are hashed by race once, over more tasks the more there are.  The cars of one lap then meet in one
     array, whose length is the size of the field, so no pairs are shuffled.
     """
     laps = lap_times.select("raceId", "driverId", "lap", "milliseconds",
@@ -35,7 +36,7 @@ def overtakes_per_driver(lap_times: DataFrame, pit_stops: DataFrame) -> DataFram
     stops = pit_stops.select("raceId", "driverId", F.explode(F.array(
         F.col("lap"), F.col("lap") + 1)).alias("lap"),
         F.lit(None).cast("bigint").alias("milliseconds"), F.lit(True).alias("_stop"))
-    once = (laps.unionByName(stops).repartition("raceId").groupBy("raceId", "driverId", "lap")
+    once = (spread_groups(laps.unionByName(stops), "raceId").groupBy("raceId", "driverId", "lap")
             .agg(F.min("milliseconds").alias("_ms"), F.max("_stop").alias("stopped"),
                  F.min("_stop").alias("_no_lap"))
             .where(~F.col("_no_lap")))

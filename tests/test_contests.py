@@ -87,3 +87,12 @@ def test_effects_of_no_results(spark):
     races = spark.createDataFrame([(1, "2001-01-01", 2001)], "raceId int, date string, year int")
     drivers = spark.createDataFrame([(1, "A")], "driverId int, surname string")
     assert contests.driver_and_car_effects(results, races, drivers).collect() == []
+
+
+def test_overtakes_spread_many_laps_over_more_tasks(spark, monkeypatch):
+    """What one task holds must not grow with the table."""
+    monkeypatch.setattr("paddock.operators.grouped.TASK_ROWS", 50)
+    laps = spark.range(2500).selectExpr("id div 5 AS raceId", "id % 5 AS driverId", "1L AS lap",
+                                        "1000L + id AS milliseconds")
+    stops = laps.limit(0)
+    assert contests.overtakes_per_driver(laps, stops).rdd.getNumPartitions() == 50
