@@ -7,7 +7,7 @@
 * :func:`constructor_season_champions` -- the leading team of every season;
 * :func:`race_results_mart` -- results with the names of all they refer to.
 
-The first two hash the laps by race once: every later grouping and window is
+The first two hash the laps by race once, over more tasks the more there are: every later grouping and window is
 by race and something else, so Spark needs no further shuffle.  A race has some
 hundreds or thousands of laps however large the table grows.
 """
@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.functions.cleaning import parse_date
+from paddock.operators.grouped import spread_groups
 
 
 def race_lap_chart(lap_times: DataFrame) -> DataFrame:
@@ -26,7 +27,7 @@ def race_lap_chart(lap_times: DataFrame) -> DataFrame:
     Copies of a lap (same race, driver and lap) count once, a lap without a
     time adds nothing, and ties go to the smallest driverId.
     """
-    laps = (lap_times.select("raceId", "driverId", "lap", "milliseconds").repartition("raceId")
+    laps = (spread_groups(lap_times.select("raceId", "driverId", "lap", "milliseconds"), "raceId")
             .groupBy("raceId", "driverId", "lap").agg(F.min("milliseconds").alias("_ms")))
     order = Window.partitionBy("raceId", "lap").orderBy("elapsed_ms", "driverId")
     elapsed = F.col("elapsed_ms")

@@ -103,3 +103,14 @@ def test_running_season_has_a_leader(spark):
     drivers = spark.createDataFrame([(7, "A", "B")], "driverId int, forename string, surname string")
     assert [tuple(r) for r in analytics.season_champions(standings, races, drivers).collect()] == [
         (2023, 1, 7, "A", "B", 25.0, 1)]
+
+
+def many_short_races(spark):
+    return spark.range(2500).selectExpr("id div 5 AS raceId", "id % 5 AS driverId", "1L AS lap",
+                                        "1000L + id AS milliseconds")
+
+
+def test_lap_chart_spreads_many_laps_over_more_tasks(spark, monkeypatch):
+    """What one task holds must not grow with the table."""
+    monkeypatch.setattr("paddock.operators.grouped.TASK_ROWS", 50)
+    assert race_reports.race_lap_chart(many_short_races(spark)).rdd.getNumPartitions() == 50
