@@ -74,7 +74,7 @@ def stint_pace(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
     laps = lap_times.select("raceId", "driverId", "lap", F.lit(0).alias("_stop"), "milliseconds")
     stops = pit_stops.where(F.col("lap").isNotNull()).select("raceId", "driverId", "lap", F.lit(1).alias("_stop"),
                              F.lit(None).cast("bigint").alias("milliseconds"))
-    line = (laps.unionByName(stops).repartition("raceId")
+    line = (spread_groups(laps.unionByName(stops), "raceId")
             .groupBy("raceId", "driverId", "lap", "_stop").agg(F.min("milliseconds").alias("_ms")))
     before = (Window.partitionBy("raceId", "driverId").orderBy("lap", "_stop")
               .rowsBetween(Window.unboundedPreceding, 0))

@@ -114,3 +114,9 @@ def test_lap_chart_spreads_many_laps_over_more_tasks(spark, monkeypatch):
     """What one task holds must not grow with the table."""
     monkeypatch.setattr("paddock.operators.grouped.TASK_ROWS", 50)
     assert race_reports.race_lap_chart(many_short_races(spark)).rdd.getNumPartitions() == 50
+
+
+def test_stints_spread_many_laps_over_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr("paddock.operators.grouped.TASK_ROWS", 50)
+    laps = many_short_races(spark)
+    assert race_reports.stint_pace(laps, laps.limit(0)).rdd.getNumPartitions() == 50
