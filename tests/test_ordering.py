@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from paddock.operators.ordering import dense_ids, expand_counted, with_running_offset
+from paddock.sources.storage import shared_root
 
 
 def _brute(df, cols):
@@ -65,3 +68,16 @@ def test_many_repeated_rows_spread_over_tasks(spark):
     assert ids == list(range(2000))
     per_task = out.groupBy(F.spark_partition_id()).count().collect()
     assert len(per_task) > 1 and max(r["count"] for r in per_task) < 2000
+
+
+def test_numbering_stores_little(spark):
+    """The rows are stored once on the way, in about the space that their table takes."""
+    root = Path(shared_root(spark).removeprefix("file:"))
+
+    def stored():
+        return sum(f.stat().st_size for f in root.rglob("*") if f.is_file())
+
+    rows = spark.range(100_000).selectExpr("id", "id % 7 AS a", "id % 11 AS b", "id % 13 AS c")
+    before = stored()
+    assert dense_ids(rows, rows.columns, "n").count() == 100_000
+    assert stored() - before < 40 * 100_000
