@@ -35,7 +35,7 @@ from paddock.plans.entities import GOLD, GOLD_PROMOTED, RAW_TABLES, SILVER, Enti
 from paddock.plans.row_index import RowIndex
 from paddock.plans.silver import GENERATED_IDS, clean, clean_pit_stops
 from paddock.sources.files import read_extract, stage_csv, write_snapshot
-from paddock.sources.storage import checkpoint_frame, scratch_dir
+from paddock.sources.storage import scratch_dir, stage_frame
 
 LOAD_ID = "_load_id"
 
@@ -260,10 +260,10 @@ class Warehouse:
 
         stored = self.read(layer, ent, with_load_id=True)
         # Rows that the extract lacks are left out, so what is written follows the
-        # extract and not the table.
-        runs = checkpoint_frame(id_runs(extract.select(*data_cols), stored, data_cols, gen)
-                                .where(F.col("_need") > 0))
+        # extract and not the table.  Of rows that are all stored, the runs suffice.
         is_stored = F.col(LOAD_ID).isNotNull()
+        runs = stage_frame(id_runs(extract.select(*data_cols), stored, data_cols, gen)
+                           .where((F.col("_need") > 0) & (is_stored | (F.col("_need") > F.col("_have")))))
         top = stored.agg(F.max(gen)).first()[0]
         broken = runs.where(is_stored & (F.col("_hi") - F.col("_lo") + 1 != F.col("_len"))).count()
         start = 0 if top is None else int(top) + 1
