@@ -3,16 +3,15 @@
 A global ``row_number()`` window runs in a single task.  These operators get
 the same numbers with the work spread over the cluster:
 
-1. identical rows are first counted together (map-side partial aggregation),
-   so a row repeated a billion times costs one row in every later shuffle;
-2. the counted rows are range-partitioned and sorted by the ordering, and a
-   per-partition prefix sum of the counts is taken by an Arrow batch scan;
-3. that frame is stored as Parquet (range bounds are sampled, so it must not be
+1. the rows are range-partitioned and sorted by the ordering, and each gets its
+   place within its partition, or the sum of the weights before it there;
+2. that frame is stored as Parquet (range bounds are sampled, so it must not be
    recomputed), and the per-partition totals -- one row per partition, a
    bound known before the job runs -- are turned into partition offsets and
-   broadcast;
-4. each counted row is expanded back into its copies with consecutive ids;
-   rows with more than a few copies are cut into chunks spread over tasks.
+   broadcast.
+
+Rows counted together are expanded back into their copies with consecutive ids;
+rows with more than a few copies are cut into chunks spread over tasks.
 """
 
 from __future__ import annotations
@@ -117,29 +116,31 @@ def expand_counted(df: DataFrame, count_col: str, start_col: str, id_col: str,
     return small.unionByName(big)
 
 
-def dense_ids(df: DataFrame, order_cols: Sequence[str], id_col: str, start: int | Column = 0,
+def dense_ids(df: DataFrame, order_cols: Sequence[str], id_col: str, start: int = 0,
               num_partitions: int | None = None) -> DataFrame:
     """Numbers the rows of ``df`` ``start, start+1, ...`` without gaps, in
     ascending order of ``order_cols`` (NULLs first).  Identical rows take
     consecutive ids.  The ids do not depend on file order or partitioning as
     long as ``order_cols`` cover every column.
 
+    The rows are shuffled once.  Copies of a row may go to several partitions, by
+    the task they come from, so a row that fills much of a table burdens no task.
+
     Returns ``df``'s columns plus ``id_col`` (BIGINT) first.
     """
-    cols = list(df.columns)
-    counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_m"))
-    return dense_ids_counted(counted, order_cols, "_m", id_col, start, num_partitions)
-
-
-def dense_ids_counted(counted: DataFrame, order_cols: Sequence[str], count_col: str, id_col: str,
-                      start: int | Column = 0, num_partitions: int | None = None) -> DataFrame:
-    """Like :func:`dense_ids` for rows already counted into ``count_col``."""
-    cols = [c for c in counted.columns if c != count_col]
-    with_offset = with_running_offset(counted, order_cols, count_col, "_off", num_partitions)
-    start_col = F.lit(start) if not isinstance(start, Column) else start
-    based = with_offset.withColumn("_start", (start_col + F.col("_off")).cast("bigint")).drop("_off")
-    out = expand_counted(based, count_col, "_start", id_col)
-    return out.select(id_col, *cols)
+    order = _order_exprs(order_cols)
+    ranged = (df.withColumn("_source", F.spark_partition_id())
+              .repartitionByRange(_num_partitions(df, num_partitions), *order, F.col("_source"))
+              .sortWithinPartitions(*order).drop("_source"))
+    # the partition in the upper 31 bits, the row's place in it in the lower 33
+    placed = stage_frame(ranged.withColumn("_place", F.monotonically_increasing_id()))
+    part = F.shiftright("_place", 33)
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (placed.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_rows"))
+               .select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_base")))
+    place = F.col("_place").bitwiseAND(F.lit((1 << 33) - 1))
+    return (placed.join(F.broadcast(offsets), part == F.col("_part"))
+            .select((F.lit(start) + F.col("_base") + place).cast("bigint").alias(id_col), *df.columns))
 
 
 def surplus_rows(a: DataFrame, b: DataFrame) -> DataFrame:

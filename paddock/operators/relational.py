@@ -137,3 +137,19 @@ def signed_difference(a: DataFrame, b: DataFrame, count_col: str = "_m") -> Data
               .unionByName(b.select(*cols, F.lit(-1).cast("bigint").alias("_w"))))
     return (signed.groupBy(*cols).agg(F.sum("_w").alias(count_col))
             .where(F.col(count_col) > 0))
+
+
+def mark_shared(df: DataFrame, other: DataFrame, column: str, name: str) -> DataFrame:
+    """Adds the boolean ``name``: false only if ``other`` has no row with the same value
+    in ``column`` (NULL equals NULL).
+
+    ``other`` is summed up in one bit for each of 2**24 hashes, 64 to a row, so what is
+    broadcast stays under some MB for any number of values.  Values whose hashes are
+    equal count as shared.
+    """
+    slot = F.xxhash64(column).bitwiseAND(F.lit((1 << 24) - 1))
+    word, bit = F.shiftright("_slot", 6), F.col("_slot").bitwiseAND(F.lit(63)).cast("int")
+    seen = (other.select(slot.alias("_slot")).groupBy(word.alias("_word"))
+            .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)).alias("_bits")))
+    return (df.withColumn("_slot", slot).join(F.broadcast(seen), word == F.col("_word"), "left")
+            .select(*df.columns, F.coalesce(F.getbit("_bits", bit) == 1, F.lit(False)).alias(name)))

@@ -25,12 +25,12 @@ from datetime import datetime, timezone
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
-from paddock.operators.ordering import dense_ids_counted, expand_counted, surplus_rows
-from paddock.operators.relational import null_safe_join_condition
+from paddock.operators.ordering import dense_ids, expand_counted, surplus_rows
+from paddock.operators.relational import mark_shared, null_safe_join_condition
 from paddock.plans.entities import GOLD, GOLD_PROMOTED, RAW_TABLES, SILVER, Entity, entity
 from paddock.plans.row_index import RowIndex
 from paddock.plans.silver import GENERATED_IDS, clean, clean_pit_stops
@@ -62,7 +62,7 @@ class Warehouse:
     layers; their logical names in history and reports stay ``silver`` and
     ``gold``.  ``id_partitions`` is the number of range partitions used to
     number new rows of tables with generated ids (default: the session's
-    shuffle partitions); size it so one partition of distinct new rows fits a
+    shuffle partitions); size it so one partition of new rows fits a
     task comfortably, e.g. new-row bytes / 256 MB.
 
     With ``row_buckets``, tables without generated ids keep an index of their rows in so
@@ -121,7 +121,7 @@ class Warehouse:
                          for f in ent.schema.fields)
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {t} ({cols}, `{LOAD_ID}` BIGINT) USING parquet "
-            f"PARTITIONED BY (`{LOAD_ID}`) LOCATION '{self.location(layer, ent)}' "
+            f"OPTIONS (compression 'zstd') PARTITIONED BY (`{LOAD_ID}`) LOCATION '{self.location(layer, ent)}' "
             f"TBLPROPERTIES ('paddock.entity' = '{ent.name}', 'paddock.layer' = '{layer}')")
         try:
             self.spark.sql(f"ALTER TABLE {t} RECOVER PARTITIONS")
@@ -247,45 +247,43 @@ class Warehouse:
                          load_id: int, snapshot: bool) -> int:
         data_cols = [c for c in ent.columns if c != gen]
         id_type = ent.schema[gen].dataType
+        extract = extract.select(*data_cols)
+
+        def insert(rows: DataFrame, start: int) -> int:
+            numbered = dense_ids(rows, data_cols, gen, start, self.id_partitions)
+            return self._insert(layer, ent, numbered.withColumn(gen, F.col(gen).cast(id_type)), load_id)
+
         if not self.stored_load_ids(layer, ent):
-            # Every extract row is new: number them all, and the stored
-            # table is itself the snapshot.
-            counted = extract.select(*data_cols).groupBy(*data_cols).agg(
-                F.count(F.lit(1)).alias("_m"))
-            new = dense_ids_counted(counted, data_cols, "_m", gen, 0, self.id_partitions)
-            added = self._insert(layer, ent, new.withColumn(gen, F.col(gen).cast(id_type)), load_id)
+            # Every extract row is new, and the stored table is itself the snapshot.
+            added = insert(extract, 0)
             if snapshot:
                 write_snapshot(self.read(layer, ent), self.snapshot_path(layer, ent))
             return added
 
-        stored = self.read(layer, ent, with_load_id=True)
-        # Rows that the extract lacks are left out, so what is written follows the
-        # extract and not the table.  Of rows that are all stored, the runs suffice.
-        is_stored = F.col(LOAD_ID).isNotNull()
-        runs = stage_frame(id_runs(extract.select(*data_cols), stored, data_cols, gen)
-                           .where((F.col("_need") > 0) & (is_stored | (F.col("_need") > F.col("_have")))))
+        stored = self.read(layer, ent, with_load_id=True).where(F.col(LOAD_ID) < load_id)
+        extract = stage_frame(extract)
+        # Only rows whose first column occurs on both sides are shuffled and compared.
+        marked = mark_shared(extract, stored, data_cols[0], "_shared")
+        candidates = mark_shared(stored, extract, data_cols[0], "_shared").where("_shared")
+        counts = stage_frame(copies_on_both_sides(marked.where("_shared"), candidates, data_cols, gen))
+        surplus = (counts.where(F.col("_need") > F.col("_have"))
+                   .select(*data_cols, (F.col("_need") - F.col("_have")).alias("_m"),
+                           F.lit(0).cast("bigint").alias("_first")))
+        new = (marked.where(~F.col("_shared")).select(*data_cols)
+               .unionByName(expand_counted(surplus, "_m", "_first", "_copy").select(*data_cols)))
         top = stored.agg(F.max(gen)).first()[0]
-        broken = runs.where(is_stored & (F.col("_hi") - F.col("_lo") + 1 != F.col("_len"))).count()
-        start = 0 if top is None else int(top) + 1
-        counted = (runs.where(~is_stored & (F.col("_need") > F.col("_have")))
-                   .select(*data_cols, (F.col("_need") - F.col("_have")).alias("_m")))
-        new = dense_ids_counted(counted, data_cols, "_m", gen, start, self.id_partitions)
-        added = self._insert(layer, ent, new.withColumn(gen, F.col(gen).cast(id_type)), load_id)
+        added = insert(new, 0 if top is None else int(top) + 1)
         if snapshot:
-            if broken:
-                # Ids of one row and load are not consecutive (an earlier
-                # interrupted write): match copies one by one.
-                snap = extract_with_stored_ids(extract, self.read(layer, ent, with_load_id=True),
-                                               data_cols, gen)
-            else:
-                take = F.greatest(F.lit(0), F.least(F.col("_len"), F.col("_need") - F.col("_before")))
-                kept = (runs.where(is_stored)
-                        .select(*data_cols, F.col("_lo"), take.cast("bigint").alias("_take"))
-                        .where(F.col("_take") > 0))
-                snap = expand_counted(kept, "_take", "_lo", gen).select(gen, *data_cols) \
-                    .unionByName(new.select(gen, *data_cols))
-            write_snapshot(snap.withColumn(gen, F.col(gen).cast(id_type)).select(*ent.columns),
-                           self.snapshot_path(layer, ent))
+            kept = counts.where("_together").select(
+                *data_cols, "_lo", F.least("_need", "_have").alias("_take"))
+            snap = expand_counted(kept, "_take", "_lo", gen).select(gen, *data_cols)
+            scattered = counts.where(~F.col("_together")).select(*data_cols, "_need")
+            if not scattered.isEmpty():
+                # Copies of one row from several loads, or from an interrupted write.
+                snap = snap.unionByName(stored_ids(scattered, stored, data_cols, gen))
+            snap = snap.withColumn(gen, F.col(gen).cast(id_type)).select(*ent.columns).unionByName(
+                self.read(layer, ent, with_load_id=True).where(F.col(LOAD_ID) == load_id).select(*ent.columns))
+            write_snapshot(snap, self.snapshot_path(layer, ent))
         return added
 
     def load_silver(self, name: str, raw: DataFrame) -> tuple[int, int]:
@@ -456,69 +454,46 @@ class Warehouse:
         return out
 
 
-def id_runs(extract: DataFrame, stored: DataFrame, data_cols: list[str], id_col: str) -> DataFrame:
-    """One aggregation over an extract and a stored table with generated ids.
-
-    Returns one row per distinct data row and stored load (a *run*: the
-    copies that load stored, ``_lo``..``_hi``, ``_len`` of them) plus one row
-    per distinct extract row (``_load_id`` NULL, ``_len`` its copies), each
-    carrying ``_need`` (copies in the extract), ``_have`` (copies stored) and,
-    for runs, ``_before`` (stored copies in earlier runs of that row).
+def copies_on_both_sides(extract: DataFrame, stored: DataFrame, data_cols: list[str],
+                         id_col: str) -> DataFrame:
+    """One row per distinct row of the extract: ``_need`` (its copies there), ``_have``
+    (copies stored), ``_lo`` (their smallest id) and ``_together`` (whether their ids
+    are consecutive; NULL without stored copies).
 
-    Copies are combined on the map side before the shuffle, and the
-    per-row window sees at most one row per load, so a row repeated a
-    billion times stays a handful of rows.
+    Copies are combined on the map side before the one shuffle.
     """
-    tagged = (extract.select(*data_cols, F.lit(None).cast("bigint").alias(LOAD_ID),
-                             F.lit(None).cast("bigint").alias(id_col))
-              .unionByName(stored.select(*data_cols, F.col(LOAD_ID).cast("bigint"),
-                                         F.col(id_col).cast("bigint"))))
-    runs = tagged.groupBy(*data_cols, LOAD_ID).agg(
-        F.count(F.lit(1)).alias("_len"), F.min(id_col).alias("_lo"), F.max(id_col).alias("_hi"))
-    from pyspark.sql import Window
-    is_stored = F.col(LOAD_ID).isNotNull()
-    row = Window.partitionBy(*data_cols)
-    earlier = row.orderBy(F.col("_lo").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
-    return (runs
-            .withColumn("_need", F.sum(F.when(~is_stored, F.col("_len")).otherwise(0)).over(row))
-            .withColumn("_have", F.sum(F.when(is_stored, F.col("_len")).otherwise(0)).over(row))
-            .withColumn("_before", F.coalesce(
-                F.sum(F.when(is_stored, F.col("_len"))).over(earlier), F.lit(0)).cast("bigint")))
-
-
-def extract_with_stored_ids(extract: DataFrame, stored: DataFrame, data_cols: list[str],
-                            id_col: str) -> DataFrame:
-    """The extract's rows carrying the ids of their stored copies.
+    tagged = (extract.select(*data_cols, F.lit(None).cast("bigint").alias(id_col))
+              .unionByName(stored.select(*data_cols, F.col(id_col).cast("bigint"))))
+    return (tagged.groupBy(*data_cols).agg(
+        F.count_if(F.col(id_col).isNull()).alias("_need"), F.count(id_col).alias("_have"),
+        F.min(id_col).alias("_lo"),
+        (F.max(id_col) - F.min(id_col) + 1 == F.count(id_col)).alias("_together"))
+        .where(F.col("_need") > 0))
+
+
+def stored_ids(need: DataFrame, stored: DataFrame, data_cols: list[str], id_col: str) -> DataFrame:
+    """The first ``_need`` stored copies, by id, of each distinct row in ``need``.
 
     Copies of one row added by one load hold consecutive ids, so the stored
-    copies form a few runs per distinct row (at most one per load).  The k-th
-    copy of a row in the extract takes the k-th smallest stored id of that
-    row; runs are walked in id order and cut to the extract's count, then
-    expanded.  No group is ever collected: a row repeated a billion times is a
-    handful of runs.
+    copies form a few runs per distinct row (at most one per load).  Runs are
+    walked in id order and cut to the count needed, then expanded.  No group is
+    ever collected: a row repeated a billion times is a handful of runs.
     """
-    grouped = stored.groupBy(*data_cols, LOAD_ID).agg(
-        F.min(id_col).alias("_lo"), F.max(id_col).alias("_hi"),
-        F.count(F.lit(1)).alias("_len"))
-    contiguous = grouped.where(F.col("_hi") - F.col("_lo") + 1 == F.col("_len"))
+    rows = stored.join(need, null_safe_join_condition(stored, need, data_cols)).select(
+        *[stored[c] for c in [*data_cols, LOAD_ID, id_col]], "_need")
+    keys = [*data_cols, LOAD_ID]
+    grouped = rows.groupBy(*keys, "_need").agg(
+        F.min(id_col).alias("_lo"), F.max(id_col).alias("_hi"), F.count(F.lit(1)).alias("_len"))
+    together = F.col("_hi") - F.col("_lo") + 1 == F.col("_len")
     # Runs broken by an interrupted write fall back to one run per stored row.
-    broken = grouped.where(F.col("_hi") - F.col("_lo") + 1 != F.col("_len")).select(*data_cols, LOAD_ID)
-    singles = (stored.join(broken, null_safe_join_condition(stored, broken, data_cols + [LOAD_ID]),
-                           "left_semi")
-               .select(*data_cols, LOAD_ID, F.col(id_col).alias("_lo"),
-                       F.lit(1).cast("bigint").alias("_len")))
-    runs = contiguous.select(*data_cols, LOAD_ID, "_lo", "_len").unionByName(singles)
-
-    need = extract.groupBy(*data_cols).agg(F.count(F.lit(1)).alias("_need"))
-    from pyspark.sql import Window
-    w = Window.partitionBy(*data_cols).orderBy("_lo").rowsBetween(Window.unboundedPreceding, -1)
-    runs = runs.withColumn("_before", F.coalesce(F.sum("_len").over(w), F.lit(0)))
-    cond = null_safe_join_condition(runs, need, data_cols)
-    joined = runs.join(need, cond, "inner").select(
-        *[runs[c] for c in data_cols], runs["_lo"], runs["_len"], runs["_before"], need["_need"])
-    take = F.greatest(F.lit(0), F.least(F.col("_len"), F.col("_need") - F.col("_before")))
-    cut = (joined.select(*data_cols, F.col("_lo").cast("bigint").alias("_lo"),
-                         take.cast("bigint").alias("_take"))
-           .where(F.col("_take") > 0))
-    out = expand_counted(cut, "_take", "_lo", id_col)
-    return out.select(id_col, *data_cols)
+    broken = grouped.where(~together).select(*keys)
+    singles = (rows.join(broken, null_safe_join_condition(rows, broken, keys), "left_semi")
+               .select(*keys, "_need", F.col(id_col).alias("_lo"), F.lit(1).cast("bigint").alias("_len")))
+    runs = grouped.where(together).select(*keys, "_need", "_lo", "_len").unionByName(singles)
+
+    earlier = Window.partitionBy(*data_cols).orderBy("_lo").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("_len").over(earlier), F.lit(0))
+    cut = (runs.withColumn("_take", F.least(F.col("_len"), F.col("_need") - before))
+           .where(F.col("_take") > 0)
+           .select(*data_cols, F.col("_lo").cast("bigint").alias("_lo"), "_take"))
+    return expand_counted(cut, "_take", "_lo", id_col).select(id_col, *data_cols)

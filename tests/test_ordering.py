@@ -7,6 +7,7 @@ from pathlib import Path
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from paddock.operators import ordering
 from paddock.operators.ordering import dense_ids, expand_counted, with_running_offset
 from paddock.sources.storage import shared_root
 
@@ -81,3 +82,30 @@ def test_numbering_stores_little(spark):
     before = stored()
     assert dense_ids(rows, rows.columns, "n").count() == 100_000
     assert stored() - before < 40 * 100_000
+
+
+def test_numbering_shuffles_the_rows_once(spark, monkeypatch):
+    stage, shuffles = ordering.stage_frame, []
+
+    def staged(df):
+        shuffles.append(df._jdf.queryExecution().executedPlan().toString().count("Exchange "))
+        return stage(df)
+
+    monkeypatch.setattr(ordering, "stage_frame", staged)
+    rows = spark.range(100).selectExpr("id % 7 AS a", "id % 3 AS b")
+    assert sorted(r.n for r in dense_ids(rows, ["a", "b"], "n").collect()) == list(range(100))
+    assert shuffles == [1]
+
+
+def test_copies_of_a_row_are_numbered_by_several_tasks(spark, monkeypatch):
+    stage, tasks = ordering.stage_frame, []
+
+    def staged(df):
+        tasks.extend(df.groupBy(F.spark_partition_id()).count().collect())
+        return stage(df)
+
+    monkeypatch.setattr(ordering, "stage_frame", staged)
+    rows = spark.range(0, 4000, 1, 8).selectExpr("'same' AS a")
+    ids = sorted(r.n for r in dense_ids(rows, ["a"], "n", num_partitions=4).collect())
+    assert ids == list(range(4000))
+    assert len(tasks) > 1

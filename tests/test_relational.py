@@ -18,6 +18,7 @@ from paddock.operators.relational import (
     inner_dimension_join,
     left_lookup_join,
     limit_preview,
+    mark_shared,
     project_columns,
     rename_column,
     signed_difference,
@@ -86,3 +87,11 @@ def test_multiset_difference_with_nulls(spark):
     b = spark.createDataFrame([(1, None)], "k int, v string")
     assert multiset(except_all(a, b).collect()) == multiset([(1, None), (2, "x")])
     assert multiset(except_distinct(a, b).collect()) == multiset([(2, "x")])
+
+
+def test_rows_without_a_partner_are_marked(spark):
+    left = spark.createDataFrame([(1, "a"), (2, "b"), (None, "c")], "k int, v string")
+    right = spark.createDataFrame([(2,), (2,), (None,), (5,)], "k int")
+    assert {(r.v, r.both) for r in mark_shared(left, right, "k", "both").collect()} == {
+        ("a", False), ("b", True), ("c", True)}
+    assert mark_shared(left, right.where("k > 9"), "k", "both").where("both").isEmpty()

@@ -7,6 +7,7 @@ import uuid
 
 from pyspark.sql import functions as F
 
+from paddock.plans import warehouse
 from paddock.plans.entities import ENTITIES, GOLD, SILVER
 from paddock.plans.warehouse import Warehouse
 from paddock.streaming.change_feed import keep_gold_current, run_change_feed
@@ -250,3 +251,24 @@ def test_snapshot_ids_when_stored_ids_are_not_consecutive(spark, tmp_path):
     assert [lap for lap, _ in snap] == [1, 1, 1, 3]
     assert [i for lap, i in snap if lap == 1][:2] == [0, 2]
     assert len({i for _, i in snap}) == 4
+
+
+def test_later_loads_compare_only_races_that_both_sides_have(spark, tmp_path, monkeypatch):
+    compared = []
+    compare = warehouse.copies_on_both_sides
+
+    def counted(extract, stored, *names):
+        compared.append((extract.count(), stored.count()))
+        return compare(extract, stored, *names)
+
+    monkeypatch.setattr(warehouse, "copies_on_both_sides", counted)
+    wh = _wh(spark, tmp_path)
+
+    def races(ids, laps):
+        return _laps(spark, range(laps)).drop("raceId").crossJoin(spark.createDataFrame([(i,) for i in ids], "raceId bigint"))
+
+    wh.load_silver("lap_times", races([1, 2, 3], 9))
+    assert wh.load_silver("lap_times", races([3, 4], 10)) == (2, 11)
+    assert compared == [(10, 9)]
+    snapshot = spark.read.parquet(wh.snapshot_path("silver", "lap_times"))
+    assert sorted(r.lapTimesId for r in snapshot.collect()) == list(range(18, 38))
