@@ -254,3 +254,10 @@ def test_fingerprints_tell_rows_apart_as_grouping_does(spark):
     grouped = [r["count"] for r in df.groupBy("x", "y", "z").count().collect() if r["count"] > 1]
     found = profiling.profile_duplicates({"t": df}).first()
     assert (found.repeated_rows, found.extra_copies) == (len(grouped), sum(grouped) - len(grouped)) == (3, 3)
+
+
+def test_cells_are_counted_once_for_all_exact_statistics(spark):
+    rows = spark.range(20).selectExpr("id", "id % 3 AS k")
+    stats = profiling.profile_column_stats({"t": rows})
+    assert "explode" not in stats._jdf.queryExecution().optimizedPlan().toString()
+    assert {r.column_name: (r.distinct_count, r.p50) for r in stats.collect()} == {"id": (20, 9.5), "k": (3, 1.0)}
