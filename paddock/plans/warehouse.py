@@ -34,8 +34,8 @@ from paddock.operators.relational import mark_shared, null_safe_join_condition
 from paddock.plans.entities import GOLD, GOLD_PROMOTED, RAW_TABLES, SILVER, Entity, entity
 from paddock.plans.row_index import RowIndex
 from paddock.plans.silver import GENERATED_IDS, clean, clean_pit_stops
-from paddock.sources.files import read_extract, stage_csv, write_snapshot
-from paddock.sources.storage import scratch_dir, stage_frame
+from paddock.sources.files import read_extract, write_snapshot
+from paddock.sources.storage import stage_frame
 
 LOAD_ID = "_load_id"
 
@@ -286,27 +286,26 @@ class Warehouse:
             write_snapshot(snap, self.snapshot_path(layer, ent))
         return added
 
+    def _cleaned(self, name: str, raw: DataFrame) -> DataFrame:
+        if name != "pit_stops":
+            return clean(name, raw)
+        if not self._exists(SILVER, "races"):
+            raise RuntimeError("load races before pit stops")
+        return clean_pit_stops(raw, self.read(SILVER, "races", with_load_id=True))
+
     def load_silver(self, name: str, raw: DataFrame) -> tuple[int, int]:
         """Cleans a raw extract and appends it to its silver table.  Pit stops
         read the silver races table, so races must be loaded first."""
-        if name == "pit_stops":
-            races = self.read(SILVER, "races", with_load_id=True) \
-                if self._exists(SILVER, "races") else None
-            if races is None:
-                raise RuntimeError("load races before pit stops")
-            cleaned = clean_pit_stops(raw, races)
-        else:
-            cleaned = clean(name, raw)
-        return self.append_extract(SILVER, name, cleaned)
+        return self.append_extract(SILVER, name, self._cleaned(name, raw))
 
     def load_file(self, name: str, raw_dir: str, fmt: str = "parquet") -> tuple[int, int]:
         """Loads the extract ``<raw_dir>/<name>.<fmt>`` into its silver table.  CSV is
-        first copied to the shared scratch folder, so a malformed record stops the load
-        before it touches table or snapshot."""
+        first cleaned into the shared scratch folder: its text is parsed and converted
+        once, and a malformed record stops the load before it touches table or snapshot."""
+        raw = read_extract(self.spark, raw_dir, name, fmt)
         if fmt == "csv":
-            staged = f"{scratch_dir(self.spark, 'staged')}/{name}"
-            return self.load_silver(name, stage_csv(self.spark, f"{raw_dir.rstrip('/')}/{name}.csv", staged))
-        return self.load_silver(name, read_extract(self.spark, raw_dir, name, fmt))
+            return self.append_extract(SILVER, name, stage_frame(self._cleaned(name, raw)))
+        return self.load_silver(name, raw)
 
     def promote(self, name: str, snapshot: bool = True) -> tuple[int, int]:
         """Promotes the silver table unchanged into its gold table: appends the

@@ -47,6 +47,17 @@ def test_csv_extracts_load_like_parquet(spark, odd, tmp_path):
     assert GENERATED_IDS["lap_times"] in from_csv.read(SILVER, "lap_times").columns
 
 
+def test_csv_text_is_converted_once(spark, tmp_path, monkeypatch):
+    (tmp_path / "status.csv").write_text("statusId,status\n1,a\n007,b\nx,c\n")
+    given = []
+    monkeypatch.setattr(Warehouse, "append_extract", lambda self, layer, name, extract: given.append(extract))
+    Warehouse(spark, str(tmp_path / "wh")).load_file("status", str(tmp_path), "csv")
+    (tmp_path / "status.csv").unlink()
+    assert given[0].dtypes == [("statusId", "int"), ("status", "string")]
+    assert sorted(given[0].collect(), key=str) == [(1, "a"), (7, "b"), (None, "c")]
+    assert "cast" not in given[0]._jdf.queryExecution().optimizedPlan().toString()
+
+
 @pytest.mark.parametrize("record", ["1", "1,2,3", '1,"2\n",3'])
 def test_malformed_record_stops_a_load_before_it_writes(spark, tmp_path, record):
     (tmp_path / "status.csv").write_text(f"statusId,status\n1,a\n{record}\n")
