@@ -4,7 +4,9 @@ extracts and on the small test tables."""
 from __future__ import annotations
 
 import uuid
+from pathlib import Path
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from paddock.plans import warehouse
@@ -272,3 +274,21 @@ def test_later_loads_compare_only_races_that_both_sides_have(spark, tmp_path, mo
     assert compared == [(10, 9)]
     snapshot = spark.read.parquet(wh.snapshot_path("silver", "lap_times"))
     assert sorted(r.lapTimesId for r in snapshot.collect()) == list(range(18, 38))
+
+
+def test_numbered_tables_store_numbers_as_differences(spark, tmp_path):
+    """Numbers of the long tables are written without a dictionary, which would cost more
+    time than space saved; the values come back as they were."""
+    wh = _wh(spark, tmp_path)
+    big = 2 ** 62
+    laps = _laps(spark, range(200)).withColumn("milliseconds", F.col("milliseconds") + big)
+    wh.load_silver("lap_times", laps)
+    for folder in (wh.location(SILVER, "lap_times"), wh.snapshot_path(SILVER, "lap_times")):
+        files = [pq.ParquetFile(f) for f in Path(folder).rglob("*.parquet")]
+        groups = [f.metadata.row_group(g) for f in files for g in range(f.metadata.num_row_groups)]
+        assert groups
+        for group in groups:
+            for column in (group.column(i) for i in range(group.num_columns)):
+                assert not column.has_dictionary_page, column.path_in_schema
+        read = spark.read.parquet(folder)
+        assert sorted(r.milliseconds for r in read.collect()) == [big + 80000 + lap for lap in range(200)]
