orphan_quarantine: find missing ids without shuffling or sorting fact rows

Symptom: Each task kept whole fact rows in memory to sort them, and spilled once a table grew.
Evidence: Over 11.8 million laps the task that writes them held up to 588 MB; 744 MB were shuffled and 21 MB spilled. The sorts served a join to the few unknown ids, and the grouping of held rows in a file.
Fix: The unknown ids of a delivery are found in one scan and stored first. Up to 262,144 of a column are broadcast, so rows are joined and written where they are read. With more, rows are shuffled, but meet a hash table of the ids and are not sorted. Rows are no longer sorted by whether they are accepted, so the next delivery reads the last one's rows whole.
Effect: at 1 GB of input CPU 1314 -> 1271 s, shuffle 3.05 -> 0.03 GB, spill 1.72 -> 0.00 GB, read 1.72 -> 2.21 GB, longest task 28 -> 23 s, peak JVM execution memory of a task 1045 -> 122 MB; at 6 GB of input CPU 6600 -> 5918 s, shuffle 40.08 -> 17.68 GB, spill 9.82 -> 0.00 GB, read 10.31 -> 13.83 GB, longest task 270 -> 20 s, peak JVM execution memory of a task 2349 -> 273 MB; with hot keys, at 1 GB of input CPU 1368 -> 1315 s, shuffle 3.05 -> 0.03 GB, spill 1.79 -> 0.00 GB, read 1.74 -> 2.23 GB, longest task 24 -> 25 s, peak JVM execution memory of a task 676 -> 122 MB.

@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 PARENTS = {"raceId": "races", "driverId": "drivers", "constructorId": "constructors",
            "statusId": "status"}
 _IDS = "array<struct<column_name:string,missing_id:bigint>>"
+#: At most so many unknown ids of a column, some 20 MB, are broadcast to the rows.
+_BROADCAST_IDS = 1 << 18
 
 
 class Quarantine:
@@ -90,9 +92,9 @@ class Quarantine:
             if name in waiting:
                 parts.append(self.held(name).withColumnRenamed("missing", "waited_for"))
             rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-            # sorted, so that a reader of held rows skips the accepted ones
-            (_with_missing(rows, known).sortWithinPartitions("_accepted")
-             .write.parquet(f"{path}/{name}"))
+            _unknown_ids(rows, known).write.parquet(f"{path}/unknown/{name}")
+            unknown = self.spark.read.schema("column_name string, missing_id bigint").parquet(f"{path}/unknown/{name}")
+            _with_missing(rows, unknown).write.parquet(f"{path}/{name}")
 
         with ThreadPoolExecutor(4) as pool:
             list(pool.map(sort_out, names))
@@ -121,19 +123,31 @@ class Quarantine:
                         F.col("_known").isNotNull().alias("arrived"), "released_rows"))
 
 
-def _with_missing(rows: DataFrame, known: DataFrame) -> DataFrame:
-    """``rows`` with ``missing``, the ids that are not known, and ``_accepted``.  NULL
-    is no id.  Only the distinct unknown ids are joined to the rows, few as a rule."""
-    columns = [c for c in PARENTS if c in rows.columns]
+def _id_columns(rows: DataFrame) -> list[str]:
+    return [c for c in PARENTS if c in rows.columns]
+
+
+def _unknown_ids(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """(column_name, missing_id): the distinct ids in ``rows`` that are not known, few as
+    a rule.  NULL is no id."""
+    ids = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("bigint").alias("missing_id"))
+                    for c in _id_columns(rows)]).cast(_IDS)
+    return (rows.select(F.inline(ids)).where("missing_id IS NOT NULL").distinct()
+            .join(known.withColumnsRenamed({"known_id": "missing_id"}), ["column_name", "missing_id"], "left_anti"))
+
+
+def _with_missing(rows: DataFrame, unknown: DataFrame) -> DataFrame:
+    """``rows`` with ``missing``, those of their ids that are in ``unknown``, and
+    ``_accepted``.  ``unknown`` is counted first: rows stay where they are, unless a
+    column has too many unknown ids to broadcast.  Either way a task holds ids, not rows."""
+    counts = {r.column_name: r["count"] for r in unknown.groupBy("column_name").count().collect()}
+    columns = [c for c in _id_columns(rows) if c in counts]
     missing = []
     for column in columns:
-        ids = known.where(F.col("column_name") == column).select(F.col("known_id").alias(column))
-        unknown = (rows.select(F.col(column).cast("bigint").alias(column)).where(F.col(column).isNotNull())
-                   .distinct().join(ids, column, "left_anti")
-                   .select(F.col(column).alias(f"_{column}"), F.lit(True).alias(f"_no_{column}")))
-        rows = rows.join(unknown, F.col(column) == F.col(f"_{column}"), "left")
-        missing.append(F.when(F.col(f"_no_{column}"), F.struct(
+        ids = unknown.where(F.col("column_name") == column).select(F.col("missing_id").alias(f"_{column}"))
+        ids = F.broadcast(ids) if counts[column] <= _BROADCAST_IDS else ids.hint("shuffle_hash")
+        rows = rows.join(ids, F.col(column) == F.col(f"_{column}"), "left")
+        missing.append(F.when(F.col(f"_{column}").isNotNull(), F.struct(
             F.lit(column).alias("column_name"), F.col(f"_{column}").alias("missing_id"))))
-    helpers = [h for c in columns for h in (f"_{c}", f"_no_{c}")]
-    return (rows.withColumn("missing", F.array_compact(F.array(*missing)).cast(_IDS)).drop(*helpers)
-            .withColumn("_accepted", F.size("missing") == 0))
+    return (rows.withColumn("missing", F.array_compact(F.array(*missing)).cast(_IDS))
+            .drop(*[f"_{c}" for c in columns]).withColumn("_accepted", F.size("missing") == 0))

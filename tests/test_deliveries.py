@@ -3,8 +3,11 @@ timing boards that follow a stream of laps; all on small hand-written rows."""
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
+from paddock.plans import quarantine
 from paddock.plans.extract_diff import compare_extract, compare_extracts
 from paddock.plans.quarantine import Quarantine
 from paddock.sources.files import read_extract
@@ -76,6 +79,38 @@ def test_empty_fact_table(spark, tmp_path):
     assert store.releases(2).collect() == []
 
 
+def test_rows_are_neither_shuffled_nor_sorted_to_find_their_missing_ids(spark, tmp_path, monkeypatch):
+    plans, write = [], type(spark.range(0)).write.fget
+
+    def watched(df):
+        if "_accepted" in df.columns:
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return write(df)
+
+    monkeypatch.setattr(type(spark.range(0)), "write", property(watched))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100")  # all tables are large beside this
+    try:
+        store = Quarantine(spark, str(tmp_path / "store"))
+        store.receive(1, _first_delivery(spark))
+        assert len(plans) == 1 and not re.search(r"Exchange hashpartitioning|Sort ", plans[0])
+        # with more unknown ids than are broadcast, the result is the same
+        monkeypatch.setattr(quarantine, "_BROADCAST_IDS", 0)
+        many = Quarantine(spark, str(tmp_path / "many"))
+        many.receive(1, _first_delivery(spark))
+        assert "Exchange hashpartitioning" in plans[1] and "Sort " not in plans[1]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert multiset(store.held("results").collect()) == multiset(many.held("results").collect())
+    assert _ids(store.accepted("results")) == _ids(many.accepted("results")) == [1, 6]
+
+
+def test_a_fact_table_without_ids_is_accepted(spark, tmp_path):
+    store = Quarantine(spark, str(tmp_path / "store"))
+    store.receive(1, _first_delivery(spark) | {"notes": spark.createDataFrame([(1,), (None,)], "note int")})
+    assert store.accepted("notes").count() == 2 and store.held("notes").isEmpty()
+
+
 def test_a_delivery_that_stopped_is_taken_in_whole_when_repeated(spark, tmp_path, monkeypatch):
     store = Quarantine(spark, str(tmp_path / "store"))
     broken = _first_delivery(spark)
